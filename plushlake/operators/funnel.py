@@ -35,13 +35,26 @@ def _dated(col: str = "created_at"):
     return F.col(col).isNotNull()
 
 
-_BY_TIME = [F.col("created_at"), F.col("website_pageview_id")]
+def _by_time() -> list:
+    """Pageview order: time, then pageview id."""
+    return [F.col("created_at"), F.col("website_pageview_id")]
+
+
+def _first_page() -> list:
+    """Order for picking a session's first page: time, pageview id, then a present URL
+    before a missing one, so repeated log rows of one view give a stable answer."""
+    return [*_by_time(), F.col("pageview_url").isNull()]
+
+
+def _last_page() -> list:
+    """Order for picking a session's last page (largest wins), ties as in :func:`_first_page`."""
+    return [*_by_time(), F.col("pageview_url").isNotNull()]
 
 
 def session_funnel_flags(pageviews: DataFrame) -> DataFrame:
     """Per session: landing page, distinct pageviews and a 0/1 flag per funnel step reached."""
     agg = _sessioned(pageviews).groupBy("website_session_id").agg(
-        earliest(_BY_TIME, [F.col("pageview_url")], _dated()).alias("landing"),
+        earliest(_first_page(), [F.col("pageview_url")], _dated()).alias("landing"),
         F.count_distinct("website_pageview_id").alias("pageviews"),
         *[
             F.max(F.when(F.col("funnel_step") == step, 1).otherwise(0)).cast("long").alias(name)
@@ -81,7 +94,7 @@ def funnel_by_landing_page(flags: DataFrame, sessions: DataFrame) -> DataFrame:
 def session_landings(pageviews: DataFrame) -> DataFrame:
     """Per session with a dated pageview: landing page, landing time and distinct pageviews."""
     agg = _sessioned(pageviews).groupBy("website_session_id").agg(
-        earliest(_BY_TIME, [F.col("pageview_url")], _dated()).alias("landing"),
+        earliest(_first_page(), [F.col("pageview_url")], _dated()).alias("landing"),
         F.count_distinct("website_pageview_id").alias("pageviews"),
     )
     return agg.where(F.col("landing").isNotNull()).select(
@@ -170,12 +183,12 @@ def product_page_clickthrough(pageviews: DataFrame) -> DataFrame:
     first_view = (
         s.where(F.col("pageview_url").isin(*PRODUCT_PAGES))
         .groupBy("website_session_id", F.col("pageview_url").alias("product_page"))
-        .agg(earliest(_BY_TIME, []).alias("seen"))
+        .agg(earliest(_by_time(), []).alias("seen"))
     )
     last_cart = (
         s.where(F.col("pageview_url") == CART_PAGE)
         .groupBy("website_session_id")
-        .agg(latest(_BY_TIME, []).alias("cart"))
+        .agg(latest(_by_time(), []).alias("cart"))
     )
     joined = first_view.join(last_cart, "website_session_id", "left")
     agg = joined.groupBy("product_page").agg(
@@ -216,7 +229,7 @@ def session_duration(pageviews: DataFrame) -> DataFrame:
 def exit_pages(pageviews: DataFrame) -> DataFrame:
     """Sessions by the URL of their latest dated pageview, with share of all sessions."""
     exits = _sessioned(pageviews).groupBy("website_session_id").agg(
-        latest(_BY_TIME, [F.col("pageview_url")], _dated()).alias("exit")
+        latest(_last_page(), [F.col("pageview_url")], _dated()).alias("exit")
     )
     dist = (
         exits.where(F.col("exit").isNotNull())
@@ -234,7 +247,7 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
         _sessioned(pageviews)
         .where(_dated() & F.col("website_pageview_id").isNotNull())
         .groupBy("website_session_id", "website_pageview_id")
-        .agg(earliest([F.col("created_at")], [F.col("pageview_url")]).alias("v"))
+        .agg(earliest([F.col("created_at"), F.col("pageview_url").isNull()], [F.col("pageview_url")]).alias("v"))
         .select(
             "website_session_id",
             "website_pageview_id",
