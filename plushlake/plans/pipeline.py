@@ -1,0 +1,310 @@
+"""The daily load: seed, ingest, stage, build marts, check and publish.
+
+Each step writes immutable versions and publishes them with a single small append, and
+records its completion in a per-run journal.  A run stopped anywhere is completed by
+running it again with the same run time: finished steps are reused, unfinished ones redone,
+and readers never see a half-written table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from plushlake.operators import marts as mart_ops
+from plushlake.operators import quality, staging
+from plushlake.schemas import RAW_TABLES
+from plushlake.session import configure_session, work_root
+from plushlake.sources.csv import read_csv
+from plushlake.sources.jdbc import read_jdbc, replace_jdbc_table
+from plushlake.sources.tables import RawTables, read_table
+from plushlake.sources.warehouse import Warehouse, write_snapshot
+
+TableSource = Callable[[str], DataFrame]
+
+MART_NAMES = ("mart_daily_orders", "mart_product_items", "mart_traffic_summary")
+
+INGEST_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("snapshot_key", T.StringType()),
+    ]
+)
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("item", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+SEED_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("rows_loaded", T.LongType())]
+)
+_JOURNAL_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.StringType()),
+        T.StructField("detail", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+    ]
+)
+
+
+def parquet_source(spark: SparkSession, root: str) -> TableSource:
+    """Raw tables stored as ``<root>/<table>.parquet``."""
+    return lambda name: read_table(spark, root, name)
+
+
+def jdbc_source(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> TableSource:
+    """Raw tables of an operational database, each read in ranges of its id."""
+    from plushlake.schemas import id_column
+
+    return lambda name: read_jdbc(spark, url, name, properties, partition_column=id_column(name))
+
+
+def minute(run_time: dt.datetime | None = None) -> dt.datetime:
+    """The run time, in UTC, truncated to the minute that names its snapshots."""
+    t = run_time or dt.datetime.now(dt.timezone.utc)
+    return t.replace(second=0, microsecond=0)
+
+
+class Journal:
+    """Completed steps of one run, as an append-only log under the warehouse."""
+
+    def __init__(self, spark: SparkSession, warehouse_root: str, run_time: dt.datetime):
+        self.spark = spark
+        self.path = f"{warehouse_root.rstrip('/')}/_runs/{run_time.strftime('%Y%m%d_%H%M')}"
+
+    def done(self) -> dict[str, tuple[str, int]]:
+        try:
+            log = self.spark.read.schema(_JOURNAL_SCHEMA).json(self.path)
+            return {r["step"]: (r["detail"], r["row_count"]) for r in log.collect()}
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return {}
+            raise
+
+    def record(self, step: str, detail: str, row_count: int) -> None:
+        self.spark.createDataFrame([(step, detail, row_count)], _JOURNAL_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).json(self.path)
+
+
+def _ingest(
+    spark: SparkSession,
+    source: TableSource,
+    archive_root: str,
+    warehouse: Warehouse,
+    run_time: dt.datetime,
+    tables: Sequence[str],
+    journal: Journal | None,
+) -> list[tuple[str, int, str]]:
+    done = journal.done() if journal else {}
+    extracted = {t: source(t) for t in tables if f"ingest:{t}" not in done}
+    # Every table is guarded before anything is written.
+    for name, df in extracted.items():
+        quality.non_empty(df, name)
+    results = []
+    for t in tables:
+        if f"ingest:{t}" in done:
+            key, rows = done[f"ingest:{t}"]
+            results.append((t, rows, key))
+            continue
+        key = write_snapshot(extracted[t], archive_root, t, run_time)
+        snapshot = spark.read.parquet(f"{archive_root.rstrip('/')}/{key}")
+        warehouse.load(t, snapshot)
+        rows = snapshot.count()
+        if journal:
+            journal.record(f"ingest:{t}", key, rows)
+        results.append((t, rows, key))
+    return results
+
+
+def ingest_tables(
+    spark: SparkSession,
+    source: TableSource,
+    archive_root: str,
+    warehouse_root: str,
+    run_time: dt.datetime | None = None,
+    tables: Sequence[str] = RAW_TABLES,
+) -> DataFrame:
+    """Extract each table whole, refuse empty ones, archive a snapshot, load the warehouse.
+
+    The source is scanned once per table: the warehouse table is loaded from the snapshot.
+    Returns (table_name, row_count, snapshot_key).
+    """
+    configure_session(spark)
+    results = _ingest(spark, source, archive_root, Warehouse(spark, warehouse_root), minute(run_time), tables, None)
+    return spark.createDataFrame(results, INGEST_SCHEMA)
+
+
+def stage_views(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six staging models over the raw tables, each registered as a temporary view."""
+    views = {}
+    for name, (table, model) in staging.STAGING_MODELS.items():
+        views[name] = model(raw[table])
+        views[name].createOrReplaceTempView(name)
+    return views
+
+
+def mart_plans(views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    items = views["stg_order_items"]
+    products = views["stg_products"]
+    return {
+        "mart_daily_orders": mart_ops.mart_daily_orders(views["stg_orders"], products),
+        "mart_product_items": mart_ops.mart_product_items(
+            mart_ops.monthly_product_sales(items, products),
+            mart_ops.monthly_product_refunds(views["stg_order_item_refunds"], items),
+        ),
+        "mart_traffic_summary": mart_ops.mart_traffic_summary(views["stg_sessions"], views["stg_orders"]),
+    }
+
+
+@dataclass(frozen=True)
+class ModelBuild:
+    suite: DataFrame  # one row per check
+    mart_rows: dict[str, int]
+    staging_rows: dict[str, int]
+    failed: tuple[str, ...]
+
+
+def _build(
+    spark: SparkSession, raw: Mapping[str, DataFrame], warehouse: Warehouse, journal: Journal | None
+) -> ModelBuild:
+    done = journal.done() if journal else {}
+    views = stage_views(spark, raw)
+    plans = mart_plans(views)
+    staged: dict[str, str] = {}
+    rows: dict[str, int] = {}
+    for name in MART_NAMES:
+        if f"stage:{name}" in done:
+            staged[name], rows[name] = done[f"stage:{name}"]
+            continue
+        staged[name] = warehouse.stage(name, plans[name])
+        rows[name] = spark.read.parquet(staged[name]).count()
+        if journal:
+            journal.record(f"stage:{name}", staged[name], rows[name])
+    built = {name: spark.read.parquet(path) for name, path in staged.items()}
+    suite = quality.check_suite(built)
+    results = suite.collect()  # five rows
+    failed_models = {r["model"] for r in results if not r["passed"]}
+    for name in MART_NAMES:
+        if name not in failed_models:
+            warehouse.publish(name, staged[name])
+    failed = tuple(f"{r['model']}.{r['column_name']}.{r['check_name']}" for r in results if not r["passed"])
+    staging_rows = {name: raw[table].count() for name, (table, _) in staging.STAGING_MODELS.items()}
+    return ModelBuild(spark.createDataFrame(results, quality.SUITE_SCHEMA), rows, staging_rows, failed)
+
+
+def build_models(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_root: str) -> DataFrame:
+    """Stage the loaded raw tables, build the marts, check them and publish passing marts.
+
+    Returns the check report; a mart with a failing check is not published and its previous
+    version stays current.  :func:`plushlake.operators.quality.require_passed` turns a
+    failed report into an error for callers that must stop.
+    """
+    configure_session(spark)
+    return _build(spark, raw, Warehouse(spark, warehouse_root), None).suite
+
+
+def full_refresh(
+    spark: SparkSession,
+    source: TableSource,
+    archive_root: str,
+    warehouse_root: str,
+    run_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Ingest, stage, build, check and publish; returns one report row per object.
+
+    Loads always finish before models run.  Running again with the same run time resumes a
+    stopped run and gives the result of one clean run.
+    """
+    configure_session(spark)
+    t = minute(run_time)
+    warehouse = Warehouse(spark, warehouse_root)
+    journal = Journal(spark, warehouse_root, t)
+    loaded = _ingest(spark, source, archive_root, warehouse, t, RAW_TABLES, journal)
+    current = warehouse.current()
+    raw = {name: spark.read.parquet(current[name]) for name in RAW_TABLES}
+    build = _build(spark, raw, warehouse, journal)
+    report = (
+        [(name, "raw", rows, True) for name, rows, _ in loaded]
+        + [(name, "staging", build.staging_rows[name], True) for name in staging.STAGING_MODELS]
+        + [(name, "mart", build.mart_rows[name], True) for name in MART_NAMES]
+        + [
+            (f"{r['model']}.{r['column_name']}.{r['check_name']}", "check", r["failures"], r["passed"])
+            for r in build.suite.collect()
+        ]
+    )
+    return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def resume_full_refresh(
+    spark: SparkSession,
+    source: TableSource,
+    archive_root: str,
+    warehouse_root: str,
+    run_time: dt.datetime,
+) -> DataFrame:
+    """Complete a stopped :func:`full_refresh` of ``run_time``.
+
+    Steps the journal records as finished are reused; the others are redone, the snapshot
+    of the same minute is replaced, and the report equals that of one clean run.
+    """
+    return full_refresh(spark, source, archive_root, warehouse_root, run_time)
+
+
+def replace_store_table(df: DataFrame, store: str, name: str, properties: Mapping[str, str] | None = None) -> int:
+    """Replace table ``name`` in the operational store with ``df``; returns its row count.
+
+    A ``jdbc:`` URL is a database; any other value is a folder of Parquet tables.
+    """
+    spark = df.sparkSession
+    if store.startswith("jdbc:"):
+        replace_jdbc_table(df, store, name, properties)
+        return read_jdbc(spark, store, name, properties).count()
+    path = f"{store.rstrip('/')}/{name}.parquet"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
+
+
+def seed_operational_tables(
+    spark: SparkSession,
+    csv_dir: str,
+    store: str,
+    tables: Sequence[str] = RAW_TABLES,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace each store table with the rows of ``<csv_dir>/<table>.csv``.
+
+    Tables are replaced one after another with no transaction across them, so a missing or
+    unreadable file fails the job after the earlier tables were replaced.
+    """
+    loaded = []
+    for name in tables:
+        df = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
+        loaded.append((name, replace_store_table(df, store, name, properties)))
+    return spark.createDataFrame(loaded, SEED_SCHEMA)
+
+
+# Runnable jobs over a folder of raw tables, writing under the session's shared work folder.
+
+
+def ingest_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    out = work_root(spark, "ingest_tables")
+    return ingest_tables(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")
+
+
+def build_models_job(spark: SparkSession, root: str) -> DataFrame:
+    out = work_root(spark, "build_models")
+    return build_models(spark, RawTables(spark, root).all(), f"{out}/warehouse")
+
+
+def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    out = work_root(spark, "full_refresh")
+    return full_refresh(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")

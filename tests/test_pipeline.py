@@ -1,0 +1,132 @@
+"""Ingest, build, refresh, resume and seed on small hand-made and test-folder data."""
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from plushlake.operators.quality import EmptyTableError
+from plushlake.plans import pipeline
+from plushlake.schemas import RAW_SCHEMAS, RAW_TABLES
+from plushlake.sources.csv import read_csv, write_csv
+from plushlake.sources.tables import RawTables
+from plushlake.sources.warehouse import Warehouse
+
+RUN = dt.datetime(2015, 3, 20, 8, 0, 41)
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_ingest_archives_and_loads_every_table(spark, sf001, scratch):
+    out = pipeline.ingest_tables(
+        spark, pipeline.parquet_source(spark, sf001), f"{scratch}/archive", f"{scratch}/wh", RUN
+    )
+    got = {r["table_name"]: (r["row_count"], r["snapshot_key"]) for r in out.collect()}
+    raw = RawTables(spark, sf001)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for t in RAW_TABLES:
+        n = raw.table(t).count()
+        assert got[t] == (n, f"raw/{t}/20150320_0800.parquet")
+        assert spark.read.parquet(f"{scratch}/archive/{got[t][1]}").count() == n
+        # Rows unchanged, repeats and NULLs kept.
+        assert _rows(wh.table(t)) == _rows(raw.table(t))
+
+
+def test_rerun_in_same_minute_replaces_snapshot(spark, sf001, scratch):
+    src = pipeline.parquet_source(spark, sf001)
+    for _ in range(2):
+        pipeline.ingest_tables(spark, src, f"{scratch}/a", f"{scratch}/w", RUN, tables=["products"])
+    assert os.listdir(f"{scratch}/a/raw/products") == ["20150320_0800.parquet"]
+    assert Warehouse(spark, f"{scratch}/w").table("products").count() == 5
+    later = RUN + dt.timedelta(days=1)
+    pipeline.ingest_tables(spark, src, f"{scratch}/a", f"{scratch}/w", later, tables=["products"])
+    assert sorted(os.listdir(f"{scratch}/a/raw/products")) == ["20150320_0800.parquet", "20150321_0800.parquet"]
+
+
+def test_empty_table_fails_before_any_sink(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)
+
+    def source(name):
+        df = raw.table(name)
+        return df.limit(0) if name == "order_item_refunds" else df
+
+    with pytest.raises(EmptyTableError, match="order_item_refunds"):
+        pipeline.ingest_tables(spark, source, f"{scratch}/a", f"{scratch}/w", RUN)
+    assert not os.path.exists(f"{scratch}/a")
+    assert Warehouse(spark, f"{scratch}/w").current() == {}
+
+
+def test_failed_load_keeps_previous_table_readable(spark, sf001, scratch):
+    wh = Warehouse(spark, f"{scratch}/w")
+    good = RawTables(spark, sf001).products
+    wh.load("products", good)
+    # A load whose rows fail while being written (made-up failing expression).
+    bad = good.select(F.raise_error(F.lit("disk lost")).cast("string").alias("product_id"))
+    with pytest.raises(Exception):
+        wh.load("products", bad)
+    assert _rows(wh.table("products")) == _rows(good)
+
+
+def test_full_refresh_reports_twenty_items_and_is_repeatable(spark, sf001, scratch):
+    src = pipeline.parquet_source(spark, sf001)
+    first = pipeline.full_refresh(spark, src, f"{scratch}/a", f"{scratch}/w", RUN)
+    rows = {r["item"]: (r["kind"], r["row_count"], r["passed"]) for r in first.collect()}
+    assert len(rows) == 20
+    assert sum(k == "check" for k, _, _ in rows.values()) == 5
+    assert rows["shop_orders"][0] == "raw" and rows["stg_orders"][1] == rows["shop_orders"][1]
+    second = pipeline.full_refresh(spark, src, f"{scratch}/a2", f"{scratch}/w2", RUN)
+    assert _rows(first) == _rows(second)
+    wh = Warehouse(spark, f"{scratch}/w")
+    current = wh.current()
+    for name in pipeline.MART_NAMES:
+        passed = all(p for item, (k, _, p) in rows.items() if k == "check" and item.startswith(name + "."))
+        assert (name in current) == passed
+
+
+def test_resume_after_a_stop_equals_a_clean_run(spark, sf001, scratch):
+    src = pipeline.parquet_source(spark, sf001)
+    clean = pipeline.full_refresh(spark, src, f"{scratch}/ca", f"{scratch}/cw", RUN)
+    # Stop after three loads and one staged, unpublished mart version.
+    journal = pipeline.Journal(spark, f"{scratch}/w", pipeline.minute(RUN))
+    pipeline._ingest(spark, src, f"{scratch}/a", Warehouse(spark, f"{scratch}/w"), pipeline.minute(RUN),
+                     RAW_TABLES[:3], journal)
+    Warehouse(spark, f"{scratch}/w").stage("mart_daily_orders", spark.range(3).toDF("half_written"))
+    resumed = pipeline.resume_full_refresh(spark, src, f"{scratch}/a", f"{scratch}/w", RUN)
+    assert _rows(resumed) == _rows(clean)
+    wh = Warehouse(spark, f"{scratch}/w")
+    assert set(wh.current()) >= set(RAW_TABLES)
+    for t in RAW_TABLES:
+        assert os.listdir(f"{scratch}/a/raw/{t}") == ["20150320_0800.parquet"]
+
+
+def test_build_models_returns_suite(spark, sf001, scratch):
+    report = pipeline.build_models(spark, RawTables(spark, sf001).all(), f"{scratch}/w")
+    assert report.columns == ["model", "column_name", "check_name", "failures", "passed"]
+    assert report.count() == 5
+
+
+def test_seed_round_trip_keeps_nulls_empty_text_and_null_text(spark, scratch):
+    # Made-up session rows with a NULL, an empty string, the text NULL and embedded quotes.
+    rows = [
+        (1, "2014-01-05 09:00:00", 10, 0, "gsearch", "NULL", "", None, 'say "hi", ok'),
+        (1, "2014-01-05 09:00:00", 10, 0, "gsearch", "NULL", "", None, 'say "hi", ok'),
+        (2, None, None, None, None, None, None, "mobile", None),
+    ]
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["website_sessions"])
+    write_csv(df, f"{scratch}/csv/website_sessions.csv")
+    out = pipeline.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["website_sessions"])
+    assert out.collect()[0]["rows_loaded"] == 3
+    stored = spark.read.parquet(f"{scratch}/store/website_sessions.parquet")
+    assert _rows(stored) == _rows(df)
+    assert _rows(read_csv(spark, f"{scratch}/csv/website_sessions.csv", "website_sessions")) == _rows(df)
+
+
+def test_seed_fails_on_missing_file_after_earlier_tables(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)
+    write_csv(raw.products, f"{scratch}/csv/products.csv")
+    with pytest.raises(Exception):
+        pipeline.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["products", "shop_orders"])
+    assert spark.read.parquet(f"{scratch}/store/products.parquet").count() == 5
