@@ -38,7 +38,7 @@ FROM sales s LEFT JOIN refunds r ON s.product_id = r.product_id AND s.item_month
     refunds=_REFUNDS,
 )
 # CTE order matters: sales and refunds before the product mart that reads them.
-_MART_CTES = {k: _MARTS[k] for k in ("sales", "refunds", "mart_daily_orders", "mart_product_items", "mart_traffic_summary")}
+MART_CTES = {k: _MARTS[k] for k in ("sales", "refunds", "mart_daily_orders", "mart_product_items", "mart_traffic_summary")}
 
 
 def _key(*cols: str) -> str:
@@ -58,7 +58,7 @@ SELECT 'mart_product_items', 'product_name', {_ITEMS_KEY} FROM mart_product_item
 UNION ALL
 SELECT 'mart_traffic_summary', 'device_type', {_TRAFFIC_KEY} FROM mart_traffic_summary WHERE device_type IS NULL
 """,
-    **_MART_CTES,
+    **MART_CTES,
 )
 
 CHECK_ACCEPTED_RANGE_SQL = with_staging(
@@ -69,11 +69,10 @@ UNION ALL
 SELECT 'mart_product_items', 'item_gross_revenue', item_gross_revenue, {_ITEMS_KEY}
 FROM mart_product_items WHERE item_gross_revenue < 0
 """,
-    **_MART_CTES,
+    **MART_CTES,
 )
 
-CHECK_SUITE_SQL = with_staging(
-    """
+SUITE_SELECT = """
 SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM (
 SELECT 'mart_daily_orders' AS model, 'order_date' AS column_name, 'not_null' AS check_name,
   CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS failures FROM mart_daily_orders
@@ -85,9 +84,8 @@ UNION ALL SELECT 'mart_product_items', 'item_gross_revenue', 'accepted_range',
   count(*) FILTER (WHERE item_gross_revenue < 0) FROM mart_product_items
 UNION ALL SELECT 'mart_traffic_summary', 'device_type', 'not_null',
   count(*) FILTER (WHERE device_type IS NULL) FROM mart_traffic_summary)
-""",
-    **_MART_CTES,
-)
+"""
+CHECK_SUITE_SQL = with_staging(SUITE_SELECT, **MART_CTES)
 
 CHECK_NON_EMPTY_SQL = """
 SELECT 'products' AS table_name, count(*) AS row_count FROM products

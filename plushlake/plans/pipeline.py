@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from plushlake.operators import marts as mart_ops
 from plushlake.operators import quality, staging
+from plushlake.plans.checks import MART_CTES, SUITE_SELECT
+from plushlake.plans.staging import with_staging
 from plushlake.schemas import RAW_TABLES
 from plushlake.session import configure_session, work_root
 from plushlake.sources.csv import read_csv
@@ -308,3 +310,17 @@ def build_models_job(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_root(spark, "full_refresh")
     return full_refresh(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")
+
+
+def _full_refresh_sql() -> str:
+    parts = [f"SELECT '{t}' AS item, 'raw' AS kind, COUNT(*) AS row_count, TRUE AS passed FROM {t}" for t in RAW_TABLES]
+    parts += [f"SELECT '{name}', 'staging', COUNT(*), TRUE FROM {table}" for name, (table, _) in staging.STAGING_MODELS.items()]
+    parts += [f"SELECT '{m}', 'mart', COUNT(*), TRUE FROM {m}" for m in MART_NAMES]
+    parts.append(
+        f"SELECT model || '.' || column_name || '.' || check_name, 'check', failures, passed FROM ({SUITE_SELECT})"
+    )
+    return with_staging("\nUNION ALL ".join(parts), **MART_CTES)
+
+
+# Reference SQL of the refresh report (and of the resumed refresh, which must equal it).
+FULL_REFRESH_SQL = _full_refresh_sql()

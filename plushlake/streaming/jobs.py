@@ -15,6 +15,7 @@ from plushlake.functions.rules import safe_ratio
 from plushlake.operators import staging
 from plushlake.operators.joins import broadcast_if_small
 from plushlake.operators.marts import DAILY_ORDERS_KEYS, TRAFFIC_KEYS
+from plushlake.plans.staging import with_staging
 from plushlake.session import configure_session, work_root
 from plushlake.sources.tables import RawTables
 from plushlake.streaming.changelog import (
@@ -184,3 +185,22 @@ def streaming_session_activity(spark: SparkSession, root: str) -> DataFrame:
     return session_activity_stream(
         spark, table_stream(spark, root, "website_pageviews"), work_root(spark, "streaming_session_activity")
     )
+
+
+# Reference SQL of the final results (DuckDB, raw tables as views).
+STREAMING_FUNNEL_COUNTS_SQL = with_staging(
+    """
+SELECT pageview_date, funnel_step, COUNT(DISTINCT website_pageview_id) AS pageviews,
+  COUNT(DISTINCT website_session_id) AS sessions
+FROM stg_pageviews WHERE pageview_date IS NOT NULL GROUP BY ALL
+"""
+)
+
+STREAMING_SESSION_ACTIVITY_SQL = with_staging(
+    """
+SELECT website_session_id, COUNT(DISTINCT website_pageview_id) AS pageviews, MAX(created_at) AS last_seen,
+  arg_max_null(pageview_url, (created_at, website_pageview_id, pageview_url IS NOT NULL, pageview_url))
+    FILTER (WHERE created_at IS NOT NULL) AS last_url
+FROM stg_pageviews WHERE website_session_id IS NOT NULL GROUP BY 1
+"""
+)

@@ -35,39 +35,14 @@ def test_streaming_traffic_summary_matches_batch_mart(spark, sf001):
     assert_same_rows(got, sf001, marts.MART_TRAFFIC_SUMMARY_SQL)
 
 
-FUNNEL_COUNTS_SQL = """
-WITH pv AS (SELECT website_pageview_id, website_session_id, CAST(created_at AS TIMESTAMP) AS ts,
-  CASE WHEN pageview_url IN ('/home','/lander-1','/lander-2','/lander-3','/lander-4','/lander-5') THEN 'landing'
-       WHEN pageview_url = '/products' THEN 'products'
-       WHEN pageview_url IN ('/the-original-mr-fuzzy','/the-forever-love-bear','/the-birthday-sugar-panda',
-                             '/the-hudson-river-mini-bear') THEN 'product_detail'
-       WHEN pageview_url = '/cart' THEN 'cart' WHEN pageview_url = '/shipping' THEN 'shipping'
-       WHEN pageview_url LIKE '%billing%' THEN 'billing'
-       WHEN pageview_url = '/thank-you-for-your-order' THEN 'converted' ELSE 'other' END AS funnel_step
-  FROM website_pageviews)
-SELECT CAST(ts AS DATE) AS pageview_date, funnel_step, COUNT(DISTINCT website_pageview_id) AS pageviews,
-  COUNT(DISTINCT website_session_id) AS sessions
-FROM pv WHERE ts IS NOT NULL GROUP BY ALL
-"""
-
-
 def test_streaming_funnel_counts(spark, sf001):
-    assert_same_rows(jobs.streaming_funnel_counts(spark, sf001), sf001, FUNNEL_COUNTS_SQL)
-
-
-SESSION_ACTIVITY_SQL = """
-SELECT website_session_id, COUNT(DISTINCT website_pageview_id) AS pageviews,
-  MAX(CAST(created_at AS TIMESTAMP)) AS last_seen,
-  arg_max_null(pageview_url, (CAST(created_at AS TIMESTAMP), website_pageview_id, pageview_url IS NOT NULL,
-    pageview_url)) FILTER (WHERE created_at IS NOT NULL) AS last_url
-FROM website_pageviews WHERE website_session_id IS NOT NULL GROUP BY 1
-"""
+    assert_same_rows(jobs.streaming_funnel_counts(spark, sf001), sf001, jobs.STREAMING_FUNNEL_COUNTS_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_streaming_session_activity(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same_rows(jobs.streaming_session_activity(spark, root), root, SESSION_ACTIVITY_SQL)
+    assert_same_rows(jobs.streaming_session_activity(spark, root), root, jobs.STREAMING_SESSION_ACTIVITY_SQL)
 
 
 def test_restart_from_checkpoint_counts_each_row_once(spark, odd, scratch):
