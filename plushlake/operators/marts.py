@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plushlake.functions.rules import safe_ratio
-from plushlake.operators.joins import broadcast_if_small
+from plushlake.operators.joins import broadcast_if_small, null_safe_join
 
 DAILY_ORDERS_KEYS = (
     "order_date",
@@ -136,21 +136,29 @@ def mart_traffic_summary(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     Driven by sessions: orders count in their session's month and orders without a known
     session appear nowhere.  A group without orders has NULL revenue and conversion 0.
     """
-    s = sessions.select(*TRAFFIC_KEYS, "website_session_id", "user_id")
-    joined = s.join(orders_by_session(orders), "website_session_id", "left")
-    agg = joined.groupBy(*TRAFFIC_KEYS).agg(
+    keys = list(TRAFFIC_KEYS)
+    s = sessions.select(*keys, "website_session_id", "user_id")
+    # Session and user counts need no orders: aggregate all sessions on their own, and join
+    # only the sessions that have orders, so the wide distinct-count expansion and the join
+    # output stay as small as the orders.
+    visits = s.groupBy(*keys).agg(
         F.count_distinct("website_session_id").alias("sessions"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("gross_revenue").alias("gross_revenue"),
     )
-    return agg.select(
-        *TRAFFIC_KEYS,
+    bought = (
+        s.join(orders_by_session(orders), "website_session_id")
+        .groupBy(*keys)
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum("gross_revenue").alias("gross_revenue"))
+    )
+    joined = null_safe_join(visits, bought, keys)
+    orders_n = F.coalesce(F.col("orders"), F.lit(0).cast("long"))
+    return joined.select(
+        *keys,
         "sessions",
         "unique_users",
-        "orders",
+        orders_n.alias("orders"),
         "gross_revenue",
-        safe_ratio(F.col("orders"), F.col("sessions")).alias("conversion_rate"),
+        safe_ratio(orders_n, F.col("sessions")).alias("conversion_rate"),
     )
 
 

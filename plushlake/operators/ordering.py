@@ -45,40 +45,38 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the previous row of the group.
 
-    Rows are ordered by ``(time_col, tie_col)`` within ``group``; ``time_col`` must be non-NULL
-    and ``(group, time_col, tie_col)`` unique.  Rows are cut into chunks of ``chunk_seconds``
-    per group; a window inside each chunk finds most predecessors, and the first row of a chunk
-    takes the last row of the group's previous non-empty chunk, found on a per-chunk summary.
-    A key's rows are thereby spread over as many tasks as it has chunks.
+    Rows are ordered by ``(time_col, tie_col)`` within ``group``; both must be non-NULL and
+    ``(group, time_col, tie_col)`` unique.  Rows are cut into chunks of ``chunk_seconds`` per
+    group; a window inside each chunk finds most predecessors, and the first row of a chunk
+    takes the last row of the group's previous non-empty chunk, read from a one-row-per-chunk
+    summary.  A key's rows are thereby spread over as many tasks as it has chunks.
     """
     g = list(group)
-    order_cols = [F.col(time_col), F.col(tie_col)]
+    cols = [time_col, tie_col, *carry]
     chunked = df.withColumn(
         "_chunk", F.floor(F.unix_timestamp(F.col(time_col)) / F.lit(chunk_seconds)).cast("long")
     )
-    in_chunk = Window.partitionBy(*g, "_chunk").orderBy(*order_cols)
-    local = chunked
-    for c in [time_col, tie_col, *carry]:
-        local = local.withColumn(f"_lag_{c}", F.lag(c).over(in_chunk))
-    local = local.withColumn("_first_in_chunk", F.row_number().over(in_chunk) == 1)
-
-    # One row per (group, chunk): the chunk's last row, and the previous chunk's last row.
-    last_cols = [time_col, tie_col, *carry]
-    summary = chunked.groupBy(*g, "_chunk").agg(
-        latest(order_cols, [F.col(c).alias(f"_v_{c}") for c in last_cols]).alias("_last")
+    in_chunk = Window.partitionBy(*g, "_chunk").orderBy(F.col(time_col), F.col(tie_col))
+    local = chunked.select(
+        "*",
+        *[F.lag(c).over(in_chunk).alias(f"_lag_{c}") for c in cols],
+        (F.row_number().over(in_chunk) == 1).alias("_first_in_chunk"),
+        F.lead(F.lit(1)).over(in_chunk).isNull().alias("_last_in_chunk"),
     )
+    # One row per (group, chunk): its last row, then the last row of the chunk before.
     by_chunk = Window.partitionBy(*g).orderBy("_chunk")
-    boundary = summary.select(
-        *g, "_chunk", F.lag("_last").over(by_chunk).alias("_prev_last")
+    boundary = (
+        local.where(F.col("_last_in_chunk"))
+        .select(*g, "_chunk", F.struct(*[F.col(c).alias(f"_v_{c}") for c in cols]).alias("_last"))
+        .select(*g, "_chunk", F.lag("_last").over(by_chunk).alias("_prev_last"))
     )
-    joined = local.join(boundary, [*g, "_chunk"], "left")
-    out = joined
-    for c in [time_col, tie_col, *carry]:
+    out = local.join(boundary, [*g, "_chunk"], "left")
+    for c in cols:
         out = out.withColumn(
             f"prev_{c}",
             F.when(F.col("_first_in_chunk"), F.col(f"_prev_last._v_{c}")).otherwise(F.col(f"_lag_{c}")),
         )
-    drop = ["_chunk", "_first_in_chunk", "_prev_last"] + [f"_lag_{c}" for c in [time_col, tie_col, *carry]]
+    drop = ["_chunk", "_first_in_chunk", "_last_in_chunk", "_prev_last"] + [f"_lag_{c}" for c in cols]
     return out.drop(*drop)
 
 

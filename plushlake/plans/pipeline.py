@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ class Journal:
 
     def done(self) -> dict[str, tuple[str, int]]:
         try:
-            log = self.spark.read.schema(_JOURNAL_SCHEMA).json(self.path)
+            log = self.spark.read.schema(_JOURNAL_SCHEMA).json(f"{self.path}/*")
             return {r["step"]: (r["detail"], r["row_count"]) for r in log.collect()}
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -92,9 +93,11 @@ class Journal:
             raise
 
     def record(self, step: str, detail: str, row_count: int) -> None:
+        # One folder per step: steps finishing concurrently never share an output folder.
+        folder = step.replace(":", "=")
         self.spark.createDataFrame([(step, detail, row_count)], _JOURNAL_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self.path)
+            "overwrite"
+        ).json(f"{self.path}/{folder}")
 
 
 def _ingest(
@@ -111,20 +114,27 @@ def _ingest(
     # Every table is guarded before anything is written.
     for name, df in extracted.items():
         quality.non_empty(df, name)
-    results = []
-    for t in tables:
+
+    def load(t: str) -> tuple[str, int, str]:
         if f"ingest:{t}" in done:
             key, rows = done[f"ingest:{t}"]
-            results.append((t, rows, key))
-            continue
+            return t, rows, key
         key = write_snapshot(extracted[t], archive_root, t, run_time)
         snapshot = spark.read.parquet(f"{archive_root.rstrip('/')}/{key}")
         warehouse.load(t, snapshot)
         rows = snapshot.count()
         if journal:
             journal.record(f"ingest:{t}", key, rows)
-        results.append((t, rows, key))
-    return results
+        return t, rows, key
+
+    # Tables load concurrently: each is its own set of Spark jobs sharing the executors.
+    return _in_parallel(load, tables)
+
+
+def _in_parallel(fn, items):
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def ingest_tables(
@@ -181,16 +191,20 @@ def _build(
     done = journal.done() if journal else {}
     views = stage_views(spark, raw)
     plans = mart_plans(views)
-    staged: dict[str, str] = {}
-    rows: dict[str, int] = {}
-    for name in MART_NAMES:
+
+    def stage(name: str) -> tuple[str, str, int]:
         if f"stage:{name}" in done:
-            staged[name], rows[name] = done[f"stage:{name}"]
-            continue
-        staged[name] = warehouse.stage(name, plans[name])
-        rows[name] = spark.read.parquet(staged[name]).count()
+            path, count = done[f"stage:{name}"]
+            return name, path, count
+        path = warehouse.stage(name, plans[name])
+        count = spark.read.parquet(path).count()
         if journal:
-            journal.record(f"stage:{name}", staged[name], rows[name])
+            journal.record(f"stage:{name}", path, count)
+        return name, path, count
+
+    staged_marts = _in_parallel(stage, MART_NAMES)
+    staged = {name: path for name, path, _ in staged_marts}
+    rows = {name: count for name, _, count in staged_marts}
     built = {name: spark.read.parquet(path) for name, path in staged.items()}
     suite = quality.check_suite(built)
     results = suite.collect()  # five rows
@@ -199,7 +213,8 @@ def _build(
         if name not in failed_models:
             warehouse.publish(name, staged[name])
     failed = tuple(f"{r['model']}.{r['column_name']}.{r['check_name']}" for r in results if not r["passed"])
-    staging_rows = {name: raw[table].count() for name, (table, _) in staging.STAGING_MODELS.items()}
+    counts = dict(_in_parallel(lambda t: (t, raw[t].count()), RAW_TABLES))
+    staging_rows = {name: counts[table] for name, (table, _) in staging.STAGING_MODELS.items()}
     return ModelBuild(spark.createDataFrame(results, quality.SUITE_SCHEMA), rows, staging_rows, failed)
 
 

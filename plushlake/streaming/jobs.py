@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plushlake.functions.rules import safe_ratio
 from plushlake.operators import staging
-from plushlake.operators.joins import broadcast_if_small
+from plushlake.operators.joins import broadcast_if_small, null_safe_join
 from plushlake.operators.marts import DAILY_ORDERS_KEYS, TRAFFIC_KEYS
 from plushlake.plans.staging import with_staging
 from plushlake.session import configure_session, work_root
@@ -22,7 +22,6 @@ from plushlake.streaming.changelog import (
     configure_streaming,
     current,
     distinct_counts,
-    null_safe_join,
     run_changelog,
     table_stream,
 )
