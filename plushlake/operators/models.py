@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from plushlake.operators.funnel import session_funnel_flags
 from plushlake.operators.ordering import earliest
+from plushlake.session import checkpoint_dir
 
 # Rows dated before this day train the models; later rows measure them.
 DEFAULT_CUTOFF = "2014-09-01"
@@ -56,6 +57,10 @@ def _fit_score(features: DataFrame, train_filter: F.Column, categorical, numeric
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
         train_filter.alias("_train"),
     )
+    # Features feed both the iterative fit and the scoring pass: compute them once, into the
+    # shared checkpoint folder, which also cuts their lineage against executor loss.
+    checkpoint_dir(features.sparkSession)
+    prepared = prepared.checkpoint(eager=True)
     model = _classifier(categorical, numeric).fit(prepared.where(F.col("_train")))
     scored = model.transform(prepared)
     return scored.select(*id_cols, vector_to_array("probability")[1].alias("score"))

@@ -339,3 +339,8 @@ def _full_refresh_sql() -> str:
 
 # Reference SQL of the refresh report (and of the resumed refresh, which must equal it).
 FULL_REFRESH_SQL = _full_refresh_sql()
+
+
+def check_report_passed(report: DataFrame) -> bool:
+    """Whether every row of a refresh or check report passed."""
+    return report.where(~report["passed"]).isEmpty()
