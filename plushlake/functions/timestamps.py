@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _is_text(dtype: T.DataType | None) -> bool:
@@ -22,20 +21,16 @@ def _is_text(dtype: T.DataType | None) -> bool:
 def parse_created_at(col: Column, dtype: T.DataType | None = None) -> Column:
     """Safe parse: NULL for anything that is not a valid time.
 
-    ``dtype`` is the input column type; timestamp inputs pass through unchanged.
-    One regex guard and one strict parse per row, all inside generated code.
+    ``dtype`` is the input column type; timestamp inputs pass through unchanged.  A regex
+    admits only the three shapes; Spark's own timestamp cast then rejects impossible dates
+    and times (February 30, hour 24, second 60), all inside generated code, several times
+    faster than pattern-based parsing.
     """
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return col.cast("timestamp")
     if not _is_text(dtype):
         raise TypeError(f"created_at must be text or a timestamp, not {dtype}")
-    canonical = F.when(
-        col.rlike(TIMESTAMP_SHAPE),
-        F.when(F.length(col) == 10, F.concat(col, F.lit(" 00:00:00"))).otherwise(
-            F.translate(col, "T", " ")
-        ),
-    )
-    return F.try_to_timestamp(canonical, F.lit(_FORMAT))
+    return F.when(col.rlike(TIMESTAMP_SHAPE), col.try_cast("timestamp"))
 
 
 def is_unparseable(col: Column, dtype: T.DataType | None = None) -> Column:

@@ -59,3 +59,38 @@ def test_earliest_and_latest_pick_rows_by_order_and_skip_filtered(spark):
         .collect()
     }
     assert out == {1: ("c", "a"), 2: (None, None), 3: (None, None)}
+
+
+def test_created_at_parse_accepts_three_shapes_with_real_dates_only(spark):
+    from plushlake.functions.timestamps import is_unparseable, parse_created_at
+
+    # Made-up timestamp texts, valid and invalid.
+    cases = {
+        "2014-01-05 09:00:00": "2014-01-05 09:00:00",
+        "2014-01-05T09:00:00": "2014-01-05 09:00:00",
+        "2014-01-05": "2014-01-05 00:00:00",
+        "2012-02-29": "2012-02-29 00:00:00",
+        "2013-02-29": None,
+        "2013-02-30 10:00:00": None,
+        "2013-02-28 24:00:00": None,
+        "2013-02-28 23:59:60": None,
+        "2012": None,
+        "10:00:00": None,
+        "2014-1-05 09:00:00": None,
+        "2014-01-05 09:00:00 junk": None,
+        "2014-01-05 09:00:00Z": None,
+        " 2014-01-05": None,
+        "n/a": None,
+        "NULL": None,
+        "": None,
+        None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "c string")
+    out = df.select(
+        "c",
+        parse_created_at(F.col("c")).cast("string").alias("t"),
+        is_unparseable(F.col("c")).alias("bad"),
+    ).collect()
+    for r in out:
+        assert r["t"] == cases[r["c"]], r
+        assert r["bad"] == (r["c"] is not None and cases[r["c"]] is None), r
