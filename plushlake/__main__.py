@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         report.show(30, truncate=False)
         # A failed check fails the run; the failing marts were not published.
         return 0 if pipeline.check_report_passed(report) else 1
-    QUERIES[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
+    # An existing output folder is an error: the command never deletes data it did not write.
+    QUERIES[args.name](spark, args.source).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -103,7 +103,12 @@ def markov_channel_attribution(spark: SparkSession, sessions: DataFrame, orders:
     Conversions are converting paths; revenue is that of orders placed in sessions.
     """
     transitions = channel_transitions(sessions, orders)
-    rows = transitions.limit(MAX_STATES * MAX_STATES + 1).collect()
+    # At most one row per pair of states; more means too many channels, and the job stops
+    # rather than solve a truncated chain.
+    bound = (MAX_STATES + 3) ** 2
+    rows = transitions.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"more than {MAX_STATES} channels")
     counts = {(r["from_state"], r["to_state"]): r["transitions"] for r in rows}
     channels = sorted({s for pair in counts for s in pair} - {START, CONVERSION, NULL})
     if len(channels) > MAX_STATES:
