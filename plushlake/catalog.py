@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushlake.plans import analytics, checks, marts, pipeline, reports, staging
+from plushlake.plans import analytics, checks, marts, pipeline, reports, rules, staging
 from plushlake.streaming import jobs as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -86,4 +86,20 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ingest_tables": pipeline.ingest_tables_job,
     "build_models": pipeline.build_models_job,
     "full_refresh": pipeline.full_refresh_job,
+        "channel_attribution": rules.channel_attribution,
+        "funnel_step": rules.funnel_step,
+        "attribution_defaults": rules.attribution_defaults,
+        "visitor_type": rules.visitor_type,
+        "product_short_name": rules.product_short_name,
+        "multi_item_flag": rules.multi_item_flag,
+        "cross_sell_flag": rules.cross_sell_flag,
+        "order_profit_margin": rules.order_profit_margin,
+        "item_profit": rules.item_profit,
+        "join_orders_products": marts.join_orders_products,
+        "join_items_products": marts.join_items_products,
+        "join_refunds_items": marts.join_refunds_items,
+        "join_sales_refunds": marts.join_sales_refunds,
+        "join_sessions_orders": marts.join_sessions_orders,
+        "parquet_snapshot": pipeline.parquet_snapshot_job,
+        "warehouse_overwrite": pipeline.warehouse_overwrite_job,
 }

@@ -36,14 +36,43 @@ def _product_names(products: DataFrame) -> DataFrame:
     return broadcast_if_small(products.select("product_id", "product_name", "product_short_name"))
 
 
+def join_orders_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders with the names of their primary product; unknown or NULL products get NULLs."""
+    names = _product_names(products)
+    return orders.join(names, orders["primary_product_id"] == names["product_id"], "left").drop(
+        names["product_id"]
+    )
+
+
+def join_items_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items with their product's names; unknown or NULL products get NULLs."""
+    return items.join(_product_names(products), "product_id", "left")
+
+
+def join_refunds_items(refunds: DataFrame, items: DataFrame) -> DataFrame:
+    """Refunds with the product of the refunded item (one row per matching item row).
+
+    Both sides carry ``order_id`` and ``created_at``, so only the item's product is taken.
+    """
+    return refunds.join(items.select("order_item_id", "product_id"), "order_item_id", "left")
+
+
+def join_sessions_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every session with each of its orders; sessions without orders appear once with NULLs.
+
+    The user comes from the session; orders without a known session appear nowhere.
+    """
+    o = orders.select("website_session_id", "order_id", "gross_revenue")
+    return sessions.join(o, "website_session_id", "left")
+
+
 def mart_daily_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per day and primary product from staged orders and products.
 
     The whole order, cross-sells included, counts under its primary product; an unknown
     product leaves both names NULL.
     """
-    names = _product_names(products)
-    joined = orders.join(names, orders["primary_product_id"] == names["product_id"], "left")
+    joined = join_orders_products(orders, products)
     agg = joined.groupBy(*DAILY_ORDERS_KEYS).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("is_multi_item").cast("long").alias("multi_item_orders"),
@@ -67,8 +96,7 @@ def mart_daily_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items sold, item revenue and item profit per sale month and product."""
-    names = _product_names(products)
-    joined = items.join(names, "product_id", "left")
+    joined = join_items_products(items, products)
     return joined.groupBy(*PRODUCT_ITEMS_KEYS).agg(
         F.count("order_item_id").alias("items_sold"),
         F.sum("item_revenue").alias("item_gross_revenue"),
@@ -82,10 +110,9 @@ def monthly_product_refunds(refunds: DataFrame, items: DataFrame) -> DataFrame:
     The product comes from the refunded item; an unknown item gives a NULL product, and an
     item id on several item rows matches each of them.
     """
-    item_products = items.select("order_item_id", "product_id")
-    joined = refunds.select(
-        "order_item_refund_id", "refund_month", "order_item_id", "refund_amount"
-    ).join(item_products, "order_item_id", "left")
+    joined = join_refunds_items(
+        refunds.select("order_item_refund_id", "refund_month", "order_item_id", "refund_amount"), items
+    )
     return joined.groupBy("refund_month", "product_id").agg(
         F.count("order_item_refund_id").alias("refund_count"),
         F.sum("refund_amount").alias("refund_amount"),

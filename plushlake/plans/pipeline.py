@@ -322,6 +322,42 @@ def build_models_job(spark: SparkSession, root: str) -> DataFrame:
     return build_models(spark, RawTables(spark, root).all(), f"{out}/warehouse")
 
 
+def parquet_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive a timestamped snapshot of each raw table; returns table, key and row count."""
+    configure_session(spark)
+    archive = f"{work_root(spark, 'parquet_snapshot')}/archive"
+    t = minute()
+
+    def snap(name: str) -> tuple[str, int, str]:
+        key = write_snapshot(read_table(spark, root, name), archive, name, t)
+        return name, spark.read.parquet(f"{archive}/{key}").count(), key
+
+    return spark.createDataFrame(_in_parallel(snap, RAW_TABLES), INGEST_SCHEMA)
+
+
+WAREHOUSE_LOAD_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
+)
+
+
+def warehouse_overwrite_job(spark: SparkSession, root: str) -> DataFrame:
+    """Truncate-and-load every raw table into a warehouse; returns the loaded row counts."""
+    configure_session(spark)
+    warehouse = Warehouse(spark, f"{work_root(spark, 'warehouse_overwrite')}/warehouse")
+
+    def load(name: str) -> tuple[str, int]:
+        warehouse.load(name, read_table(spark, root, name))
+        return name, warehouse.table(name).count()
+
+    return spark.createDataFrame(_in_parallel(load, RAW_TABLES), WAREHOUSE_LOAD_SCHEMA)
+
+
+# Reference SQL of the warehouse load: every row of every table arrives.
+WAREHOUSE_OVERWRITE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in RAW_TABLES
+)
+
+
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_root(spark, "full_refresh")
     return full_refresh(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")

@@ -10,7 +10,16 @@ from plushlake.schemas import RAW_SCHEMAS
 # stays an empty string and the four-letter text NULL stays text.
 _NO_NULL_MARKER = "\u0000"
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER, "multiLine": "false"}
+# Blanks around values are data (the shop's text has trailing blanks), so nothing is trimmed.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": _NO_NULL_MARKER,
+    "multiLine": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(spark: SparkSession, path: str, table: str | None = None, schema=None) -> DataFrame:

@@ -114,11 +114,12 @@ def test_seed_round_trip_keeps_nulls_empty_text_and_null_text(spark, scratch):
         (1, "2014-01-05 09:00:00", 10, 0, "gsearch", "NULL", "", None, 'say "hi", ok'),
         (1, "2014-01-05 09:00:00", 10, 0, "gsearch", "NULL", "", None, 'say "hi", ok'),
         (2, None, None, None, None, None, None, "mobile", None),
+        (3, " 2014-01-05", 11, 1, "bsearch ", "  brand", "NULL", "", "x"),
     ]
     df = spark.createDataFrame(rows, RAW_SCHEMAS["website_sessions"])
     write_csv(df, f"{scratch}/csv/website_sessions.csv")
     out = pipeline.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["website_sessions"])
-    assert out.collect()[0]["rows_loaded"] == 3
+    assert out.collect()[0]["rows_loaded"] == 4
     stored = spark.read.parquet(f"{scratch}/store/website_sessions.parquet")
     assert _rows(stored) == _rows(df)
     assert _rows(read_csv(spark, f"{scratch}/csv/website_sessions.csv", "website_sessions")) == _rows(df)
