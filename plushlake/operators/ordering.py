@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,16 +86,20 @@ def with_prefix_max(
 ) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over rows with a strictly smaller key.
 
-    ``key_col`` is an integer.  The key range is cut into about ``chunks`` equal-width
-    chunks; a window inside each chunk gives the local prefix maximum, and a running maximum
-    over the per-chunk maxima (one row per chunk) carries earlier chunks forward.
+    ``key_col`` is numeric.  The key range is cut at about ``chunks`` approximate quantiles,
+    so chunks hold similar row counts however the keys are spread; the cut points are a
+    bounded list fixed once, which keeps the chunking stable if tasks are recomputed.  A
+    window inside each chunk gives the local prefix maximum, and a running maximum over the
+    per-chunk maxima (one row per chunk) carries earlier chunks forward.  Rows with equal
+    keys always share a chunk.
     """
-    bounds = df.agg(F.min(key_col).alias("lo"), F.max(key_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    width = max(1, (hi - lo) // chunks + 1)
-    chunked = df.withColumn("_chunk", ((F.col(key_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    probabilities = [i / chunks for i in range(1, chunks)]
+    cuts = df.agg(F.percentile_approx(F.col(key_col).cast("double"), probabilities, 10 * chunks)).first()[0]
+    splits = [float("-inf"), *sorted(set(cuts or [])), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_chunk_d", handleInvalid="keep").transform(
+        df.withColumn("_key", F.col(key_col).cast("double"))
+    )
+    chunked = bucketed.withColumn("_chunk", F.col("_chunk_d").cast("long")).drop("_key", "_chunk_d")
     in_chunk = (
         Window.partitionBy("_chunk").orderBy(key_col).rangeBetween(Window.unboundedPreceding, -1)
     )

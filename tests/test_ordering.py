@@ -94,3 +94,16 @@ def test_created_at_parse_accepts_three_shapes_with_real_dates_only(spark):
     for r in out:
         assert r["t"] == cases[r["c"]], r
         assert r["bad"] == (r["c"] is not None and cases[r["c"]] is None), r
+
+
+def test_with_prefix_max_with_clustered_keys_and_outliers(spark):
+    rng = random.Random(11)
+    # Dense keys plus far outliers, repeated keys and NULL values (made-up data).
+    keys = [rng.randint(0, 2000) for _ in range(600)] + [10**15, 10**15, -(10**12)]
+    rows = [(k, rng.choice([None, rng.randint(0, 10_000)])) for k in keys]
+    df = spark.createDataFrame(rows, "k long, x long")
+    got = sorted(map(tuple, with_prefix_max(df, "k", "x", "m", chunks=32).select("k", "x", "m").collect()), key=repr)
+    want = sorted(
+        ((k, x, max((x2 for k2, x2 in rows if k2 < k and x2 is not None), default=None)) for k, x in rows), key=repr
+    )
+    assert got == want
