@@ -69,7 +69,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "key_conflicts": reports.key_conflicts,
     "orphan_references": reports.orphan_references,
     "order_item_reconciliation": reports.order_item_reconciliation,
-    "unparseable_timestamps": reports.unparseable_timestamps,
+    "unparseable_timestamps": pipeline.unparseable_timestamps_job,
     "late_arrivals": reports.late_arrivals,
     "approx_monthly_unique_users": analytics.approx_monthly_unique_users,
     "approx_order_value_quantiles": analytics.approx_order_value_quantiles,

@@ -81,8 +81,13 @@ def with_previous(
     return out.drop(*drop)
 
 
+# Rows per chunk aimed for by :func:`with_prefix_max`, and the most chunks it will cut.
+ROWS_PER_CHUNK = 1_000_000
+MAX_CHUNKS = 200_000
+
+
 def with_prefix_max(
-    df: DataFrame, key_col: str, value_col: str, out_col: str, chunks: int = 4096
+    df: DataFrame, key_col: str, value_col: str, out_col: str, chunks: int | None = None
 ) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over rows with a strictly smaller key.
 
@@ -91,15 +96,22 @@ def with_prefix_max(
     bounded list fixed once, which keeps the chunking stable if tasks are recomputed.  A
     window inside each chunk gives the local prefix maximum, and a running maximum over the
     per-chunk maxima (one row per chunk) carries earlier chunks forward.  Rows with equal
-    keys always share a chunk.
+    keys always share a chunk.  By default there is one chunk per ``ROWS_PER_CHUNK`` rows.
     """
-    probabilities = [i / chunks for i in range(1, chunks)]
-    cuts = df.agg(F.percentile_approx(F.col(key_col).cast("double"), probabilities, 10 * chunks)).first()[0]
-    splits = [float("-inf"), *sorted(set(cuts or [])), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_chunk_d", handleInvalid="keep").transform(
-        df.withColumn("_key", F.col(key_col).cast("double"))
-    )
-    chunked = bucketed.withColumn("_chunk", F.col("_chunk_d").cast("long")).drop("_key", "_chunk_d")
+    if chunks is None:
+        chunks = min(MAX_CHUNKS, max(1, -(-df.count() // ROWS_PER_CHUNK)))
+    cuts: list[float] = []
+    if chunks > 1:
+        probabilities = [i / chunks for i in range(1, chunks)]
+        cuts = df.agg(F.percentile_approx(F.col(key_col).cast("double"), probabilities, 10 * chunks)).first()[0] or []
+    if cuts:
+        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_chunk_d", handleInvalid="keep").transform(
+            df.withColumn("_key", F.col(key_col).cast("double"))
+        )
+        chunked = bucketed.withColumn("_chunk", F.col("_chunk_d").cast("long")).drop("_key", "_chunk_d")
+    else:
+        chunked = df.withColumn("_chunk", F.lit(0).cast("long"))
     in_chunk = (
         Window.partitionBy("_chunk").orderBy(key_col).rangeBetween(Window.unboundedPreceding, -1)
     )

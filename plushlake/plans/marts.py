@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plushlake.operators import marts, staging
 from plushlake.plans.staging import with_staging
+from plushlake.session import work_root
 from plushlake.sources.tables import RawTables
+from plushlake.sources.warehouse import Warehouse
 
 
 def build_marts(raw: RawTables) -> dict[str, DataFrame]:
@@ -26,9 +28,18 @@ def build_marts(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a mart as a table, rebuilt in full, under the session's shared work folder."""
+    warehouse = Warehouse(spark, f"{work_root(spark, name)}/warehouse")
+    warehouse.load(name, df)
+    return warehouse.table(name)
+
+
 def mart_daily_orders(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return marts.mart_daily_orders(staging.stg_orders(raw.orders), staging.stg_products(raw.products))
+    return _published(
+        spark, "mart_daily_orders", marts.mart_daily_orders(staging.stg_orders(raw.orders), staging.stg_products(raw.products))
+    )
 
 
 def monthly_product_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +57,16 @@ def monthly_product_refunds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_product_items(spark: SparkSession, root: str) -> DataFrame:
-    return build_marts(RawTables(spark, root))["mart_product_items"]
+    return _published(spark, "mart_product_items", build_marts(RawTables(spark, root))["mart_product_items"])
 
 
 def mart_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return marts.mart_traffic_summary(staging.stg_sessions(raw.sessions), staging.stg_orders(raw.orders))
+    return _published(
+        spark,
+        "mart_traffic_summary",
+        marts.mart_traffic_summary(staging.stg_sessions(raw.sessions), staging.stg_orders(raw.orders)),
+    )
 
 
 def join_orders_products(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +91,7 @@ def join_refunds_items(spark: SparkSession, root: str) -> DataFrame:
 
 def join_sales_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Monthly product sales beside the same month's refunds (the product mart's last join)."""
-    return mart_product_items(spark, root)
+    return build_marts(RawTables(spark, root))["mart_product_items"]
 
 
 def join_sessions_orders(spark: SparkSession, root: str) -> DataFrame:

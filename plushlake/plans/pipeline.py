@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from plushlake.operators import marts as mart_ops
 from plushlake.operators import quality, staging
+from plushlake.operators.audit import split_unparseable, unparseable_timestamps
 from plushlake.plans.checks import MART_CTES, SUITE_SELECT
 from plushlake.plans.staging import with_staging
 from plushlake.schemas import RAW_TABLES
@@ -358,6 +359,32 @@ WAREHOUSE_OVERWRITE_SQL = "\nUNION ALL ".join(
 )
 
 
+QUARANTINE_TABLE = "quarantine_created_at"
+
+
+def quarantine_unparseable(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_root: str) -> DataFrame:
+    """Publish rows whose ``created_at`` is present but not a time to their own table, and
+    every other row, unchanged, as the table's cleaned version ``<table>_valid``.
+
+    Returns the published quarantine table (table name, id, raw text).
+    """
+    warehouse = Warehouse(spark, warehouse_root)
+
+    def clean(name: str) -> None:
+        valid, _ = split_unparseable(raw[name])
+        warehouse.load(f"{name}_valid", valid)
+
+    _in_parallel(clean, list(raw))
+    warehouse.load(QUARANTINE_TABLE, unparseable_timestamps(raw))
+    return warehouse.table(QUARANTINE_TABLE)
+
+
+def unparseable_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
+    configure_session(spark)
+    out = work_root(spark, "unparseable_timestamps")
+    return quarantine_unparseable(spark, RawTables(spark, root).all(), f"{out}/warehouse")
+
+
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_root(spark, "full_refresh")
     return full_refresh(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")
