@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plushlake.operators.funnel import session_duration
-from plushlake.operators.joins import broadcast_if_small
 
 # Relative standard deviation of the distinct-count sketch; 5% error is five deviations.
 DISTINCT_RSD = 0.01
@@ -25,20 +25,30 @@ def approx_distinct_per_group(
 ) -> DataFrame:
     """Estimated distinct non-NULL ``value`` per ``group``, exact where the estimate is small.
 
-    Small groups are recounted exactly on their own rows only; the list of such groups has
-    one row per group and is size-checked before it is broadcast.
+    One pass builds a fixed-size sketch per group.  The estimates (one row per group; the
+    groups here are calendar months) are read once, and a second pass recounts exactly only
+    the rows of groups whose estimate is below ``exact_below``, each holding few distinct
+    values.
     """
+    spark = rows.sparkSession
     known = rows.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, value)
-    estimate = known.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(name))
-    small = estimate.where(F.col(name) < exact_below).select(group)
-    exact = (
-        known.join(broadcast_if_small(small), group)
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    return estimate.join(exact, group, "left").select(
-        group, F.coalesce(F.col("_exact"), F.col(name)).cast("long").alias(name)
+    estimates = {
+        r[group]: r[name] for r in known.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(name)).collect()
+    }
+    small = [g for g, n in estimates.items() if n < exact_below]
+    exact = {}
+    if small:
+        exact = {
+            r[group]: r[name]
+            for r in known.where(F.col(group).isin(small))
+            .groupBy(group)
+            .agg(F.count_distinct(value).alias(name))
+            .collect()
+        }
+    schema = T.StructType(
+        [T.StructField(group, rows.schema[group].dataType), T.StructField(name, T.LongType())]
     )
+    return spark.createDataFrame([(g, int(exact.get(g, n))) for g, n in estimates.items()], schema)
 
 
 def approx_monthly_unique_users(sessions: DataFrame, orders: DataFrame) -> DataFrame:

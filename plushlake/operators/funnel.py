@@ -91,6 +91,14 @@ def funnel_by_landing_page(flags: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def landing_pages(pageviews: DataFrame) -> DataFrame:
+    """Per session: the URL of its earliest dated pageview (NULL when none is dated)."""
+    agg = _sessioned(pageviews).groupBy("website_session_id").agg(
+        earliest(_first_page(), [F.col("pageview_url")], _dated()).alias("landing")
+    )
+    return agg.select("website_session_id", F.col("landing.pageview_url").alias("landing_page"))
+
+
 def session_landings(pageviews: DataFrame) -> DataFrame:
     """Per session with a dated pageview: landing page, landing time and distinct pageviews."""
     agg = _sessioned(pageviews).groupBy("website_session_id").agg(

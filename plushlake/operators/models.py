@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plushlake.operators.funnel import session_funnel_flags
+from plushlake.operators.funnel import landing_pages
 from plushlake.operators.ordering import earliest
 from plushlake.session import checkpoint_dir
 
@@ -29,10 +29,13 @@ DEFAULT_CUTOFF = "2014-09-01"
 
 def _classifier(categorical: Sequence[str], numeric: Sequence[str], reg: float = 0.01) -> Pipeline:
     """One-hot encoded categories plus numeric columns into a logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categorical
-    ]
+    # One indexer for all category columns: a single pass over the training rows.
+    indexer = StringIndexer(
+        inputCols=list(categorical),
+        outputCols=[f"{c}_idx" for c in categorical],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in categorical],
         outputCols=[f"{c}_vec" for c in categorical],
@@ -41,8 +44,8 @@ def _classifier(categorical: Sequence[str], numeric: Sequence[str], reg: float =
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in categorical] + list(numeric), outputCol="features", handleInvalid="keep"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50, tol=1e-4)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def _text(col: str) -> F.Column:
@@ -79,7 +82,7 @@ def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
         .agg(earliest([F.col("created_at").isNull(), F.col("created_at")], [F.col(c) for c in columns]).alias("s"))
         .select("website_session_id", *[F.col(f"s.{c}").alias(c) for c in columns])
     )
-    landing = session_funnel_flags(pageviews).select("website_session_id", "landing_page")
+    landing = landing_pages(pageviews)
     converted = (
         orders.where(F.col("website_session_id").isNotNull())
         .select("website_session_id")
