@@ -43,7 +43,7 @@ def channel_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("conv").isNull()
         | (F.struct(F.col("created_at").alias("k0"), F.col("website_session_id").alias("k1")) <= F.col("conv"))
     )
-    steps = with_previous(path, ["user_id"], "created_at", "website_session_id", ["channel"])
+    steps = with_previous(path, ["user_id"], "created_at", "website_session_id", ["channel"], time_sample=dated)
     inner = steps.where(F.col("prev_website_session_id").isNotNull()).select(
         F.col("prev_channel").alias("from_state"), F.col("channel").alias("to_state")
     )

@@ -75,10 +75,9 @@ def visitor_retention_cohorts(sessions: DataFrame) -> DataFrame:
 
 def days_between_orders(orders: DataFrame) -> DataFrame:
     """Each repeat order with the same buyer's previous order and the days between them."""
-    distinct_orders = _known_orders(orders).groupBy("user_id", "order_id").agg(
-        F.min("created_at").alias("created_at")
-    )
-    linked = with_previous(distinct_orders, ["user_id"], "created_at", "order_id", [])
+    known = _known_orders(orders)
+    distinct_orders = known.groupBy("user_id", "order_id").agg(F.min("created_at").alias("created_at"))
+    linked = with_previous(distinct_orders, ["user_id"], "created_at", "order_id", [], time_sample=known)
     return linked.where(F.col("prev_order_id").isNotNull()).select(
         "user_id",
         "order_id",

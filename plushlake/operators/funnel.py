@@ -251,9 +251,9 @@ def exit_pages(pageviews: DataFrame) -> DataFrame:
 
 def page_transitions(pageviews: DataFrame) -> DataFrame:
     """Counts of direct moves from one page to the next within a session."""
+    dated = _sessioned(pageviews).where(_dated() & F.col("website_pageview_id").isNotNull())
     views = (
-        _sessioned(pageviews)
-        .where(_dated() & F.col("website_pageview_id").isNotNull())
+        dated
         .groupBy("website_session_id", "website_pageview_id")
         .agg(earliest([F.col("created_at"), F.col("pageview_url").isNull()], [F.col("pageview_url")]).alias("v"))
         .select(
@@ -263,7 +263,9 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
             F.col("v.pageview_url").alias("pageview_url"),
         )
     )
-    linked = with_previous(views, ["website_session_id"], "created_at", "website_pageview_id", ["pageview_url"])
+    linked = with_previous(
+        views, ["website_session_id"], "created_at", "website_pageview_id", ["pageview_url"], time_sample=dated
+    )
     pairs = linked.where(F.col("prev_website_pageview_id").isNotNull())
     return pairs.groupBy(
         F.col("prev_pageview_url").alias("from_url"), F.col("pageview_url").alias("to_url")

@@ -14,8 +14,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time chunks a key's rows are split into for ordered neighbour lookups.
-DEFAULT_CHUNK_SECONDS = 3600
+# Rows per chunk aimed for when a key's rows are cut into ordered chunks, and the most
+# chunks cut.
+ROWS_PER_CHUNK = 1_000_000
+MAX_CHUNKS = 200_000
+# Cut points taken in the first pass; a second pass is needed only above this many chunks.
+_FIRST_PASS_CUTS = 1000
 
 
 def earliest(order: Sequence[Column], values: Sequence[Column], where: Column | None = None) -> Column:
@@ -36,27 +40,69 @@ def latest(order: Sequence[Column], values: Sequence[Column], where: Column | No
     return F.max(s if where is None else F.when(where, s))
 
 
+def _quantile_splits(values: DataFrame, col: Column, rows_per_chunk: int) -> list[float]:
+    """Cut points of ``col`` (a double) giving chunks of about ``rows_per_chunk`` rows.
+
+    One pass counts the rows and takes ``_FIRST_PASS_CUTS`` approximate quantiles; only data
+    needing more chunks than that pays a second pass.  The list is bounded by
+    ``MAX_CHUNKS`` and fixed once, so chunking stays stable if tasks are recomputed.
+    """
+    known = values.select(col.alias("_x")).where(F.col("_x").isNotNull())
+    first = [i / _FIRST_PASS_CUTS for i in range(1, _FIRST_PASS_CUTS)]
+    n, cuts = known.agg(F.count(F.lit(1)), F.percentile_approx("_x", first, 10 * _FIRST_PASS_CUTS)).first()
+    chunks = min(MAX_CHUNKS, max(1, -(-n // rows_per_chunk)))
+    if chunks <= 1:
+        return []
+    if chunks <= _FIRST_PASS_CUTS:
+        picked = [cuts[round(i * _FIRST_PASS_CUTS / chunks) - 1] for i in range(1, chunks)]
+    else:
+        probabilities = [i / chunks for i in range(1, chunks)]
+        picked = known.agg(F.percentile_approx("_x", probabilities, 10 * chunks)).first()[0]
+    return sorted(set(picked))
+
+
+def _with_chunk(df: DataFrame, col: Column, splits: list[float]) -> DataFrame:
+    """Add ``_chunk``: the index of the range between ``splits`` that ``col`` falls in."""
+    if not splits:
+        return df.withColumn("_chunk", F.lit(0).cast("long"))
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *splits, float("inf")], inputCol="_x", outputCol="_chunk_d", handleInvalid="keep"
+    )
+    return (
+        bucketizer.transform(df.withColumn("_x", col))
+        .withColumn("_chunk", F.col("_chunk_d").cast("long"))
+        .drop("_x", "_chunk_d")
+    )
+
+
+def _micros(time_col: str) -> Column:
+    return F.unix_micros(F.col(time_col)).cast("double")
+
+
 def with_previous(
     df: DataFrame,
     group: Sequence[str],
     time_col: str,
     tie_col: str,
     carry: Sequence[str],
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    time_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the previous row of the group.
 
     Rows are ordered by ``(time_col, tie_col)`` within ``group``; both must be non-NULL and
-    ``(group, time_col, tie_col)`` unique.  Rows are cut into chunks of ``chunk_seconds`` per
-    group; a window inside each chunk finds most predecessors, and the first row of a chunk
-    takes the last row of the group's previous non-empty chunk, read from a one-row-per-chunk
-    summary.  A key's rows are thereby spread over as many tasks as it has chunks.
+    ``(group, time_col, tie_col)`` unique.  Time is cut at global quantiles into chunks of
+    about ``rows_per_chunk`` rows, so a key whose rows crowd into a short burst gets many
+    chunks of its own.  A window inside each (group, chunk) finds most predecessors; the first
+    row of a chunk takes the last row of the group's previous non-empty chunk, read from a
+    one-row-per-chunk summary.  No window partition holds more than a chunk, however large a
+    key is.  ``time_sample`` (a frame with the same ``time_col``, such as the raw rows ``df``
+    was aggregated from) may stand in for ``df`` when taking the quantiles.
     """
     g = list(group)
     cols = [time_col, tie_col, *carry]
-    chunked = df.withColumn(
-        "_chunk", F.floor(F.unix_timestamp(F.col(time_col)) / F.lit(chunk_seconds)).cast("long")
-    )
+    sample = time_sample if time_sample is not None else df
+    chunked = _with_chunk(df, _micros(time_col), _quantile_splits(sample, _micros(time_col), rows_per_chunk))
     in_chunk = Window.partitionBy(*g, "_chunk").orderBy(F.col(time_col), F.col(tie_col))
     local = chunked.select(
         "*",
@@ -81,11 +127,6 @@ def with_previous(
     return out.drop(*drop)
 
 
-# Rows per chunk aimed for by :func:`with_prefix_max`, and the most chunks it will cut.
-ROWS_PER_CHUNK = 1_000_000
-MAX_CHUNKS = 200_000
-
-
 def with_prefix_max(
     df: DataFrame, key_col: str, value_col: str, out_col: str, chunks: int | None = None
 ) -> DataFrame:
@@ -96,22 +137,17 @@ def with_prefix_max(
     bounded list fixed once, which keeps the chunking stable if tasks are recomputed.  A
     window inside each chunk gives the local prefix maximum, and a running maximum over the
     per-chunk maxima (one row per chunk) carries earlier chunks forward.  Rows with equal
-    keys always share a chunk.  By default there is one chunk per ``ROWS_PER_CHUNK`` rows.
+    keys always share a chunk.  By default chunks hold about ``ROWS_PER_CHUNK`` rows.
     """
+    key = F.col(key_col).cast("double")
     if chunks is None:
-        chunks = min(MAX_CHUNKS, max(1, -(-df.count() // ROWS_PER_CHUNK)))
-    cuts: list[float] = []
-    if chunks > 1:
+        splits = _quantile_splits(df, key, ROWS_PER_CHUNK)
+    elif chunks > 1:
         probabilities = [i / chunks for i in range(1, chunks)]
-        cuts = df.agg(F.percentile_approx(F.col(key_col).cast("double"), probabilities, 10 * chunks)).first()[0] or []
-    if cuts:
-        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_chunk_d", handleInvalid="keep").transform(
-            df.withColumn("_key", F.col(key_col).cast("double"))
-        )
-        chunked = bucketed.withColumn("_chunk", F.col("_chunk_d").cast("long")).drop("_key", "_chunk_d")
+        splits = sorted(set(df.agg(F.percentile_approx(key, probabilities, 10 * chunks)).first()[0] or []))
     else:
-        chunked = df.withColumn("_chunk", F.lit(0).cast("long"))
+        splits = []
+    chunked = _with_chunk(df, key, splits)
     in_chunk = (
         Window.partitionBy("_chunk").orderBy(key_col).rangeBetween(Window.unboundedPreceding, -1)
     )

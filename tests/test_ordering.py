@@ -24,7 +24,7 @@ def _events(spark, seed, n=400):
 def test_with_previous_equals_window_lag_across_chunks(spark):
     for seed in range(3):
         df = _events(spark, seed)
-        got = with_previous(df, ["g"], "t", "id", ["v"], chunk_seconds=600).select(
+        got = with_previous(df, ["g"], "t", "id", ["v"], rows_per_chunk=25).select(
             "id", "prev_id", "prev_t", "prev_v"
         )
         w = Window.partitionBy("g").orderBy("t", "id")
@@ -34,6 +34,19 @@ def test_with_previous_equals_window_lag_across_chunks(spark):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_with_previous_splits_a_burst_of_one_key(spark):
+    # Made-up burst: one key logs most rows within two minutes, others spread out.
+    rng = random.Random(5)
+    base = dt.datetime(2014, 1, 1)
+    rows = [(0, base + dt.timedelta(milliseconds=rng.randint(0, 120_000)), i, f"v{i % 3}") for i in range(300)]
+    rows += [(rng.randint(1, 5), base + dt.timedelta(hours=rng.randint(0, 48)), 1000 + i, "w") for i in range(60)]
+    df = spark.createDataFrame(rows, "g long, t timestamp, id long, v string")
+    got = with_previous(df, ["g"], "t", "id", ["v"], rows_per_chunk=10).select("id", "prev_id", "prev_v")
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = df.select("id", F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_with_prefix_max_equals_brute_force(spark):
     rng = random.Random(7)
     rows = [(rng.randint(0, 300), rng.randint(0, 10_000)) for _ in range(500)]
