@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 # chunks cut.
 ROWS_PER_CHUNK = 1_000_000
 MAX_CHUNKS = 200_000
-# Cut points taken in the first pass; a second pass is needed only above this many chunks.
-_FIRST_PASS_CUTS = 1000
 
 
 def earliest(order: Sequence[Column], values: Sequence[Column], where: Column | None = None) -> Column:
@@ -43,22 +41,17 @@ def latest(order: Sequence[Column], values: Sequence[Column], where: Column | No
 def _quantile_splits(values: DataFrame, col: Column, rows_per_chunk: int) -> list[float]:
     """Cut points of ``col`` (a double) giving chunks of about ``rows_per_chunk`` rows.
 
-    One pass counts the rows and takes ``_FIRST_PASS_CUTS`` approximate quantiles; only data
-    needing more chunks than that pays a second pass.  The list is bounded by
-    ``MAX_CHUNKS`` and fixed once, so chunking stays stable if tasks are recomputed.
+    A count decides the number of chunks; only data needing more than one chunk pays a
+    second pass for approximate quantiles.  The list is bounded by ``MAX_CHUNKS`` and fixed
+    once, so chunking stays stable if tasks are recomputed.
     """
     known = values.select(col.alias("_x")).where(F.col("_x").isNotNull())
-    first = [i / _FIRST_PASS_CUTS for i in range(1, _FIRST_PASS_CUTS)]
-    n, cuts = known.agg(F.count(F.lit(1)), F.percentile_approx("_x", first, 10 * _FIRST_PASS_CUTS)).first()
-    chunks = min(MAX_CHUNKS, max(1, -(-n // rows_per_chunk)))
+    chunks = min(MAX_CHUNKS, max(1, -(-known.count() // rows_per_chunk)))
     if chunks <= 1:
         return []
-    if chunks <= _FIRST_PASS_CUTS:
-        picked = [cuts[round(i * _FIRST_PASS_CUTS / chunks) - 1] for i in range(1, chunks)]
-    else:
-        probabilities = [i / chunks for i in range(1, chunks)]
-        picked = known.agg(F.percentile_approx("_x", probabilities, 10 * chunks)).first()[0]
-    return sorted(set(picked))
+    probabilities = [i / chunks for i in range(1, chunks)]
+    cuts = known.agg(F.percentile_approx("_x", probabilities, 10 * chunks)).first()[0] or []
+    return sorted(set(cuts))
 
 
 def _with_chunk(df: DataFrame, col: Column, splits: list[float]) -> DataFrame:
