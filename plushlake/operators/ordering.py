@@ -145,6 +145,9 @@ def with_prefix_max(
         Window.partitionBy("_chunk").orderBy(key_col).rangeBetween(Window.unboundedPreceding, -1)
     )
     local = chunked.withColumn("_local_max", F.max(value_col).over(in_chunk))
+    if not splits:
+        # One chunk: nothing comes before it.
+        return local.withColumnRenamed("_local_max", out_col).drop("_chunk")
     per_chunk = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
     carried = per_chunk.select(
         "_chunk",
