@@ -52,7 +52,7 @@ def month_start(date_col: Column) -> Column:
     return F.trunc(date_col, "month")
 
 
-# The same parse written for DuckDB, used by the reference SQL of the queries.
+# The same parse written for DuckDB, used by the result SQL of the queries.
 DUCKDB_PARSE = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
     "THEN try_strptime(CASE WHEN length({c}) = 10 THEN {c} || ' 00:00:00' ELSE replace({c}, 'T', ' ') END, "

@@ -1,4 +1,4 @@
-"""Data-check queries over a folder of raw tables, and their reference SQL."""
+"""Data-check queries over a folder of raw tables, and their result SQL."""
 
 from __future__ import annotations
 

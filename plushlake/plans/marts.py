@@ -1,4 +1,4 @@
-"""Mart queries over a folder of raw tables, and their reference SQL."""
+"""Mart queries over a folder of raw tables, and their result SQL."""
 
 from __future__ import annotations
 

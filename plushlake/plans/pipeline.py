@@ -353,7 +353,7 @@ def warehouse_overwrite_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(_in_parallel(load, RAW_TABLES), WAREHOUSE_LOAD_SCHEMA)
 
 
-# Reference SQL of the warehouse load: every row of every table arrives.
+# Result SQL of the warehouse load: every row of every table arrives.
 WAREHOUSE_OVERWRITE_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in RAW_TABLES
 )
@@ -400,7 +400,7 @@ def _full_refresh_sql() -> str:
     return with_staging("\nUNION ALL ".join(parts), **MART_CTES)
 
 
-# Reference SQL of the refresh report (and of the resumed refresh, which must equal it).
+# Result SQL of the refresh report (and of the resumed refresh, which must equal it).
 FULL_REFRESH_SQL = _full_refresh_sql()
 
 

@@ -267,7 +267,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, raw tables as views) of the reports whose result is fixed.
+# Result SQL (DuckDB, raw tables as views) of the reports whose result is fixed.
 
 
 def _conversion(keys: str, where: str = "TRUE") -> str:

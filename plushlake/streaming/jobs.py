@@ -186,7 +186,7 @@ def streaming_session_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL of the final results (DuckDB, raw tables as views).
+# Result SQL of the final results (DuckDB, raw tables as views).
 STREAMING_FUNNEL_COUNTS_SQL = with_staging(
     """
 SELECT pageview_date, funnel_step, COUNT(DISTINCT website_pageview_id) AS pageviews,

@@ -1,4 +1,4 @@
-"""Report queries against their reference SQL, on regular and odd data."""
+"""Report queries against their result SQL, on regular and odd data."""
 
 import os
 
@@ -15,7 +15,7 @@ NAMES = sorted(
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, name, folder):
+def test_report_matches_result_sql(spark, name, folder):
     from tests.compare import assert_same_rows
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
