@@ -16,6 +16,8 @@ from plushlake.operators.funnel import session_duration
 DISTINCT_RSD = 0.01
 # Groups whose estimate is below this are recounted exactly, so small counts are exact.
 EXACT_BELOW = 1000
+# Most groups whose estimates are read back at once (calendar months stay far below it).
+MAX_GROUPS = 100_000
 # Quantile sketch accuracy: the rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -32,9 +34,12 @@ def approx_distinct_per_group(
     """
     spark = rows.sparkSession
     known = rows.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, value)
-    estimates = {
-        r[group]: r[name] for r in known.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(name)).collect()
-    }
+    estimated = (
+        known.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(name)).limit(MAX_GROUPS + 1).collect()
+    )
+    if len(estimated) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups; group by a coarser key")
+    estimates = {r[group]: r[name] for r in estimated}
     small = [g for g, n in estimates.items() if n < exact_below]
     exact = {}
     if small:
