@@ -163,3 +163,32 @@ def test_markov_shared_path_splits_credit_by_removal_effect(spark):
     assert out["a"]["removal_effect"] == pytest.approx(1.0)
     assert out["b"]["removal_effect"] == pytest.approx(1.0)
     assert out["a"]["share"] == pytest.approx(0.5)
+
+
+def test_refund_model_ranks_later_sales_better_than_chance(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    raw = RawTables(spark, root)
+    sold = staging.stg_order_items(raw.items).groupBy("order_item_id").agg(F.min("item_date").alias("sold_on"))
+    refunded = raw.refunds.select("order_item_id").distinct().withColumn("label", F.lit(1.0))
+    scored = (
+        analytics.refund_risk_model(spark, root)
+        .join(sold, "order_item_id")
+        .join(refunded, "order_item_id", "left")
+        .fillna(0.0, ["label"])
+        .where(F.col("sold_on") >= "2014-09-01")
+    )
+    auc = BinaryClassificationEvaluator(rawPredictionCol="refund_probability", labelCol="label").evaluate(scored)
+    assert auc > 0.6
+
+
+def test_repeat_model_is_calibrated_on_its_training_buyers(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    orders = staging.stg_orders(RawTables(spark, root).orders).where(
+        F.col("user_id").isNotNull() & F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
+    )
+    buyers = orders.groupBy("user_id").agg(
+        F.min("order_date").alias("first_on"), (F.count_distinct("order_id") >= 2).cast("double").alias("label")
+    )
+    scored = analytics.repeat_buyer_model(spark, root).join(buyers, "user_id").where(F.col("first_on") < "2014-09-01")
+    mean_score, observed = scored.agg(F.avg("repeat_probability"), F.avg("label")).first()
+    assert abs(mean_score - observed) <= 0.25 * observed
