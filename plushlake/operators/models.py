@@ -253,14 +253,19 @@ def _fit_daily(history: pd.DataFrame, horizon: int, window: int) -> pd.DataFrame
     )
 
 
-def daily_revenue_forecast(items: DataFrame, horizon: int = 28, window: int = 182) -> DataFrame:
+def daily_revenue_forecast(
+    items: DataFrame, horizon: int = 28, window: int = 182, as_of: str | None = None
+) -> DataFrame:
     """Daily item revenue per product for the ``horizon`` days after the last sale day.
 
     Revenue is summed per product and day on the cluster and missing days are filled with
     0; each product's daily series (one row per day, whatever the order volume) is then
-    fitted with a linear trend and weekday levels over its last ``window`` days.
+    fitted with a linear trend and weekday levels over its last ``window`` days.  With
+    ``as_of`` (a date), only sales before it are used, which makes back-tests possible.
     """
     sales = items.where(F.col("item_date").isNotNull() & F.col("product_id").isNotNull())
+    if as_of is not None:
+        sales = sales.where(F.col("item_date") < F.to_date(F.lit(as_of)))
     daily = sales.groupBy("product_id", F.col("item_date").alias("day")).agg(
         F.coalesce(F.sum("item_revenue"), F.lit(0.0)).alias("revenue")
     )

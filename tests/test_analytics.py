@@ -192,3 +192,28 @@ def test_repeat_model_is_calibrated_on_its_training_buyers(spark):
     scored = analytics.repeat_buyer_model(spark, root).join(buyers, "user_id").where(F.col("first_on") < "2014-09-01")
     mean_score, observed = scored.agg(F.avg("repeat_probability"), F.avg("label")).first()
     assert abs(mean_score - observed) <= 0.25 * observed
+
+
+def test_forecast_backtest_on_the_last_four_weeks(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    items = staging.stg_order_items(RawTables(spark, root).items)
+    last = items.agg(F.max("item_date")).first()[0]
+    as_of = last - dt.timedelta(days=27)
+    forecast = models.daily_revenue_forecast(items, as_of=str(as_of))
+    predicted = dict(
+        forecast.where(F.col("forecast_date") <= F.lit(last))
+        .groupBy("product_id")
+        .agg(F.sum("forecast_revenue"))
+        .collect()
+    )
+    actual = dict(
+        items.where((F.col("item_date") >= F.lit(as_of)) & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("item_revenue"))
+        .collect()
+    )
+    big = [p for p, v in actual.items() if v > 1000]
+    assert big
+    for p in big:
+        assert abs(predicted[p] - actual[p]) <= 0.2 * actual[p], p
+    assert abs(sum(predicted[p] for p in big) - sum(actual[p] for p in big)) <= 0.1 * sum(actual[p] for p in big)
