@@ -1,6 +1,6 @@
 """Command line: run the daily refresh or any query over a folder of raw tables.
 
-    python -m plushlake refresh --source DIR --archive DIR --warehouse DIR
+    python -m plushlake refresh --source DIR --archive DIR --warehouse DIR [--run-time T]
     python -m plushlake query NAME --source DIR --out DIR
     python -m plushlake list
 """
@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--source", required=True, help="folder of <table>.parquet files, or a jdbc: URL")
     refresh.add_argument("--archive", required=True)
     refresh.add_argument("--warehouse", required=True)
+    refresh.add_argument(
+        "--run-time",
+        help="UTC run time, e.g. 2015-03-20T08:00; rerun with the same value to resume a stopped run",
+    )
     query = sub.add_parser("query", help="run one query and write its result as Parquet")
     query.add_argument("name", choices=sorted(QUERIES))
     query.add_argument("--source", required=True)
@@ -42,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
             if args.source.startswith("jdbc:")
             else pipeline.parquet_source(spark, args.source)
         )
-        report = pipeline.full_refresh(spark, source, args.archive, args.warehouse)
+        run_time = dt.datetime.fromisoformat(args.run_time) if args.run_time else None
+        report = pipeline.full_refresh(spark, source, args.archive, args.warehouse, run_time)
         report.show(30, truncate=False)
         # A failed check fails the run; the failing marts were not published.
         return 0 if pipeline.check_report_passed(report) else 1
