@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
     spark = configure_session(SparkSession.builder.appName(f"plushlake-{args.command}").getOrCreate())
+    # The first run finds no publish log or journal yet; keep those lookups out of the output.
+    spark.sparkContext.setLogLevel("ERROR")
     if args.command == "refresh":
         source = (
             pipeline.jdbc_source(spark, args.source)
