@@ -12,7 +12,7 @@ from plushlake.sources.tables import RawTables
 
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
     """Row count per raw table; fails naming the first empty table."""
-    return quality.check_non_empty(spark, RawTables(spark, root).all())
+    return quality.check_non_empty(RawTables(spark, root).all())
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
