@@ -102,4 +102,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "join_sessions_orders": marts.join_sessions_orders,
         "parquet_snapshot": pipeline.parquet_snapshot_job,
         "warehouse_overwrite": pipeline.warehouse_overwrite_job,
+    "materialize_view": pipeline.materialize_views_job,
+    "materialize_table": pipeline.materialize_tables_job,
 }

@@ -385,6 +385,51 @@ def unparseable_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_unparseable(spark, RawTables(spark, root).all(), f"{out}/warehouse")
 
 
+OBJECT_COUNT_SCHEMA = T.StructType(
+    [T.StructField("name", T.StringType()), T.StructField("row_count", T.LongType())]
+)
+
+
+def materialize_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Register the six staging models as views over the raw tables; rows per view."""
+    configure_session(spark)
+    stage_views(spark, RawTables(spark, root).all())
+    names = list(staging.STAGING_MODELS)
+    return spark.createDataFrame(
+        _in_parallel(lambda n: (n, spark.table(n).count()), names), OBJECT_COUNT_SCHEMA
+    )
+
+
+def materialize_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the three marts and write each as a warehouse table, rebuilt in full; rows per table."""
+    configure_session(spark)
+    warehouse = Warehouse(spark, f"{work_root(spark, 'materialize_tables')}/warehouse")
+    plans = mart_plans(stage_views(spark, RawTables(spark, root).all()))
+
+    def write(name: str) -> tuple[str, int]:
+        warehouse.load(name, plans[name])
+        return name, warehouse.table(name).count()
+
+    return spark.createDataFrame(_in_parallel(write, MART_NAMES), OBJECT_COUNT_SCHEMA)
+
+
+def _materialize_sql() -> tuple[str, str]:
+    views = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS name, COUNT(*) AS row_count FROM {table}"
+        for name, (table, _) in staging.STAGING_MODELS.items()
+    )
+    tables = with_staging(
+        "\nUNION ALL ".join(f"SELECT '{m}' AS name, COUNT(*) AS row_count FROM {m}" for m in MART_NAMES),
+        **MART_CTES,
+    )
+    return views, tables
+
+
+# Result SQL of the two materializations: staging views keep every raw row; mart tables
+# hold one row per group.
+MATERIALIZE_VIEWS_SQL, MATERIALIZE_TABLES_SQL = _materialize_sql()
+
+
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_root(spark, "full_refresh")
     return full_refresh(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")
