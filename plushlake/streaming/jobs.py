@@ -1,21 +1,25 @@
 """Streaming jobs: daily orders, traffic summary, funnel counts and session activity.
 
-Each job consumes its streams to the end of the available input (a scheduled or continuous
-trigger would keep it running), with state and progress checkpointed under ``work_dir``,
-and returns the current result.  Rerunning with the same ``work_dir`` resumes from the
-checkpoint and processes only new files.
+Each job folds its streams into checkpointed streaming state and writes the groups every
+micro-batch changes to a changelog under ``work_dir``.  ``start_*`` runs the streams: to the
+end of the available input (the default, for scheduled runs) or, given ``interval``, on a
+processing-time trigger until stopped.  ``read_*`` computes the current result from the
+changelogs at any time.  Restarting with the same ``work_dir`` resumes from the checkpoint
+and processes only new input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plushlake.functions.rules import safe_ratio
 from plushlake.operators import staging
 from plushlake.operators.joins import broadcast_if_small, null_safe_join
 from plushlake.operators.marts import DAILY_ORDERS_KEYS, TRAFFIC_KEYS
 from plushlake.plans.staging import with_staging
+from plushlake.schemas import RAW_SCHEMAS
 from plushlake.session import configure_session, work_root
 from plushlake.sources.tables import RawTables
 from plushlake.streaming.changelog import (
@@ -32,30 +36,57 @@ def _prepare(spark: SparkSession) -> None:
     configure_streaming(spark)
 
 
-def daily_orders_stream(
-    spark: SparkSession, orders: DataFrame, products: DataFrame, work_dir: str
-) -> DataFrame:
-    """Daily sales per primary product, kept current from an order stream.
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    """A static, empty raw table: the same aggregates over it describe the changelog schemas."""
+    return spark.createDataFrame([], RAW_SCHEMAS[table])
 
-    Sums are one stateful aggregate; order and buyer counts come from deduplicated
-    (group, id) state, so repeated rows add to sums and never to distinct counts, and late
-    rows update their own day.
-    """
-    _prepare(spark)
+
+def _start(
+    parts: dict[str, DataFrame], work_dir: str, prefix: str, interval: str | None
+) -> list[StreamingQuery]:
+    return [
+        run_changelog(df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}", interval)
+        for name, df in parts.items()
+    ]
+
+
+# Daily orders per primary product.
+
+
+def _daily_orders_parts(orders: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     names = broadcast_if_small(products.select("product_id", "product_name", "product_short_name"))
     staged = staging.stg_orders(orders)
     rows = staged.join(names, staged["primary_product_id"] == names["product_id"], "left")
     keys = list(DAILY_ORDERS_KEYS)
-    sums = rows.groupBy(*keys).agg(
-        F.sum("is_multi_item").cast("long").alias("multi_item_orders"),
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("cogs").alias("cogs"),
-        F.sum("gross_profit").alias("gross_profit"),
+    return {
+        "sums": rows.groupBy(*keys).agg(
+            F.sum("is_multi_item").cast("long").alias("multi_item_orders"),
+            F.sum("gross_revenue").alias("gross_revenue"),
+            F.sum("cogs").alias("cogs"),
+            F.sum("gross_profit").alias("gross_profit"),
+        ),
+        "counts": distinct_counts(rows, keys, {"total_orders": F.col("order_id"), "unique_buyers": F.col("user_id")}),
+    }
+
+
+def start_daily_orders(
+    spark: SparkSession, orders: DataFrame, products: DataFrame, work_dir: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Fold an order stream into daily sums and deduplicated (day group, order/buyer) state."""
+    _prepare(spark)
+    return _start(_daily_orders_parts(orders, products), work_dir, "daily_orders", interval)
+
+
+def read_daily_orders(spark: SparkSession, products: DataFrame, work_dir: str) -> DataFrame:
+    """Current daily sales per primary product from the changelogs under ``work_dir``."""
+    _prepare(spark)
+    like = _daily_orders_parts(_empty(spark, "shop_orders"), products)
+    keys = list(DAILY_ORDERS_KEYS)
+    joined = null_safe_join(
+        current(spark, f"{work_dir}/sums", keys, like["sums"]),
+        current(spark, f"{work_dir}/counts", keys, like["counts"]),
+        keys,
     )
-    counts = distinct_counts(rows, keys, {"total_orders": F.col("order_id"), "unique_buyers": F.col("user_id")})
-    run_changelog(sums, f"{work_dir}/sums", f"{work_dir}/checkpoints/sums", "daily_orders_sums")
-    run_changelog(counts, f"{work_dir}/counts", f"{work_dir}/checkpoints/counts", "daily_orders_counts")
-    joined = null_safe_join(current(spark, f"{work_dir}/sums", keys, sums), current(spark, f"{work_dir}/counts", keys, counts), keys)
     total = F.coalesce(F.col("total_orders"), F.lit(0).cast("long"))
     return joined.select(
         *keys,
@@ -70,35 +101,54 @@ def daily_orders_stream(
     )
 
 
-def traffic_summary_stream(
-    spark: SparkSession, sessions: DataFrame, orders: DataFrame, work_dir: str
-) -> DataFrame:
-    """Monthly traffic and conversion, kept current from session and order streams.
+def daily_orders_stream(spark: SparkSession, orders: DataFrame, products: DataFrame, work_dir: str) -> DataFrame:
+    """Daily sales per primary product after consuming all available orders.
 
-    Each stream folds into keyed state: session rows per (session, attributes, user) and
-    order revenue per (session, order).  The summary joins the two current states, so an
-    order that arrives before its session is counted once the session arrives, and late
-    rows of either kind update their month.
+    Repeated rows add to sums and never to distinct counts, and late rows update their own
+    day, exactly as in the batch mart.
     """
+    start_daily_orders(spark, orders, products, work_dir)
+    return read_daily_orders(spark, products, work_dir)
+
+
+# Monthly traffic and conversion.
+
+_SESSION_KEYS = ["website_session_id", *TRAFFIC_KEYS, "user_id"]
+_ORDER_KEYS = ["website_session_id", "order_id"]
+
+
+def _traffic_parts(sessions: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "sessions": staging.stg_sessions(sessions)
+        .groupBy(*_SESSION_KEYS)
+        .agg(F.count(F.lit(1)).alias("session_rows")),
+        "orders": staging.stg_orders(orders)
+        .where(F.col("website_session_id").isNotNull())
+        .groupBy(*_ORDER_KEYS)
+        .agg(F.sum("gross_revenue").alias("gross_revenue")),
+    }
+
+
+def start_traffic_summary(
+    spark: SparkSession, sessions: DataFrame, orders: DataFrame, work_dir: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Fold session rows per (session, attributes, user) and order revenue per (session,
+    order) into keyed state."""
     _prepare(spark)
+    return _start(_traffic_parts(sessions, orders), work_dir, "traffic", interval)
+
+
+def read_traffic_summary(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current monthly traffic and conversion: the two current states joined on the session.
+
+    An order that arrived before its session counts once the session has arrived.
+    """
+    _prepare(spark)
+    like = _traffic_parts(_empty(spark, "website_sessions"), _empty(spark, "shop_orders"))
+    s = current(spark, f"{work_dir}/sessions", _SESSION_KEYS, like["sessions"])
+    o = current(spark, f"{work_dir}/orders", _ORDER_KEYS, like["orders"])
     keys = list(TRAFFIC_KEYS)
-    session_keys = ["website_session_id", *keys, "user_id"]
-    session_state = (
-        staging.stg_sessions(sessions).groupBy(*session_keys).agg(F.count(F.lit(1)).alias("session_rows"))
-    )
-    order_keys = ["website_session_id", "order_id"]
-    order_state = (
-        staging.stg_orders(orders)
-        .where(F.col("website_session_id").isNotNull())
-        .groupBy(*order_keys)
-        .agg(F.sum("gross_revenue").alias("gross_revenue"))
-    )
-    run_changelog(session_state, f"{work_dir}/sessions", f"{work_dir}/checkpoints/sessions", "traffic_sessions")
-    run_changelog(order_state, f"{work_dir}/orders", f"{work_dir}/checkpoints/orders", "traffic_orders")
-    s = current(spark, f"{work_dir}/sessions", session_keys, session_state)
-    o = current(spark, f"{work_dir}/orders", order_keys, order_state)
-    joined = s.join(o, "website_session_id", "left")
-    agg = joined.groupBy(*keys).agg(
+    agg = s.join(o, "website_session_id", "left").groupBy(*keys).agg(
         F.count_distinct("website_session_id").alias("sessions"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("order_id").alias("orders"),
@@ -110,48 +160,91 @@ def traffic_summary_stream(
     )
 
 
-def funnel_counts_stream(spark: SparkSession, pageviews: DataFrame, work_dir: str) -> DataFrame:
-    """Pageviews and sessions per day and funnel step, from a pageview stream."""
-    _prepare(spark)
-    keys = ["pageview_date", "funnel_step"]
+def traffic_summary_stream(spark: SparkSession, sessions: DataFrame, orders: DataFrame, work_dir: str) -> DataFrame:
+    """Monthly traffic and conversion after consuming all available sessions and orders."""
+    start_traffic_summary(spark, sessions, orders, work_dir)
+    return read_traffic_summary(spark, work_dir)
+
+
+# Live funnel.
+
+_FUNNEL_KEYS = ["pageview_date", "funnel_step"]
+
+
+def _funnel_parts(pageviews: DataFrame) -> dict[str, DataFrame]:
     rows = staging.stg_pageviews(pageviews).where(F.col("pageview_date").isNotNull())
-    counts = distinct_counts(
-        rows, keys, {"pageviews": F.col("website_pageview_id"), "sessions": F.col("website_session_id")}
-    )
-    run_changelog(counts, f"{work_dir}/counts", f"{work_dir}/checkpoints/counts", "funnel_counts")
-    return current(spark, f"{work_dir}/counts", keys, counts)
+    return {
+        "counts": distinct_counts(
+            rows, _FUNNEL_KEYS, {"pageviews": F.col("website_pageview_id"), "sessions": F.col("website_session_id")}
+        )
+    }
 
 
-def session_activity_stream(spark: SparkSession, pageviews: DataFrame, work_dir: str) -> DataFrame:
-    """Per session: distinct pageviews, last activity and the URL seen last."""
+def start_funnel_counts(
+    spark: SparkSession, pageviews: DataFrame, work_dir: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    _prepare(spark)
+    return _start(_funnel_parts(pageviews), work_dir, "funnel", interval)
+
+
+def read_funnel_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current distinct pageviews and sessions per day and funnel step."""
     _prepare(spark)
+    like = _funnel_parts(_empty(spark, "website_pageviews"))
+    return current(spark, f"{work_dir}/counts", _FUNNEL_KEYS, like["counts"])
+
+
+def funnel_counts_stream(spark: SparkSession, pageviews: DataFrame, work_dir: str) -> DataFrame:
+    """Pageviews and sessions per day and funnel step after consuming all available pageviews."""
+    start_funnel_counts(spark, pageviews, work_dir)
+    return read_funnel_counts(spark, work_dir)
+
+
+# Per-session activity.
+
+
+def _activity_parts(pageviews: DataFrame) -> dict[str, DataFrame]:
     rows = staging.stg_pageviews(pageviews).where(F.col("website_session_id").isNotNull())
-    keys = ["website_session_id"]
-    dated = F.col("created_at").isNotNull()
-    last = rows.groupBy(*keys).agg(
-        F.max(
-            F.when(
-                dated,
-                F.struct(
-                    F.col("created_at").alias("t"),
-                    F.col("website_pageview_id").alias("id"),
-                    F.col("pageview_url").isNotNull().alias("has_url"),
-                    F.col("pageview_url").alias("url"),
-                ),
-            )
-        ).alias("last")
+    last = F.struct(
+        F.col("created_at").alias("t"),
+        F.col("website_pageview_id").alias("id"),
+        F.col("pageview_url").isNotNull().alias("has_url"),
+        F.col("pageview_url").alias("url"),
     )
-    counts = distinct_counts(rows, keys, {"pageviews": F.col("website_pageview_id")})
-    run_changelog(last, f"{work_dir}/last", f"{work_dir}/checkpoints/last", "session_last")
-    run_changelog(counts, f"{work_dir}/counts", f"{work_dir}/checkpoints/counts", "session_counts")
-    joined = current(spark, f"{work_dir}/counts", keys, counts).join(
-        current(spark, f"{work_dir}/last", keys, last), keys, "left"
+    return {
+        "last": rows.groupBy("website_session_id").agg(
+            F.max(F.when(F.col("created_at").isNotNull(), last)).alias("last")
+        ),
+        "counts": distinct_counts(rows, ["website_session_id"], {"pageviews": F.col("website_pageview_id")}),
+    }
+
+
+def start_session_activity(
+    spark: SparkSession, pageviews: DataFrame, work_dir: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    _prepare(spark)
+    return _start(_activity_parts(pageviews), work_dir, "session_activity", interval)
+
+
+def read_session_activity(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current distinct pageviews, last activity and last URL per session."""
+    _prepare(spark)
+    like = _activity_parts(_empty(spark, "website_pageviews"))
+    keys = ["website_session_id"]
+    joined = current(spark, f"{work_dir}/counts", keys, like["counts"]).join(
+        current(spark, f"{work_dir}/last", keys, like["last"]), keys, "left"
     )
     return joined.select(
         "website_session_id", "pageviews", F.col("last.t").alias("last_seen"), F.col("last.url").alias("last_url")
     )
 
 
+def session_activity_stream(spark: SparkSession, pageviews: DataFrame, work_dir: str) -> DataFrame:
+    """Per session: distinct pageviews, last activity and the URL seen last."""
+    start_session_activity(spark, pageviews, work_dir)
+    return read_session_activity(spark, work_dir)
+
+
 # Jobs over a folder of raw tables: each table file is streamed, and state is kept under a
 # fresh folder of the session's shared checkpoint location.
 

@@ -85,3 +85,19 @@ def test_streaming_traffic_counts_orders_that_arrive_before_their_sessions(spark
     for name in ("part002", "part003"):
         os.rename(f"{scratch}/all_sessions/{name}", f"{scratch}/sessions/{name}")
     assert_same_rows(run(), odd, marts.MART_TRAFFIC_SUMMARY_SQL)
+
+
+def test_running_streams_on_a_trigger_and_reading_while_they_run(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)
+    products = staging.stg_products(raw.products)
+    work = f"{scratch}/work"
+    queries = jobs.start_daily_orders(
+        spark, jobs.table_stream(spark, sf001, "shop_orders"), products, work, interval="1 second"
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        assert_same_rows(jobs.read_daily_orders(spark, products, work), sf001, marts.MART_DAILY_ORDERS_SQL)
+    finally:
+        for q in queries:
+            q.stop()
