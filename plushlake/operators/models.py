@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,11 +48,11 @@ def _classifier(categorical: Sequence[str], numeric: Sequence[str], reg: float =
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def _text(col: str) -> F.Column:
+def _text(col: str) -> Column:
     return F.coalesce(F.col(col).cast("string"), F.lit("(missing)"))
 
 
-def _fit_score(features: DataFrame, train_filter: F.Column, categorical, numeric, id_cols) -> DataFrame:
+def _fit_score(features: DataFrame, train_filter: Column, categorical, numeric, id_cols) -> DataFrame:
     prepared = features.select(
         *id_cols,
         F.col("label").cast("double").alias("label"),
