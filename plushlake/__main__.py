@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from plushlake.catalog import QUERIES
-from plushlake.plans import pipeline
+from plushlake.plans import refresh
 from plushlake.session import configure_session
 
 
@@ -45,15 +45,15 @@ def main(argv: list[str] | None = None) -> int:
     spark.sparkContext.setLogLevel("ERROR")
     if args.command == "refresh":
         source = (
-            pipeline.jdbc_source(spark, args.source)
+            refresh.jdbc_source(spark, args.source)
             if args.source.startswith("jdbc:")
-            else pipeline.parquet_source(spark, args.source)
+            else refresh.parquet_source(spark, args.source)
         )
         run_time = dt.datetime.fromisoformat(args.run_time) if args.run_time else None
-        report = pipeline.full_refresh(spark, source, args.archive, args.warehouse, run_time)
+        report = refresh.full_refresh(spark, source, args.archive, args.warehouse, run_time)
         report.show(30, truncate=False)
         # A failed check fails the run; the failing marts were not published.
-        return 0 if pipeline.check_report_passed(report) else 1
+        return 0 if refresh.check_report_passed(report) else 1
     # An existing output folder is an error: the command never deletes data it did not write.
     QUERIES[args.name](spark, args.source).write.mode("errorifexists").parquet(args.out)
     return 0

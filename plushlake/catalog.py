@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushlake.plans import analytics, checks, marts, pipeline, reports, rules, staging
+from plushlake.plans import analytics, checks, marts, refresh, reports, rules, staging
 from plushlake.streaming import jobs as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -69,7 +69,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "key_conflicts": reports.key_conflicts,
     "orphan_references": reports.orphan_references,
     "order_item_reconciliation": reports.order_item_reconciliation,
-    "unparseable_timestamps": pipeline.unparseable_timestamps_job,
+    "unparseable_timestamps": refresh.unparseable_timestamps_job,
     "late_arrivals": reports.late_arrivals,
     "approx_monthly_unique_users": analytics.approx_monthly_unique_users,
     "approx_order_value_quantiles": analytics.approx_order_value_quantiles,
@@ -83,9 +83,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_traffic_summary": streaming.streaming_traffic_summary,
     "streaming_funnel_counts": streaming.streaming_funnel_counts,
     "streaming_session_activity": streaming.streaming_session_activity,
-    "ingest_tables": pipeline.ingest_tables_job,
-    "build_models": pipeline.build_models_job,
-    "full_refresh": pipeline.full_refresh_job,
+    "ingest_tables": refresh.ingest_tables_job,
+    "build_models": refresh.build_models_job,
+    "full_refresh": refresh.full_refresh_job,
         "channel_attribution": rules.channel_attribution,
         "funnel_step": rules.funnel_step,
         "attribution_defaults": rules.attribution_defaults,
@@ -100,8 +100,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "join_refunds_items": marts.join_refunds_items,
         "join_sales_refunds": marts.join_sales_refunds,
         "join_sessions_orders": marts.join_sessions_orders,
-        "parquet_snapshot": pipeline.parquet_snapshot_job,
-        "warehouse_overwrite": pipeline.warehouse_overwrite_job,
-    "materialize_view": pipeline.materialize_views_job,
-    "materialize_table": pipeline.materialize_tables_job,
+        "parquet_snapshot": refresh.parquet_snapshot_job,
+        "warehouse_overwrite": refresh.warehouse_overwrite_job,
+    "materialize_view": refresh.materialize_views_job,
+    "materialize_table": refresh.materialize_tables_job,
 }

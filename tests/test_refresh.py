@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plushlake.operators.quality import EmptyTableError
-from plushlake.plans import pipeline
+from plushlake.plans import refresh
 from plushlake.schemas import RAW_SCHEMAS, RAW_TABLES
 from plushlake.sources.csv import read_csv, write_csv
 from plushlake.sources.tables import RawTables
@@ -21,8 +21,8 @@ def _rows(df):
 
 
 def test_ingest_archives_and_loads_every_table(spark, sf001, scratch):
-    out = pipeline.ingest_tables(
-        spark, pipeline.parquet_source(spark, sf001), f"{scratch}/archive", f"{scratch}/wh", RUN
+    out = refresh.ingest_tables(
+        spark, refresh.parquet_source(spark, sf001), f"{scratch}/archive", f"{scratch}/wh", RUN
     )
     got = {r["table_name"]: (r["row_count"], r["snapshot_key"]) for r in out.collect()}
     raw = RawTables(spark, sf001)
@@ -36,13 +36,13 @@ def test_ingest_archives_and_loads_every_table(spark, sf001, scratch):
 
 
 def test_rerun_in_same_minute_replaces_snapshot(spark, sf001, scratch):
-    src = pipeline.parquet_source(spark, sf001)
+    src = refresh.parquet_source(spark, sf001)
     for _ in range(2):
-        pipeline.ingest_tables(spark, src, f"{scratch}/a", f"{scratch}/w", RUN, tables=["products"])
+        refresh.ingest_tables(spark, src, f"{scratch}/a", f"{scratch}/w", RUN, tables=["products"])
     assert os.listdir(f"{scratch}/a/raw/products") == ["20150320_0800.parquet"]
     assert Warehouse(spark, f"{scratch}/w").table("products").count() == 5
     later = RUN + dt.timedelta(days=1)
-    pipeline.ingest_tables(spark, src, f"{scratch}/a", f"{scratch}/w", later, tables=["products"])
+    refresh.ingest_tables(spark, src, f"{scratch}/a", f"{scratch}/w", later, tables=["products"])
     assert sorted(os.listdir(f"{scratch}/a/raw/products")) == ["20150320_0800.parquet", "20150321_0800.parquet"]
 
 
@@ -54,7 +54,7 @@ def test_empty_table_fails_before_any_sink(spark, sf001, scratch):
         return df.limit(0) if name == "order_item_refunds" else df
 
     with pytest.raises(EmptyTableError, match="order_item_refunds"):
-        pipeline.ingest_tables(spark, source, f"{scratch}/a", f"{scratch}/w", RUN)
+        refresh.ingest_tables(spark, source, f"{scratch}/a", f"{scratch}/w", RUN)
     assert not os.path.exists(f"{scratch}/a")
     assert Warehouse(spark, f"{scratch}/w").current() == {}
 
@@ -71,30 +71,30 @@ def test_failed_load_keeps_previous_table_readable(spark, sf001, scratch):
 
 
 def test_full_refresh_reports_twenty_items_and_is_repeatable(spark, sf001, scratch):
-    src = pipeline.parquet_source(spark, sf001)
-    first = pipeline.full_refresh(spark, src, f"{scratch}/a", f"{scratch}/w", RUN)
+    src = refresh.parquet_source(spark, sf001)
+    first = refresh.full_refresh(spark, src, f"{scratch}/a", f"{scratch}/w", RUN)
     rows = {r["item"]: (r["kind"], r["row_count"], r["passed"]) for r in first.collect()}
     assert len(rows) == 20
     assert sum(k == "check" for k, _, _ in rows.values()) == 5
     assert rows["shop_orders"][0] == "raw" and rows["stg_orders"][1] == rows["shop_orders"][1]
-    second = pipeline.full_refresh(spark, src, f"{scratch}/a2", f"{scratch}/w2", RUN)
+    second = refresh.full_refresh(spark, src, f"{scratch}/a2", f"{scratch}/w2", RUN)
     assert _rows(first) == _rows(second)
     wh = Warehouse(spark, f"{scratch}/w")
     current = wh.current()
-    for name in pipeline.MART_NAMES:
+    for name in refresh.MART_NAMES:
         passed = all(p for item, (k, _, p) in rows.items() if k == "check" and item.startswith(name + "."))
         assert (name in current) == passed
 
 
 def test_resume_after_a_stop_equals_a_clean_run(spark, sf001, scratch):
-    src = pipeline.parquet_source(spark, sf001)
-    clean = pipeline.full_refresh(spark, src, f"{scratch}/ca", f"{scratch}/cw", RUN)
+    src = refresh.parquet_source(spark, sf001)
+    clean = refresh.full_refresh(spark, src, f"{scratch}/ca", f"{scratch}/cw", RUN)
     # Stop after three loads and one staged, unpublished mart version.
-    journal = pipeline.Journal(spark, f"{scratch}/w", pipeline.minute(RUN))
-    pipeline._ingest(spark, src, f"{scratch}/a", Warehouse(spark, f"{scratch}/w"), pipeline.minute(RUN),
+    journal = refresh.Journal(spark, f"{scratch}/w", refresh.minute(RUN))
+    refresh._ingest(spark, src, f"{scratch}/a", Warehouse(spark, f"{scratch}/w"), refresh.minute(RUN),
                      RAW_TABLES[:3], journal)
     Warehouse(spark, f"{scratch}/w").stage("mart_daily_orders", spark.range(3).toDF("half_written"))
-    resumed = pipeline.resume_full_refresh(spark, src, f"{scratch}/a", f"{scratch}/w", RUN)
+    resumed = refresh.resume_full_refresh(spark, src, f"{scratch}/a", f"{scratch}/w", RUN)
     assert _rows(resumed) == _rows(clean)
     wh = Warehouse(spark, f"{scratch}/w")
     assert set(wh.current()) >= set(RAW_TABLES)
@@ -103,7 +103,7 @@ def test_resume_after_a_stop_equals_a_clean_run(spark, sf001, scratch):
 
 
 def test_build_models_returns_suite(spark, sf001, scratch):
-    report = pipeline.build_models(spark, RawTables(spark, sf001).all(), f"{scratch}/w")
+    report = refresh.build_models(spark, RawTables(spark, sf001).all(), f"{scratch}/w")
     assert report.columns == ["model", "column_name", "check_name", "failures", "passed"]
     assert report.count() == 5
 
@@ -118,7 +118,7 @@ def test_seed_round_trip_keeps_nulls_empty_text_and_null_text(spark, scratch):
     ]
     df = spark.createDataFrame(rows, RAW_SCHEMAS["website_sessions"])
     write_csv(df, f"{scratch}/csv/website_sessions.csv")
-    out = pipeline.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["website_sessions"])
+    out = refresh.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["website_sessions"])
     assert out.collect()[0]["rows_loaded"] == 4
     stored = spark.read.parquet(f"{scratch}/store/website_sessions.parquet")
     assert _rows(stored) == _rows(df)
@@ -129,13 +129,13 @@ def test_seed_fails_on_missing_file_after_earlier_tables(spark, sf001, scratch):
     raw = RawTables(spark, sf001)
     write_csv(raw.products, f"{scratch}/csv/products.csv")
     with pytest.raises(Exception):
-        pipeline.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["products", "shop_orders"])
+        refresh.seed_operational_tables(spark, f"{scratch}/csv", f"{scratch}/store", tables=["products", "shop_orders"])
     assert spark.read.parquet(f"{scratch}/store/products.parquet").count() == 5
 
 
 def test_quarantine_publishes_bad_rows_and_passes_valid_rows_unchanged(spark, odd, scratch):
     raw = RawTables(spark, odd).all()
-    quarantined = pipeline.quarantine_unparseable(spark, raw, f"{scratch}/w")
+    quarantined = refresh.quarantine_unparseable(spark, raw, f"{scratch}/w")
     wh = Warehouse(spark, f"{scratch}/w")
     bad = {r["table_name"]: 0 for r in quarantined.collect()}
     for r in quarantined.collect():
