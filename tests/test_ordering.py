@@ -10,6 +10,7 @@ from plushlake.operators.ordering import earliest, latest, with_prefix_max, with
 
 
 def _events(spark, seed, n=400):
+    """Made-up timed events of a few keys, for comparing helpers with plain windows."""
     rng = random.Random(seed)
     base = dt.datetime(2014, 1, 1)
     rows = []
@@ -49,6 +50,7 @@ def test_with_previous_splits_a_burst_of_one_key(spark):
 
 def test_with_prefix_max_equals_brute_force(spark):
     rng = random.Random(7)
+    # Made-up keys and values.
     rows = [(rng.randint(0, 300), rng.randint(0, 10_000)) for _ in range(500)]
     df = spark.createDataFrame(rows, "k long, x long")
     got = sorted(map(tuple, with_prefix_max(df, "k", "x", "m", chunks=16).select("k", "x", "m").collect()))
