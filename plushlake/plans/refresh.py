@@ -122,8 +122,8 @@ def _ingest(
             return t, rows, key
         key = write_snapshot(extracted[t], archive_root, t, run_time)
         snapshot = spark.read.parquet(f"{archive_root.rstrip('/')}/{key}")
-        warehouse.load(t, snapshot)
         rows = snapshot.count()
+        warehouse.load(t, snapshot, rows)
         if journal:
             journal.record(f"ingest:{t}", key, rows)
         return t, rows, key
@@ -187,7 +187,11 @@ class ModelBuild:
 
 
 def _build(
-    spark: SparkSession, raw: Mapping[str, DataFrame], warehouse: Warehouse, journal: Journal | None
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    journal: Journal | None,
+    raw_rows: Mapping[str, int] | None = None,
 ) -> ModelBuild:
     done = journal.done() if journal else {}
     views = stage_views(spark, raw)
@@ -212,9 +216,9 @@ def _build(
     failed_models = {r["model"] for r in results if not r["passed"]}
     for name in MART_NAMES:
         if name not in failed_models:
-            warehouse.publish(name, staged[name])
+            warehouse.publish(name, staged[name], rows[name])
     failed = tuple(f"{r['model']}.{r['column_name']}.{r['check_name']}" for r in results if not r["passed"])
-    counts = dict(_in_parallel(lambda t: (t, raw[t].count()), RAW_TABLES))
+    counts = dict(raw_rows) if raw_rows else dict(_in_parallel(lambda t: (t, raw[t].count()), RAW_TABLES))
     staging_rows = {name: counts[table] for name, (table, _) in staging.STAGING_MODELS.items()}
     return ModelBuild(spark.createDataFrame(results, quality.SUITE_SCHEMA), rows, staging_rows, failed)
 
@@ -249,7 +253,7 @@ def full_refresh(
     loaded = _ingest(spark, source, archive_root, warehouse, t, RAW_TABLES, journal)
     current = warehouse.current()
     raw = {name: spark.read.parquet(current[name]) for name in RAW_TABLES}
-    build = _build(spark, raw, warehouse, journal)
+    build = _build(spark, raw, warehouse, journal, {name: rows for name, rows, _ in loaded})
     report = (
         [(name, "raw", rows, True) for name, rows, _ in loaded]
         + [(name, "staging", build.staging_rows[name], True) for name in staging.STAGING_MODELS]
