@@ -10,6 +10,8 @@ and processes only new input.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,8 +46,10 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
 def _start(
     parts: dict[str, DataFrame], work_dir: str, prefix: str, interval: str | None
 ) -> list[StreamingQuery]:
+    # Active streaming queries need unique names; runs over different folders may overlap.
+    run = hashlib.sha1(work_dir.encode()).hexdigest()[:10]
     return [
-        run_changelog(df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}", interval)
+        run_changelog(df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}_{run}", interval)
         for name, df in parts.items()
     ]
 
