@@ -145,3 +145,12 @@ def test_quarantine_publishes_bad_rows_and_passes_valid_rows_unchanged(spark, od
         assert wh.table(f"{name}_valid").count() + bad.get(name, 0) == df.count()
     valid = wh.table("shop_orders_valid")
     assert _rows(valid.exceptAll(raw["shop_orders"])) == []
+
+
+def test_parquet_snapshot_job_archives_every_table_whole(spark, odd):
+    out = {r["table_name"]: (r["row_count"], r["snapshot_key"]) for r in refresh.parquet_snapshot_job(spark, odd).collect()}
+    raw = RawTables(spark, odd)
+    assert set(out) == set(RAW_TABLES)
+    for t, (rows, key) in out.items():
+        assert rows == raw.table(t).count()
+        assert key.startswith(f"raw/{t}/") and key.endswith(".parquet") and len(key.split("/")[-1]) == len("YYYYMMDD_HHMM.parquet")
