@@ -51,15 +51,28 @@ def _last_page() -> list:
     return [*_by_time(), F.col("pageview_url").isNotNull()]
 
 
+def _per_view(pageviews: DataFrame, with_flags: bool) -> DataFrame:
+    """One row per (session, pageview id): its earliest dated row and, optionally, its flags.
+
+    Aggregating per view first and per session second gives exact distinct pageview counts
+    without Spark's row expansion for distinct aggregates, so the largest table crosses the
+    first shuffle once.
+    """
+    flags = [
+        F.max(F.when(F.col("funnel_step") == step, 1).otherwise(0)).cast("long").alias(name)
+        for name, step in STEP_FLAGS
+    ] if with_flags else []
+    return _sessioned(pageviews).groupBy("website_session_id", "website_pageview_id").agg(
+        earliest(_first_page(), [F.col("pageview_url")], _dated()).alias("landing"), *flags
+    )
+
+
 def session_funnel_flags(pageviews: DataFrame) -> DataFrame:
     """Per session: landing page, distinct pageviews and a 0/1 flag per funnel step reached."""
-    agg = _sessioned(pageviews).groupBy("website_session_id").agg(
-        earliest(_first_page(), [F.col("pageview_url")], _dated()).alias("landing"),
-        F.count_distinct("website_pageview_id").alias("pageviews"),
-        *[
-            F.max(F.when(F.col("funnel_step") == step, 1).otherwise(0)).cast("long").alias(name)
-            for name, step in STEP_FLAGS
-        ],
+    agg = _per_view(pageviews, True).groupBy("website_session_id").agg(
+        F.min("landing").alias("landing"),
+        F.count("website_pageview_id").alias("pageviews"),
+        *[F.max(name).alias(name) for name, _ in STEP_FLAGS],
     )
     return agg.select(
         "website_session_id",
@@ -101,9 +114,9 @@ def landing_pages(pageviews: DataFrame) -> DataFrame:
 
 def session_landings(pageviews: DataFrame) -> DataFrame:
     """Per session with a dated pageview: landing page, landing time and distinct pageviews."""
-    agg = _sessioned(pageviews).groupBy("website_session_id").agg(
-        earliest(_first_page(), [F.col("pageview_url")], _dated()).alias("landing"),
-        F.count_distinct("website_pageview_id").alias("pageviews"),
+    agg = _per_view(pageviews, False).groupBy("website_session_id").agg(
+        F.min("landing").alias("landing"),
+        F.count("website_pageview_id").alias("pageviews"),
     )
     return agg.where(F.col("landing").isNotNull()).select(
         "website_session_id",
