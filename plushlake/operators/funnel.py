@@ -233,10 +233,17 @@ def pageviews_per_session(pageviews: DataFrame) -> DataFrame:
 
 def session_duration(pageviews: DataFrame) -> DataFrame:
     """Per session: first and last dated pageview, whole seconds between, distinct pageviews."""
-    agg = _sessioned(pageviews).where(_dated()).groupBy("website_session_id").agg(
-        F.min("created_at").alias("first_seen"),
-        F.max("created_at").alias("last_seen"),
-        F.count_distinct("website_pageview_id").alias("pageviews"),
+    per_view = (
+        _sessioned(pageviews)
+        .where(_dated())
+        .groupBy("website_session_id", "website_pageview_id")
+        .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
+    )
+    # Per view, then per session: exact distinct pageviews without row expansion.
+    agg = per_view.groupBy("website_session_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("website_pageview_id").alias("pageviews"),
     )
     return agg.select(
         "website_session_id",
