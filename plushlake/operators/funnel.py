@@ -297,10 +297,30 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
 
 def crawler_sessions(pageviews: DataFrame, threshold: int = 200) -> DataFrame:
     """Sessions with more than ``threshold`` distinct pageviews, with their span and URLs."""
-    agg = _sessioned(pageviews).groupBy("website_session_id").agg(
-        F.count_distinct("website_pageview_id").alias("pageviews"),
-        F.min("created_at").alias("first_seen"),
-        F.max("created_at").alias("last_seen"),
-        F.count_distinct("pageview_url").alias("distinct_urls"),
+    rows = _sessioned(pageviews)
+    # Each distinct count is its own two-level aggregate (per view or per URL, then per
+    # session), so no row expansion; the per-session results join one row to one row.
+    views = (
+        rows.groupBy("website_session_id", "website_pageview_id")
+        .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
+        .groupBy("website_session_id")
+        .agg(
+            F.count("website_pageview_id").alias("pageviews"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .where(F.col("pageviews") > threshold)
+    )
+    urls = (
+        rows.select("website_session_id", "pageview_url")
+        .distinct()
+        .groupBy("website_session_id")
+        .agg(F.count("pageview_url").alias("distinct_urls"))
+    )
+    return views.join(urls, "website_session_id", "left").select(
+        "website_session_id",
+        "pageviews",
+        "first_seen",
+        "last_seen",
+        F.coalesce(F.col("distinct_urls"), F.lit(0).cast("long")).alias("distinct_urls"),
     )
-    return agg.where(F.col("pageviews") > threshold)
