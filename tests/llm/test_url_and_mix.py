@@ -55,14 +55,14 @@ def documents(spark):
 
 
 def test_sample_meets_targets(spark, documents):
-    mixed = mixing.mix_documents(documents, F.lit("all"), exponents=(0.0, 0.0, 1.0), share=0.15).cache()
+    mixed = mixing.mix_documents(documents, F.lit("all"), exponents=(0.0, 0.0, 1.0), share=0.1).cache()
     assert mixed.count() == 4000 and mixed.columns == ["doc_id", "text", "lang", "source", "tokens", "mix_topic", "keep_probability", "sampled"]
     for dimension in ("lang", "source"):
         expected = {r[0]: r[1] for r in mixed.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("keep_probability"))).collect()}
         low, high = sorted(expected.values())
         assert high / low == pytest.approx(1, abs=0.01)
     kept = mixed.where("sampled").agg(F.sum("tokens")).first()[0] / mixed.agg(F.sum("tokens")).first()[0]
-    assert kept == pytest.approx(0.15, abs=0.03)
+    assert kept == pytest.approx(0.1, abs=0.03)
 
 
 def test_sample_of_odd_rows(spark, documents):
