@@ -45,7 +45,7 @@ def rake(cells: DataFrame, rounds: int = 12, tolerance: float = 1e-3) -> DataFra
         if done % 4 == 0 or done == rounds:
             fitted = saved(fitted, "raked-cells")
             off = [
-                fitted.groupBy(d).agg(F.abs(F.sum("weight") / F.first(f"target_{d}") - 1).alias("off")) for d in DIMENSIONS[:-1]
+                fitted.groupBy(d).agg(F.abs(F.try_divide(F.sum("weight"), F.first(f"target_{d}")) - 1).alias("off")) for d in DIMENSIONS[:-1]
             ]
             worst = off[0].select("off").union(off[1].select("off")).agg(F.max("off")).first()[0]
             if worst is None or worst <= tolerance:
