@@ -58,37 +58,41 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def group_candidates(group: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a band's tile that may be similar, by its token-group matrix.
+def group_links(group: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links that join different groups in a band's tile, found by its token-group matrix.
 
-    group: set_id, n, bits, component, own (block).  A set's bits outside a union of bits are
-    tokens that no member has, so they bound the shared ones from above.
+    group: set_id, n, tokens, bits, component (the set's group so far), own, low, high (the
+    tile's blocks).  A set's bits outside a union of bits are tokens that no member has, so they
+    bound the shared ones from above.  One link joins two groups, so an opened group is left at
+    the first, and groups that are joined already stay closed.
     """
-    size, own = group["n"].to_numpy(), group["own"].to_numpy()
+    ids, size, own = (group[c].to_pylist() for c in ("set_id", "n", "own"))
+    size = np.array(size)
+    tokens = [np.frombuffer(t, np.uint64) for t in group["tokens"].to_pylist()]
     bits = np.stack([np.frombuffer(b, np.uint64) for b in group["bits"].to_pylist()])
     component = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
     order = np.argsort(component, kind="stable")
     starts = np.flatnonzero(np.diff(component[order], prepend=-1))
     unions = np.bitwise_or.reduceat(bits[order], starts)
-    members = np.split(order, starts[1:])
+    joined = np.arange(len(starts))
     one_block = group["low"][0] == group["high"][0]
-    found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-    for g, (union, inside) in enumerate(zip(unions, members)):
+    links = []
+    for g, (union, inside) in enumerate(zip(unions, np.split(order, starts[1:]))):
         bound = size - np.bitwise_count(bits & ~union).sum(axis=1)
         # Each pair of groups is looked at from the side of the later one.
-        open_to = np.flatnonzero((component > g) & (100 * bound >= percent * size))
-        for q in open_to:
+        for q in np.flatnonzero((component > g) & (100 * bound >= percent * size)):
+            if joined[component[q]] == joined[g]:
+                continue
             shared = np.minimum(
                 size[q] - np.bitwise_count(bits[q] & ~bits[inside]).sum(axis=1),
                 size[inside] - np.bitwise_count(bits[inside] & ~bits[q]).sum(axis=1),
             )
-            fits = 100 * shared >= percent * (size[q] + size[inside] - shared)
-            if not one_block:
-                fits &= own[inside] != own[q]
-            found.append(np.stack([np.full(fits.sum(), q), inside[fits]], axis=1))
-    pairs = np.concatenate(found)
-    ids = group["set_id"].to_numpy()
-    return ids[pairs[:, 0]], ids[pairs[:, 1]]
+            for m in inside[100 * shared >= percent * (size[q] + size[inside] - shared)]:
+                if (one_block or own[m] != own[q]) and similar(tokens[q], tokens[m], percent):
+                    links.append((ids[q], ids[m]))
+                    joined[joined == joined[component[q]]] = joined[g]
+                    break
+    return links
 
 
 def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,14 +167,12 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     open_bands = tiled(placed.join(saved(mixed, "mixed-bands"), "band"), ["band"], "set_id", BLOCK)
     tile = ["band", "low", "high"]
 
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, tile):
-            a, b = group_candidates(group, percent)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+            if links := group_links(group, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
-    candidates = by_group(open_bands.join(sets.select("set_id", "n", "bits"), "set_id"), tile).mapInArrow(bounded, "a long, b long")
-    more = _checked(saved(candidates.distinct(), "opened-groups"), sets, percent)
+    more = saved(by_group(open_bands.join(sets, "set_id"), tile).mapInArrow(opened, "a long, b long"), "opened-groups")
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
 
