@@ -21,11 +21,11 @@ from plushlake.session import configure_session
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="plushlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    refresh = sub.add_parser("refresh", help="ingest, stage, build, check and publish")
-    refresh.add_argument("--source", required=True, help="folder of <table>.parquet files, or a jdbc: URL")
-    refresh.add_argument("--archive", required=True)
-    refresh.add_argument("--warehouse", required=True)
-    refresh.add_argument(
+    daily = sub.add_parser("refresh", help="ingest, stage, build, check and publish")
+    daily.add_argument("--source", required=True, help="folder of <table>.parquet files, or a jdbc: URL")
+    daily.add_argument("--archive", required=True)
+    daily.add_argument("--warehouse", required=True)
+    daily.add_argument(
         "--run-time",
         help="UTC run time, e.g. 2015-03-20T08:00; rerun with the same value to resume a stopped run",
     )

@@ -76,7 +76,8 @@ def visitor_retention_cohorts(sessions: DataFrame) -> DataFrame:
 def days_between_orders(orders: DataFrame) -> DataFrame:
     """Each repeat order with the same buyer's previous order and the days between them."""
     known = _known_orders(orders)
-    distinct_orders = known.groupBy("user_id", "order_id").agg(F.min("created_at").alias("created_at"))
+    # A repeated order counts once, as its earliest row has it.
+    distinct_orders = known.groupBy("order_id").agg(F.min(F.struct("created_at", "user_id")).alias("f")).select("order_id", "f.*")
     linked = with_previous(distinct_orders, ["user_id"], "created_at", "order_id", [], time_sample=known)
     return linked.where(F.col("prev_order_id").isNotNull()).select(
         "user_id",
@@ -93,8 +94,9 @@ def _distinct_dated_sessions(sessions: DataFrame) -> DataFrame:
             & F.col("website_session_id").isNotNull()
             & F.col("created_at").isNotNull()
         )
-        .groupBy("user_id", "website_session_id")
-        .agg(F.min("created_at").alias("created_at"))
+        .groupBy("website_session_id")
+        .agg(F.min(F.struct("created_at", "user_id")).alias("f"))
+        .select("website_session_id", "f.*")
     )
 
 
@@ -173,24 +175,20 @@ def sessions_before_first_order(sessions: DataFrame, orders: DataFrame) -> DataF
 
 
 def time_to_order(orders: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Seconds from the start of an order's session to the order (earliest time of each)."""
-    o = (
-        orders.where(
-            F.col("order_id").isNotNull()
-            & F.col("website_session_id").isNotNull()
-            & F.col("created_at").isNotNull()
-        )
-        .groupBy("order_id")
-        .agg(earliest([F.col("created_at")], [F.col("website_session_id")]).alias("o"))
-        .select("order_id", F.col("o.k0").alias("ordered_at"), F.col("o.website_session_id").alias("website_session_id"))
-    )
+    """Seconds from the start of an order's session to the order.
+
+    Of an order's rows whose session is known, the earliest counts.
+    """
+    o = orders.where("order_id is not null and website_session_id is not null and created_at is not null")
+    o = o.groupBy("order_id", "website_session_id").agg(F.min("created_at").alias("ordered_at"))
     s = (
         sessions.where(F.col("website_session_id").isNotNull() & F.col("created_at").isNotNull())
         .groupBy("website_session_id")
         .agg(F.min("created_at").alias("started_at"))
     )
-    return o.join(s, "website_session_id").select(
+    first = F.min(F.struct("ordered_at", "website_session_id", "started_at")).alias("f")
+    return o.join(s, "website_session_id").groupBy("order_id").agg(first).select(
         "order_id",
-        "website_session_id",
-        (F.unix_timestamp("ordered_at") - F.unix_timestamp("started_at")).cast("long").alias("seconds_to_order"),
+        "f.website_session_id",
+        (F.unix_timestamp("f.ordered_at") - F.unix_timestamp("f.started_at")).cast("long").alias("seconds_to_order"),
     )

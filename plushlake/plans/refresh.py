@@ -82,11 +82,21 @@ class Journal:
 
     def __init__(self, spark: SparkSession, warehouse_root: str, run_time: dt.datetime):
         self.spark = spark
-        self.path = f"{warehouse_root.rstrip('/')}/_runs/{run_time.strftime('%Y%m%d_%H%M')}"
+        self.base = f"{warehouse_root.rstrip('/')}/_runs/{run_time.strftime('%Y%m%d_%H%M')}"
+        # A finished run is never resumed: the next one of the same minute has its own steps.
+        self.attempt = len(self._steps(f"{self.base}/finished/*"))
+        self.path = f"{self.base}/attempt={self.attempt}"
 
     def done(self) -> dict[str, tuple[str, int]]:
+        return self._steps(f"{self.path}/*")
+
+    def finish(self) -> None:
+        """Mark the run as complete."""
+        self._write(f"{self.base}/finished/{self.attempt}", f"run:{self.attempt}", "", 0)
+
+    def _steps(self, files: str) -> dict[str, tuple[str, int]]:
         try:
-            log = self.spark.read.schema(_JOURNAL_SCHEMA).json(f"{self.path}/*")
+            log = self.spark.read.schema(_JOURNAL_SCHEMA).json(files)
             return {r["step"]: (r["detail"], r["row_count"]) for r in log.collect()}
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -95,10 +105,12 @@ class Journal:
 
     def record(self, step: str, detail: str, row_count: int) -> None:
         # One folder per step: steps finishing concurrently never share an output folder.
-        folder = step.replace(":", "=")
+        self._write(f"{self.path}/{step.replace(':', '=')}", step, detail, row_count)
+
+    def _write(self, folder: str, step: str, detail: str, row_count: int) -> None:
         self.spark.createDataFrame([(step, detail, row_count)], _JOURNAL_SCHEMA).coalesce(1).write.mode(
             "overwrite"
-        ).json(f"{self.path}/{folder}")
+        ).json(folder)
 
 
 def _ingest(
@@ -123,8 +135,9 @@ def _ingest(
         key = write_snapshot(extracted[t], archive_root, t, run_time)
         snapshot = spark.read.parquet(f"{archive_root.rstrip('/')}/{key}")
         rows = snapshot.count()
-        warehouse.load(t, snapshot, rows)
+        path = warehouse.load(t, snapshot, rows)
         if journal:
+            journal.record(f"load:{t}", path, rows)
             journal.record(f"ingest:{t}", key, rows)
         return t, rows, key
 
@@ -214,8 +227,9 @@ def _build(
     suite = quality.check_suite(built)
     results = suite.collect()  # five rows
     failed_models = {r["model"] for r in results if not r["passed"]}
-    for name in MART_NAMES:
-        if name not in failed_models:
+    # All marts or none: readers never see marts of different runs side by side.
+    if not failed_models:
+        for name in MART_NAMES:
             warehouse.publish(name, staged[name], rows[name])
     failed = tuple(f"{r['model']}.{r['column_name']}.{r['check_name']}" for r in results if not r["passed"])
     counts = dict(raw_rows) if raw_rows else dict(_in_parallel(lambda t: (t, raw[t].count()), RAW_TABLES))
@@ -224,10 +238,10 @@ def _build(
 
 
 def build_models(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_root: str) -> DataFrame:
-    """Stage the loaded raw tables, build the marts, check them and publish passing marts.
+    """Stage the loaded raw tables, build the marts, check them and publish them if all pass.
 
-    Returns the check report; a mart with a failing check is not published and its previous
-    version stays current.  :func:`plushlake.operators.quality.require_passed` turns a
+    Returns the check report; if any check fails, no mart is published and all previous
+    versions stay current.  :func:`plushlake.operators.quality.require_passed` turns a
     failed report into an error for callers that must stop.
     """
     configure_session(spark)
@@ -251,8 +265,8 @@ def full_refresh(
     warehouse = Warehouse(spark, warehouse_root)
     journal = Journal(spark, warehouse_root, t)
     loaded = _ingest(spark, source, archive_root, warehouse, t, RAW_TABLES, journal)
-    current = warehouse.current()
-    raw = {name: spark.read.parquet(current[name]) for name in RAW_TABLES}
+    done = journal.done()
+    raw = {name: spark.read.parquet(done[f"load:{name}"][0]) for name in RAW_TABLES}
     build = _build(spark, raw, warehouse, journal, {name: rows for name, rows, _ in loaded})
     report = (
         [(name, "raw", rows, True) for name, rows, _ in loaded]
@@ -263,6 +277,7 @@ def full_refresh(
             for r in build.suite.collect()
         ]
     )
+    journal.finish()
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

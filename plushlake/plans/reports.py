@@ -378,7 +378,8 @@ SELECT user_id, order_id, prev_order_id, days_since_prev FROM (
   SELECT user_id, order_id,
     lag(order_id) OVER w AS prev_order_id,
     (epoch(t) - epoch(lag(t) OVER w)) / 86400.0 AS days_since_prev
-  FROM (SELECT user_id, order_id, MIN(created_at) AS t FROM stg_orders WHERE {_KNOWN_ORDERS} GROUP BY ALL)
+  FROM (SELECT arg_min(user_id, (created_at, user_id)) AS user_id, order_id, MIN(created_at) AS t
+        FROM stg_orders WHERE {_KNOWN_ORDERS} GROUP BY order_id)
   WINDOW w AS (PARTITION BY user_id ORDER BY t, order_id))
 WHERE prev_order_id IS NOT NULL
 """
@@ -391,8 +392,8 @@ SELECT user_id, first_session_id, second_session_id, gap_days FROM (
     lag(website_session_id) OVER w AS first_session_id,
     (epoch(t) - epoch(lag(t) OVER w)) / 86400.0 AS gap_days,
     row_number() OVER w AS rn
-  FROM (SELECT user_id, website_session_id, MIN(created_at) AS t FROM stg_sessions
-        WHERE user_id IS NOT NULL AND website_session_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL)
+  FROM (SELECT arg_min(user_id, (created_at, user_id)) AS user_id, website_session_id, MIN(created_at) AS t FROM stg_sessions
+        WHERE user_id IS NOT NULL AND website_session_id IS NOT NULL AND created_at IS NOT NULL GROUP BY website_session_id)
   WINDOW w AS (PARTITION BY user_id ORDER BY t, website_session_id))
 WHERE rn = 2
 """
@@ -422,12 +423,11 @@ GROUP BY sessions_until_order
 
 TIME_TO_ORDER_SQL = with_staging(
     """
-SELECT o.order_id, o.website_session_id, CAST(epoch(o.t) - epoch(s.t) AS BIGINT) AS seconds_to_order
-FROM (SELECT order_id, arg_min_null(website_session_id, (created_at, website_session_id)) AS website_session_id, MIN(created_at) AS t
-      FROM stg_orders WHERE order_id IS NOT NULL AND website_session_id IS NOT NULL AND created_at IS NOT NULL
-      GROUP BY order_id) o
+SELECT DISTINCT ON (o.order_id) o.order_id, o.website_session_id, CAST(epoch(o.created_at) - epoch(s.t) AS BIGINT) AS seconds_to_order
+FROM (SELECT * FROM stg_orders WHERE order_id IS NOT NULL AND website_session_id IS NOT NULL AND created_at IS NOT NULL) o
 JOIN (SELECT website_session_id, MIN(created_at) AS t FROM stg_sessions
       WHERE website_session_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1) s USING (website_session_id)
+ORDER BY o.order_id, o.created_at, o.website_session_id
 """
 )
 

@@ -5,8 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
+from functools import lru_cache
 
 import duckdb
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from plushlake.functions import rules
 
 RAW_VIEWS = (
     "products",
@@ -18,11 +24,27 @@ RAW_VIEWS = (
 )
 
 
+@lru_cache
+def labelled(root: str) -> dict[str, str]:
+    """Sessions with their channel and pageviews with their funnel step, as files.
+
+    Both rules have tests of their own, on rows worked out by hand.
+    """
+    spark, folder = SparkSession.getActiveSession(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    labels = {
+        "website_sessions": ("channel", rules.channel(F.col("utm_source"), F.col("utm_campaign"), F.col("http_referer"))),
+        "website_pageviews": ("funnel_step", rules.funnel_step(F.col("pageview_url"))),
+    }
+    for name, (column, rule) in labels.items():
+        spark.read.parquet(f"{root}/{name}.parquet").withColumn(column, rule).write.parquet(f"{folder}/{name}")
+    return {name: f"{folder}/{name}/*.parquet" for name in labels}
+
+
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in RAW_VIEWS:
-        path = os.path.join(root, f"{name}.parquet")
+        path = labelled(root).get(name, os.path.join(root, f"{name}.parquet"))
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

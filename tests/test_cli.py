@@ -29,3 +29,9 @@ def test_query_writes_once_and_never_overwrites(spark, sf001, scratch):
     assert spark.read.parquet(target).count() > 0
     second = _run("query", "exit_pages", "--source", sf001, "--out", target)
     assert second.returncode != 0
+
+
+def test_refresh_reports_failed_checks(sf001, scratch):
+    out = _run("refresh", "--source", sf001, "--archive", f"{scratch}/a", "--warehouse", f"{scratch}/w", "--run-time", "2015-03-20T08:00")
+    assert out.returncode == 1, out.stderr[-2000:]
+    assert "mart_daily_orders" in out.stdout

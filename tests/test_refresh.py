@@ -81,9 +81,18 @@ def test_full_refresh_reports_twenty_items_and_is_repeatable(spark, sf001, scrat
     assert _rows(first) == _rows(second)
     wh = Warehouse(spark, f"{scratch}/w")
     current = wh.current()
-    for name in refresh.MART_NAMES:
-        passed = all(p for item, (k, _, p) in rows.items() if k == "check" and item.startswith(name + "."))
-        assert (name in current) == passed
+    passed = all(p for k, _, p in rows.values() if k == "check")
+    assert all((name in current) == passed for name in refresh.MART_NAMES)
+
+
+def test_rerun_of_a_finished_minute_reads_the_source_again(spark, sf001, scratch):
+    src = refresh.parquet_source(spark, sf001)
+    doubled = lambda name: src(name).union(src(name))
+    counts = []
+    for source in (src, doubled):
+        report = refresh.full_refresh(spark, source, f"{scratch}/a", f"{scratch}/w", RUN)
+        counts.append({r["item"]: r["row_count"] for r in report.collect() if r["kind"] == "raw"})
+    assert {k: 2 * v for k, v in counts[0].items()} == counts[1]
 
 
 def test_resume_after_a_stop_equals_a_clean_run(spark, sf001, scratch):

@@ -101,3 +101,14 @@ def test_running_streams_on_a_trigger_and_reading_while_they_run(spark, sf001, s
     finally:
         for q in queries:
             q.stop()
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    for name in ("website_pageviews", "website_sessions", "shop_orders", "products"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (jobs.streaming_daily_orders, jobs.streaming_funnel_counts):
+        whole, parts = (
+            sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in query(spark, root).collect())
+            for root in (sf001, scratch)
+        )
+        assert whole and whole == parts
