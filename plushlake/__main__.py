@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("refresh", help="ingest, stage, build, check and publish")
     daily.add_argument("--source", required=True, help="folder of <table>.parquet files, or a jdbc: URL")
+    daily.add_argument("--user", help="database user; the password is read from DATABASE_PASSWORD")
+    daily.add_argument("--driver", help="class name of the JDBC driver")
     daily.add_argument("--archive", required=True)
     daily.add_argument("--warehouse", required=True)
     daily.add_argument(
@@ -44,8 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     # The first run finds no publish log or journal yet; keep those lookups out of the output.
     spark.sparkContext.setLogLevel("ERROR")
     if args.command == "refresh":
+        login = {"user": args.user, "password": os.environ.get("DATABASE_PASSWORD"), "driver": args.driver}
         source = (
-            refresh.jdbc_source(spark, args.source)
+            refresh.jdbc_source(spark, args.source, {k: v for k, v in login.items() if v})
             if args.source.startswith("jdbc:")
             else refresh.parquet_source(spark, args.source)
         )

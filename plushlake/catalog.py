@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushlake.plans import analytics, checks, marts, refresh, reports, rules, staging
+from plushlake.plans import analytics, checks, marts, refresh, reports, rules, staging, upkeep
 from plushlake.streaming import jobs as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -86,22 +86,25 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ingest_tables": refresh.ingest_tables_job,
     "build_models": refresh.build_models_job,
     "full_refresh": refresh.full_refresh_job,
-        "channel_attribution": rules.channel_attribution,
-        "funnel_step": rules.funnel_step,
-        "attribution_defaults": rules.attribution_defaults,
-        "visitor_type": rules.visitor_type,
-        "product_short_name": rules.product_short_name,
-        "multi_item_flag": rules.multi_item_flag,
-        "cross_sell_flag": rules.cross_sell_flag,
-        "order_profit_margin": rules.order_profit_margin,
-        "item_profit": rules.item_profit,
-        "join_orders_products": marts.join_orders_products,
-        "join_items_products": marts.join_items_products,
-        "join_refunds_items": marts.join_refunds_items,
-        "join_sales_refunds": marts.join_sales_refunds,
-        "join_sessions_orders": marts.join_sessions_orders,
-        "parquet_snapshot": refresh.parquet_snapshot_job,
-        "warehouse_overwrite": refresh.warehouse_overwrite_job,
+    "channel_attribution": rules.channel_attribution,
+    "funnel_step": rules.funnel_step,
+    "attribution_defaults": rules.attribution_defaults,
+    "visitor_type": rules.visitor_type,
+    "product_short_name": rules.product_short_name,
+    "multi_item_flag": rules.multi_item_flag,
+    "cross_sell_flag": rules.cross_sell_flag,
+    "order_profit_margin": rules.order_profit_margin,
+    "item_profit": rules.item_profit,
+    "join_orders_products": marts.join_orders_products,
+    "join_items_products": marts.join_items_products,
+    "join_refunds_items": marts.join_refunds_items,
+    "join_sales_refunds": marts.join_sales_refunds,
+    "join_sessions_orders": marts.join_sessions_orders,
+    "parquet_snapshot": refresh.parquet_snapshot_job,
+    "warehouse_overwrite": refresh.warehouse_overwrite_job,
+    "clean_raw_tables": upkeep.clean_raw_tables,
+    "order_fact_table": upkeep.order_fact_table,
+    "order_version_history": upkeep.order_version_history,
     "materialize_view": refresh.materialize_views_job,
     "materialize_table": refresh.materialize_tables_job,
 }

@@ -21,7 +21,7 @@ from plushlake.operators import quality, staging
 from plushlake.operators.audit import split_unparseable, unparseable_timestamps
 from plushlake.plans.checks import MART_CTES, SUITE_SELECT
 from plushlake.plans.staging import with_staging
-from plushlake.schemas import RAW_TABLES
+from plushlake.schemas import RAW_TABLES, id_column
 from plushlake.session import configure_session, work_root
 from plushlake.sources.csv import read_csv
 from plushlake.sources.jdbc import read_jdbc, replace_jdbc_table
@@ -64,11 +64,18 @@ def parquet_source(spark: SparkSession, root: str) -> TableSource:
     return lambda name: read_table(spark, root, name)
 
 
-def jdbc_source(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> TableSource:
-    """Raw tables of an operational database, each read in ranges of its id."""
-    from plushlake.schemas import id_column
+# Tables that the shop's database keeps under another name.
+DATABASE_NAMES = {"shop_orders": "orders"}
+
 
-    return lambda name: read_jdbc(spark, url, name, properties, partition_column=id_column(name))
+def jdbc_source(
+    spark: SparkSession,
+    url: str,
+    properties: Mapping[str, str] | None = None,
+    names: Mapping[str, str] = DATABASE_NAMES,
+) -> TableSource:
+    """Raw tables of an operational database, each read in ranges of its id."""
+    return lambda name: read_jdbc(spark, url, names.get(name, name), properties, partition_column=id_column(name))
 
 
 def minute(run_time: dt.datetime | None = None) -> dt.datetime:
@@ -199,13 +206,14 @@ class ModelBuild:
     failed: tuple[str, ...]
 
 
-def _build(
+def publish_models(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],
     warehouse: Warehouse,
-    journal: Journal | None,
+    journal: Journal | None = None,
     raw_rows: Mapping[str, int] | None = None,
 ) -> ModelBuild:
+    """Stage the raw tables, build the marts, check them and publish all of them or none."""
     done = journal.done() if journal else {}
     views = stage_views(spark, raw)
     plans = mart_plans(views)
@@ -245,7 +253,7 @@ def build_models(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_ro
     failed report into an error for callers that must stop.
     """
     configure_session(spark)
-    return _build(spark, raw, Warehouse(spark, warehouse_root), None).suite
+    return publish_models(spark, raw, Warehouse(spark, warehouse_root)).suite
 
 
 def full_refresh(
@@ -267,7 +275,7 @@ def full_refresh(
     loaded = _ingest(spark, source, archive_root, warehouse, t, RAW_TABLES, journal)
     done = journal.done()
     raw = {name: spark.read.parquet(done[f"load:{name}"][0]) for name in RAW_TABLES}
-    build = _build(spark, raw, warehouse, journal, {name: rows for name, rows, _ in loaded})
+    build = publish_models(spark, raw, warehouse, journal, {name: rows for name, rows, _ in loaded})
     report = (
         [(name, "raw", rows, True) for name, rows, _ in loaded]
         + [(name, "staging", build.staging_rows[name], True) for name in staging.STAGING_MODELS]
@@ -303,8 +311,9 @@ def replace_store_table(df: DataFrame, store: str, name: str, properties: Mappin
     """
     spark = df.sparkSession
     if store.startswith("jdbc:"):
-        replace_jdbc_table(df, store, name, properties)
-        return read_jdbc(spark, store, name, properties).count()
+        name_there = DATABASE_NAMES.get(name, name)
+        replace_jdbc_table(df, store, name_there, properties)
+        return read_jdbc(spark, store, name_there, properties, partition_column=id_column(name)).count()
     path = f"{store.rstrip('/')}/{name}.parquet"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count()

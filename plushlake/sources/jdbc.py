@@ -24,7 +24,8 @@ def read_jdbc(
     The bounds come from one ``min``/``max`` query pushed to the database; rows outside or
     with NULL in the column are still read (by the first and last ranges).
     """
-    props = dict(properties or {})
+    # Without a fetch size, some drivers hold a whole range in memory.
+    props = {"fetchsize": "10000", **(properties or {})}
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=props)
     bounds_query = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
