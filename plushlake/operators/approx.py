@@ -1,6 +1,6 @@
 """Approximate reports: distinct visitors and buyers, order-value and duration quantiles.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles) merge map-side,
+Sketches (theta for distinct counts, Greenwald-Khanna for quantiles) merge before the shuffle,
 so each group costs a fixed-size buffer however many rows it has.
 """
 
@@ -8,52 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plushlake.operators.funnel import session_duration
 
-# Relative standard deviation of the distinct-count sketch; 5% error is five deviations.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly, so small counts are exact.
-EXACT_BELOW = 1000
-# Most groups whose estimates are read back at once (calendar months stay far below it).
-MAX_GROUPS = 100_000
+# Log2 of the values a distinct-count sketch keeps: counts up to about 16,000 are exact, larger
+# ones have a standard error of 0.8%.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: the rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_per_group(
-    rows: DataFrame, group: str, value: str, name: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per ``group``, exact where the estimate is small.
-
-    One pass builds a fixed-size sketch per group.  The estimates (one row per group; the
-    groups here are calendar months) are read once, and a second pass recounts exactly only
-    the rows of groups whose estimate is below ``exact_below``, each holding few distinct
-    values.
-    """
-    spark = rows.sparkSession
-    known = rows.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, value)
-    estimated = (
-        known.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(name)).limit(MAX_GROUPS + 1).collect()
-    )
-    if len(estimated) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; group by a coarser key")
-    estimates = {r[group]: r[name] for r in estimated}
-    small = [g for g, n in estimates.items() if n < exact_below]
-    exact = {}
-    if small:
-        exact = {
-            r[group]: r[name]
-            for r in known.where(F.col(group).isin(small))
-            .groupBy(group)
-            .agg(F.count_distinct(value).alias(name))
-            .collect()
-        }
-    schema = T.StructType(
-        [T.StructField(group, rows.schema[group].dataType), T.StructField(name, T.LongType())]
-    )
-    return spark.createDataFrame([(g, int(exact.get(g, n))) for g, n in estimates.items()], schema)
+def approx_distinct_per_group(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per non-NULL ``group``, in one pass."""
+    known = rows.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+    sketch = F.theta_sketch_agg(value, SKETCH_SIZE)
+    return known.groupBy(group).agg(F.theta_sketch_estimate(sketch).alias(name))
 
 
 def approx_monthly_unique_users(sessions: DataFrame, orders: DataFrame) -> DataFrame:

@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plushlake.operators.joins import spread_join
 from plushlake.operators.ordering import earliest, latest, with_previous
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
-# Upper bound on distinct channels accepted in the transition matrix.
-MAX_STATES = 1000
 
 
-def channel_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Counts of (from_state, to_state) transitions over all users' paths."""
+def _visits(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per user's session with its time, channel and whether it led to an order."""
     dated = (
         sessions.where(
             F.col("user_id").isNotNull() & F.col("created_at").isNotNull() & F.col("website_session_id").isNotNull()
@@ -35,15 +34,24 @@ def channel_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         orders.where(F.col("website_session_id").isNotNull()).select("website_session_id").distinct()
         .withColumn("ordered", F.lit(True))
     )
-    flagged = dated.join(ordered_sessions, "website_session_id", "left")
-    first_conversion = flagged.where(F.col("ordered")).groupBy("user_id").agg(
+    return dated.join(ordered_sessions, "website_session_id", "left")
+
+
+def _conversions(visits: DataFrame) -> DataFrame:
+    """Per buyer: time and id of the first session that led to an order."""
+    return visits.where("ordered").groupBy("user_id").agg(
         earliest([F.col("created_at"), F.col("website_session_id")], []).alias("conv")
     )
-    path = flagged.join(first_conversion, "user_id", "left").where(
+
+
+def channel_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Counts of (from_state, to_state) transitions over all users' paths."""
+    visits = _visits(sessions, orders)
+    path = spread_join(visits, _conversions(visits), "user_id", "website_session_id", "left").where(
         F.col("conv").isNull()
         | (F.struct(F.col("created_at").alias("k0"), F.col("website_session_id").alias("k1")) <= F.col("conv"))
     )
-    steps = with_previous(path, ["user_id"], "created_at", "website_session_id", ["channel"], time_sample=dated)
+    steps = with_previous(path, ["user_id"], "created_at", "website_session_id", ["channel"])
     inner = steps.where(F.col("prev_website_session_id").isNotNull()).select(
         F.col("prev_channel").alias("from_state"), F.col("channel").alias("to_state")
     )
@@ -100,23 +108,16 @@ ATTRIBUTION_SCHEMA = T.StructType(
 def markov_channel_attribution(spark: SparkSession, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Removal effect of each channel, and conversions and revenue credited in proportion.
 
-    Conversions are converting paths; revenue is that of orders placed in sessions.
+    Conversions are converting paths; revenue is that of the orders placed in the converting
+    sessions.
     """
-    transitions = channel_transitions(sessions, orders)
-    # At most one row per pair of states; more means too many channels, and the job stops
-    # rather than solve a truncated chain.
-    bound = (MAX_STATES + 3) ** 2
-    rows = transitions.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {MAX_STATES} channels")
+    # The channel rule has a fixed set of labels, so this is one row per pair of them.
+    rows = channel_transitions(sessions, orders).collect()
     counts = {(r["from_state"], r["to_state"]): r["transitions"] for r in rows}
     channels = sorted({s for pair in counts for s in pair} - {START, CONVERSION, NULL})
-    if len(channels) > MAX_STATES:
-        raise ValueError(f"more than {MAX_STATES} channels")
     conversions = sum(n for (_, b), n in counts.items() if b == CONVERSION)
-    revenue = (
-        orders.where(F.col("website_session_id").isNotNull()).agg(F.sum("gross_revenue")).first()[0] or 0.0
-    )
+    converting = _conversions(_visits(sessions, orders)).select(F.col("conv.k1").alias("website_session_id")).distinct()
+    revenue = orders.join(converting, "website_session_id").agg(F.sum("gross_revenue")).first()[0] or 0.0
     states = [START, *channels, CONVERSION, NULL]
     if conversions == 0:
         return spark.createDataFrame([(c, 0.0, 0.0, 0.0, 0.0) for c in channels], ATTRIBUTION_SCHEMA)

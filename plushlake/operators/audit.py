@@ -55,10 +55,13 @@ def table_profile(df: DataFrame, table: str) -> DataFrame:
         F.sum(F.when(is_text & (F.col("value") == "NULL"), F.col("n")).otherwise(0)).alias("null_text_count"),
         F.count("value").alias("distinct_count"),
     )
-    return profile.select(
+    # Starting from the columns gives an empty table its rows, too.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    counts = ("rows", "null_count", "empty_count", "null_text_count", "distinct_count")
+    return columns.join(profile, "column_name", "left").select(
         F.lit(table).alias("table_name"),
         "column_name",
-        *[F.col(c).cast("long").alias(c) for c in ("rows", "null_count", "empty_count", "null_text_count", "distinct_count")],
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
     )
 
 

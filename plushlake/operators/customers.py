@@ -1,7 +1,7 @@
 """Buyer and visitor behaviour: value, cohorts, repeat purchases and first touches.
 
-Per-user results are aggregates, never windows over a user, so a shared account holding a
-large share of sessions or orders is combined map-side like any other key.
+A shared account may hold a large share of sessions or orders.  Per-user results are therefore
+aggregates, which combine before the shuffle, or joins that spread a user's rows.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushlake.functions.rules import safe_ratio
+from plushlake.operators.joins import spread_join
 from plushlake.operators.ordering import earliest, with_previous
 
 
@@ -78,7 +79,7 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
     known = _known_orders(orders)
     # A repeated order counts once, as its earliest row has it.
     distinct_orders = known.groupBy("order_id").agg(F.min(F.struct("created_at", "user_id")).alias("f")).select("order_id", "f.*")
-    linked = with_previous(distinct_orders, ["user_id"], "created_at", "order_id", [], time_sample=known)
+    linked = with_previous(distinct_orders, ["user_id"], "created_at", "order_id", [])
     return linked.where(F.col("prev_order_id").isNotNull()).select(
         "user_id",
         "order_id",
@@ -102,21 +103,16 @@ def _distinct_dated_sessions(sessions: DataFrame) -> DataFrame:
 
 def repeat_session_gap(sessions: DataFrame) -> DataFrame:
     """Per returning visitor: first and second session and the days between them."""
-    s = _distinct_dated_sessions(sessions)
-    order = [F.col("created_at"), F.col("website_session_id")]
-    first = s.groupBy("user_id").agg(earliest(order, []).alias("first"))
-    later = s.join(first, "user_id").where(
-        F.struct(F.col("created_at").alias("k0"), F.col("website_session_id").alias("k1")) > F.col("first")
-    )
-    second = later.groupBy("user_id").agg(earliest(order, []).alias("second"))
-    pair = first.join(second, "user_id")
-    return pair.select(
+    in_order = Window.partitionBy("user_id").orderBy("created_at", "website_session_id")
+    # Spark drops all but two rows of each user before the shuffle.
+    early = _distinct_dated_sessions(sessions).withColumn("nth", F.row_number().over(in_order)).where("nth <= 2")
+    session = F.struct("nth", "website_session_id", "created_at")
+    pair = early.groupBy("user_id").agg(F.min(session).alias("first"), F.max(session).alias("second"))
+    return pair.where("second.nth = 2").select(
         "user_id",
-        F.col("first.k1").alias("first_session_id"),
-        F.col("second.k1").alias("second_session_id"),
-        ((F.unix_timestamp(F.col("second.k0")) - F.unix_timestamp(F.col("first.k0"))) / F.lit(86400.0)).alias(
-            "gap_days"
-        ),
+        F.col("first.website_session_id").alias("first_session_id"),
+        F.col("second.website_session_id").alias("second_session_id"),
+        (_seconds_between("second.created_at", "first.created_at") / F.lit(86400.0)).alias("gap_days"),
     )
 
 
@@ -160,7 +156,7 @@ def sessions_before_first_order(sessions: DataFrame, orders: DataFrame) -> DataF
         "user_id", "website_session_id", F.col("created_at").alias("session_at")
     )
     counted = (
-        dated.join(first, "user_id")
+        spread_join(dated, first, "user_id", "website_session_id")
         .where(F.col("session_at") <= F.col("first_order_at"))
         .groupBy("user_id")
         .agg(F.count_distinct("website_session_id").alias("n"))

@@ -264,9 +264,8 @@ def exit_pages(pageviews: DataFrame) -> DataFrame:
         .groupBy(F.col("exit.pageview_url").alias("exit_page"))
         .agg(F.count("website_session_id").alias("sessions"))
     )
-    return dist.withColumn(
-        "share", safe_ratio(F.col("sessions"), F.sum("sessions").over(Window.partitionBy()))
-    )
+    total = dist.agg(F.sum("sessions")).scalar()
+    return dist.withColumn("share", safe_ratio(F.col("sessions"), total))
 
 
 def page_transitions(pageviews: DataFrame) -> DataFrame:
@@ -283,9 +282,7 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
             F.col("v.pageview_url").alias("pageview_url"),
         )
     )
-    linked = with_previous(
-        views, ["website_session_id"], "created_at", "website_pageview_id", ["pageview_url"], time_sample=dated
-    )
+    linked = with_previous(views, ["website_session_id"], "created_at", "website_pageview_id", ["pageview_url"])
     pairs = linked.where(F.col("prev_website_pageview_id").isNotNull())
     return pairs.groupBy(
         F.col("prev_pageview_url").alias("from_url"), F.col("pageview_url").alias("to_url")

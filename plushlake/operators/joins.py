@@ -7,21 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
+# Tasks that the rows of one key are spread over in a spread join.
+SPREAD = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
+def spread_join(
+    many: DataFrame, one: DataFrame, key: str, row_id: str, how: str = "inner", parts: int = SPREAD
+) -> DataFrame:
+    """Join ``many`` rows per key with at most ``one`` row per key, without a hot task.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned unhinted and
-    joined by a shuffle, with adaptive execution free to re-plan at run time.
+    The rows of a key are spread over ``parts`` tasks by ``row_id``, and the single row of
+    the other side is repeated for each of them.
     """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    part = F.pmod(F.xxhash64(row_id), F.lit(parts))
+    repeated = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    return many.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

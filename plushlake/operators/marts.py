@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plushlake.functions.rules import safe_ratio
-from plushlake.operators.joins import broadcast_if_small, null_safe_join
+from plushlake.operators.joins import null_safe_join
 
 DAILY_ORDERS_KEYS = (
     "order_date",
@@ -33,7 +33,7 @@ TRAFFIC_KEYS = (
 
 
 def _product_names(products: DataFrame) -> DataFrame:
-    return broadcast_if_small(products.select("product_id", "product_name", "product_short_name"))
+    return products.select("product_id", "product_name", "product_short_name")
 
 
 def join_orders_products(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,25 +27,17 @@ from plushlake.session import checkpoint_dir
 DEFAULT_CUTOFF = "2014-09-01"
 
 
+# Size of the feature vector; texts are hashed into it, so new values need no lookup table.
+FEATURES = 2**16
+# A buyer returns if a second order follows within this many days.
+REPEAT_DAYS = 180
+
+
 def _classifier(categorical: Sequence[str], numeric: Sequence[str], reg: float = 0.01) -> Pipeline:
-    """One-hot encoded categories plus numeric columns into a logistic regression."""
-    # One indexer for all category columns: a single pass over the training rows.
-    indexer = StringIndexer(
-        inputCols=list(categorical),
-        outputCols=[f"{c}_idx" for c in categorical],
-        handleInvalid="keep",
-        stringOrderType="alphabetAsc",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in categorical],
-        outputCols=[f"{c}_vec" for c in categorical],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in categorical] + list(numeric), outputCol="features", handleInvalid="keep"
-    )
+    """Hashed categories plus numeric columns into a logistic regression."""
+    hasher = FeatureHasher(inputCols=[*categorical, *numeric], outputCol="features", numFeatures=FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def _text(col: str) -> Column:
@@ -179,22 +171,25 @@ def refund_risk_model(
 
 
 def repeat_buyer_model(
-    orders: DataFrame, items: DataFrame, sessions: DataFrame, cutoff: str = DEFAULT_CUTOFF
+    orders: DataFrame, items: DataFrame, sessions: DataFrame, cutoff: str = DEFAULT_CUTOFF, days: int = REPEAT_DAYS
 ) -> DataFrame:
-    """Chance that a first-time buyer orders again, from the first order and its session."""
-    known = orders.where(F.col("user_id").isNotNull() & F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
-    per_user = known.groupBy("user_id").agg(
-        earliest(
-            [F.col("created_at"), F.col("order_id")],
-            [F.col(c) for c in ("website_session_id", "primary_product_id", "items_purchased", "gross_revenue", "order_date")],
-        ).alias("f"),
-        F.count_distinct("order_id").alias("orders"),
+    """Chance that a first-time buyer orders again within ``days``, from the first order and its session.
+
+    Learns from buyers whose ``days`` were over by ``cutoff``: later ones may still return.
+    """
+    known = orders.where("user_id is not null and order_id is not null and created_at is not null")
+    columns = ("website_session_id", "primary_product_id", "items_purchased", "gross_revenue", "order_date")
+    once = known.groupBy("user_id", "order_id").agg(
+        earliest([F.col("created_at")], [F.col(c) for c in columns]).alias("o")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("o.k0", "order_id")
+    first_two = once.withColumn("nth", F.row_number().over(in_order)).where("nth <= 2")
+    per_user = first_two.groupBy("user_id").agg(
+        F.min(F.struct("nth", "order_id", "o")).alias("first"), F.max(F.struct("nth", "o.order_date")).alias("last")
     )
+    returned = (F.col("last.nth") == 2) & (F.datediff("last.order_date", "first.o.order_date") <= days)
     first = per_user.select(
-        "user_id",
-        F.col("f.k1").alias("order_id"),
-        *[F.col(f"f.{c}").alias(c) for c in ("website_session_id", "primary_product_id", "items_purchased", "gross_revenue", "order_date")],
-        (F.col("orders") >= 2).cast("int").alias("label"),
+        "user_id", "first.order_id", *[F.col(f"first.o.{c}").alias(c) for c in columns], returned.cast("int").alias("label")
     )
     cross = items.where(F.col("is_primary_item") == 0).select("order_id").distinct().withColumn("has_cross_sell", F.lit(1))
     features = (
@@ -209,16 +204,15 @@ def repeat_buyer_model(
             "channel",
             "device_type",
             F.coalesce(F.col("has_cross_sell"), F.lit(0)).alias("has_cross_sell"),
-            F.months_between(F.lit(cutoff), F.col("order_date")).alias("months_to_cutoff"),
             "label",
         )
     )
-    train = F.coalesce(F.col("order_date") < F.to_date(F.lit(cutoff)), F.lit(False))
+    train = F.date_add("order_date", days) < F.to_date(F.lit(cutoff))
     return _fit_score(
         features,
         train,
         ["primary_product_id", "channel", "device_type", "has_cross_sell"],
-        ["items_purchased", "gross_revenue", "months_to_cutoff"],
+        ["items_purchased", "gross_revenue"],
         ["user_id"],
     ).withColumnRenamed("score", "repeat_probability")
 
@@ -232,14 +226,19 @@ FORECAST_SCHEMA = T.StructType(
 )
 
 
-def _fit_daily(history: pd.DataFrame, horizon: int, window: int) -> pd.DataFrame:
-    """Least-squares trend plus weekday levels over the last ``window`` days of one product."""
-    h = history.sort_values("day").tail(window)
+# Days after which a sale day counts half as much in the forecast.
+HALF_LIFE = 60
+
+
+def _fit_daily(history: pd.DataFrame, horizon: int, half_life: float) -> pd.DataFrame:
+    """Least-squares trend plus weekday levels over one product's days, recent days weighing more."""
+    h = history.sort_values("day")
     days = pd.to_datetime(h["day"])
     t = ((days - days.min()).dt.days).to_numpy(dtype=float)
     weekday = days.dt.dayofweek.to_numpy()
     x = np.column_stack([t] + [(weekday == d).astype(float) for d in range(7)])
-    coef, *_ = np.linalg.lstsq(x, h["revenue"].to_numpy(dtype=float), rcond=None)
+    weight = np.sqrt(0.5 ** ((t.max() - t) / half_life))
+    coef, *_ = np.linalg.lstsq(x * weight[:, None], h["revenue"].to_numpy(dtype=float) * weight, rcond=None)
     last = days.max()
     future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D")
     ft = (future - days.min()).days.to_numpy(dtype=float)
@@ -254,13 +253,13 @@ def _fit_daily(history: pd.DataFrame, horizon: int, window: int) -> pd.DataFrame
 
 
 def daily_revenue_forecast(
-    items: DataFrame, horizon: int = 28, window: int = 182, as_of: str | None = None
+    items: DataFrame, horizon: int = 28, half_life: float = HALF_LIFE, as_of: str | None = None
 ) -> DataFrame:
     """Daily item revenue per product for the ``horizon`` days after the last sale day.
 
     Revenue is summed per product and day on the cluster and missing days are filled with
     0; each product's daily series (one row per day, whatever the order volume) is then
-    fitted with a linear trend and weekday levels over its last ``window`` days.  With
+    fitted with a linear trend and weekday levels, a day's weight halving every ``half_life`` days.  With
     ``as_of`` (a date), only sales before it are used, which makes back-tests possible.
     """
     sales = items.where(F.col("item_date").isNotNull() & F.col("product_id").isNotNull())
@@ -269,17 +268,12 @@ def daily_revenue_forecast(
     daily = sales.groupBy("product_id", F.col("item_date").alias("day")).agg(
         F.coalesce(F.sum("item_revenue"), F.lit(0.0)).alias("revenue")
     )
-    # Every product's series runs to the last sale day of any product.  ``daily`` has one
-    # row per product and day, so the global maximum is taken over a small table.
-    span = (
-        daily.withColumn("last", F.max("day").over(Window.partitionBy()))
-        .groupBy("product_id")
-        .agg(F.min("day").alias("first"), F.max("last").alias("last"))
-    )
+    # Every product's series runs to the last sale day of any product.
+    span = daily.groupBy("product_id").agg(F.min("day").alias("first")).withColumn("last", daily.agg(F.max("day")).scalar())
     calendar = span.select("product_id", F.explode(F.sequence("first", "last")).alias("day"))
     series = calendar.join(daily, ["product_id", "day"], "left").select(
         "product_id", "day", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue")
     )
     return series.groupBy("product_id").applyInPandas(
-        lambda pdf: _fit_daily(pdf, horizon, window), schema=FORECAST_SCHEMA
+        lambda pdf: _fit_daily(pdf, horizon, half_life), schema=FORECAST_SCHEMA
     )

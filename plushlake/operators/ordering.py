@@ -3,22 +3,17 @@
 A window partitioned by a session or user sends all of that key's rows to one task; a crawler
 session or a shared kiosk account would then make one task as large as a sizeable fraction of
 the table.  These helpers instead use aggregates (which combine map-side) or windows over
-bounded chunks of a key's rows, stitched together by small aggregate tables.
+ranges of the sorted rows, stitched together by one row per range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per chunk aimed for when a key's rows are cut into ordered chunks, and the most
-# chunks cut.
-ROWS_PER_CHUNK = 1_000_000
-MAX_CHUNKS = 200_000
-
+from plushlake.session import checkpoint_dir
 
 def earliest(order: Sequence[Column], values: Sequence[Column], where: Column | None = None) -> Column:
     """Aggregate: struct of ``values`` from the row that is smallest by ``order``.
@@ -38,125 +33,56 @@ def latest(order: Sequence[Column], values: Sequence[Column], where: Column | No
     return F.max(s if where is None else F.when(where, s))
 
 
-def _quantile_splits(values: DataFrame, col: Column, rows_per_chunk: int) -> list[float]:
-    """Cut points of ``col`` (a double) giving chunks of about ``rows_per_chunk`` rows.
+def _in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None) -> DataFrame:
+    """Add ``_range``: which of the ranges of similar size, cut by ``order``, a row falls in.
 
-    A count decides the number of chunks; only data needing more than one chunk pays a
-    second pass for approximate quantiles.  The list is bounded by ``MAX_CHUNKS`` and fixed
-    once, so chunking stays stable if tasks are recomputed.
+    Rows equal in all of ``order`` share a range.  There are as many ranges as the session has
+    shuffle partitions, unless ``ranges`` says otherwise.  The checkpoint keeps them
+    as they are if tasks are run again.
     """
-    known = values.select(col.alias("_x")).where(F.col("_x").isNotNull())
-    chunks = min(MAX_CHUNKS, max(1, -(-known.count() // rows_per_chunk)))
-    if chunks <= 1:
-        return []
-    probabilities = [i / chunks for i in range(1, chunks)]
-    cuts = known.agg(F.percentile_approx("_x", probabilities, 10 * chunks)).first()[0] or []
-    return sorted(set(cuts))
-
-
-def _with_chunk(df: DataFrame, col: Column, splits: list[float]) -> DataFrame:
-    """Add ``_chunk``: the index of the range between ``splits`` that ``col`` falls in."""
-    if not splits:
-        return df.withColumn("_chunk", F.lit(0).cast("long"))
-    bucketizer = Bucketizer(
-        splits=[float("-inf"), *splits, float("inf")], inputCol="_x", outputCol="_chunk_d", handleInvalid="keep"
-    )
-    return (
-        bucketizer.transform(df.withColumn("_x", col))
-        .withColumn("_chunk", F.col("_chunk_d").cast("long"))
-        .drop("_x", "_chunk_d")
-    )
-
-
-def _micros(time_col: str) -> Column:
-    return F.unix_micros(F.col(time_col)).cast("double")
+    checkpoint_dir(df.sparkSession)
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
 def with_previous(
-    df: DataFrame,
-    group: Sequence[str],
-    time_col: str,
-    tie_col: str,
-    carry: Sequence[str],
-    rows_per_chunk: int = ROWS_PER_CHUNK,
-    time_sample: DataFrame | None = None,
+    df: DataFrame, group: Sequence[str], time_col: str, tie_col: str, carry: Sequence[str], ranges: int | None = None
 ) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the previous row of the group.
 
     Rows are ordered by ``(time_col, tie_col)`` within ``group``; both must be non-NULL and
-    ``(group, time_col, tie_col)`` unique.  Time is cut at global quantiles into chunks of
-    about ``rows_per_chunk`` rows, so a key whose rows crowd into a short burst gets many
-    chunks of its own.  A window inside each (group, chunk) finds most predecessors; the first
-    row of a chunk takes the last row of the group's previous non-empty chunk, read from a
-    one-row-per-chunk summary.  No window partition holds more than a chunk, however large a
-    key is.  ``time_sample`` (a frame with the same ``time_col``, such as the raw rows ``df``
-    was aggregated from) may stand in for ``df`` when taking the quantiles.
+    ``(group, time_col, tie_col)`` unique.  The sorted table is cut into ranges, so a large
+    group spans several.  A window inside each (group, range) finds most predecessors; the
+    first row there takes the group's last row of an earlier range.
     """
     g = list(group)
     cols = [time_col, tie_col, *carry]
-    sample = time_sample if time_sample is not None else df
-    chunked = _with_chunk(df, _micros(time_col), _quantile_splits(sample, _micros(time_col), rows_per_chunk))
-    in_chunk = Window.partitionBy(*g, "_chunk").orderBy(F.col(time_col), F.col(tie_col))
-    local = chunked.select(
-        "*",
-        *[F.lag(c).over(in_chunk).alias(f"_lag_{c}") for c in cols],
-        (F.row_number().over(in_chunk) == 1).alias("_first_in_chunk"),
-        F.lead(F.lit(1)).over(in_chunk).isNull().alias("_last_in_chunk"),
+    ranged = _in_ranges(df, [*g, time_col, tie_col], ranges)
+    here = Window.partitionBy(*g, "_range").orderBy(time_col, tie_col)
+    row = F.struct(*cols)
+    local = ranged.withColumn("_before", F.lag(row).over(here))
+    # One row per (group, range): its last row, then that of the range before.
+    last = ranged.groupBy(*g, "_range").agg(F.max_by(row, F.struct(time_col, tie_col)).alias("_last"))
+    earlier = Window.partitionBy(*g).orderBy("_range")
+    carried = last.select(*g, "_range", F.lag("_last").over(earlier).alias("_carried")).where("_carried is not null")
+    before = F.coalesce("_before", "_carried")
+    return local.join(carried, [*g, "_range"], "left").select(
+        *df.columns, *[before[c].alias(f"prev_{c}") for c in cols]
     )
-    # One row per (group, chunk): its last row, then the last row of the chunk before.
-    by_chunk = Window.partitionBy(*g).orderBy("_chunk")
-    boundary = (
-        local.where(F.col("_last_in_chunk"))
-        .select(*g, "_chunk", F.struct(*[F.col(c).alias(f"_v_{c}") for c in cols]).alias("_last"))
-        .select(*g, "_chunk", F.lag("_last").over(by_chunk).alias("_prev_last"))
-    )
-    out = local.join(boundary, [*g, "_chunk"], "left")
-    for c in cols:
-        out = out.withColumn(
-            f"prev_{c}",
-            F.when(F.col("_first_in_chunk"), F.col(f"_prev_last._v_{c}")).otherwise(F.col(f"_lag_{c}")),
-        )
-    drop = ["_chunk", "_first_in_chunk", "_last_in_chunk", "_prev_last"] + [f"_lag_{c}" for c in cols]
-    return out.drop(*drop)
-
-
-def with_prefix_max(
-    df: DataFrame, key_col: str, value_col: str, out_col: str, chunks: int | None = None
-) -> DataFrame:
+
+
+def with_prefix_max(df: DataFrame, key_col: str, value_col: str, out_col: str, ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over rows with a strictly smaller key.
 
-    ``key_col`` is numeric.  The key range is cut at about ``chunks`` approximate quantiles,
-    so chunks hold similar row counts however the keys are spread; the cut points are a
-    bounded list fixed once, which keeps the chunking stable if tasks are recomputed.  A
-    window inside each chunk gives the local prefix maximum, and a running maximum over the
-    per-chunk maxima (one row per chunk) carries earlier chunks forward.  Rows with equal
-    keys always share a chunk.  By default chunks hold about ``ROWS_PER_CHUNK`` rows.
+    The table is cut into ranges of the numeric ``key_col``.  A window inside each range gives
+    the local maximum, and a running maximum over one row per range carries earlier ones on.
     """
-    key = F.col(key_col).cast("double")
-    if chunks is None:
-        splits = _quantile_splits(df, key, ROWS_PER_CHUNK)
-    elif chunks > 1:
-        probabilities = [i / chunks for i in range(1, chunks)]
-        splits = sorted(set(df.agg(F.percentile_approx(key, probabilities, 10 * chunks)).first()[0] or []))
-    else:
-        splits = []
-    chunked = _with_chunk(df, key, splits)
-    in_chunk = (
-        Window.partitionBy("_chunk").orderBy(key_col).rangeBetween(Window.unboundedPreceding, -1)
-    )
-    local = chunked.withColumn("_local_max", F.max(value_col).over(in_chunk))
-    if not splits:
-        # One chunk: nothing comes before it.
-        return local.withColumnRenamed("_local_max", out_col).drop("_chunk")
-    per_chunk = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
-    carried = per_chunk.select(
-        "_chunk",
-        F.max("_chunk_max")
-        .over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_chunk"),
+    ranged = _in_ranges(df, [key_col], ranges)
+    smaller = Window.partitionBy("_range").orderBy(key_col).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_max"))
+    carried = per_range.select("_range", F.max("_max").over(earlier).alias("_carried"))
+    # One row per range, so it is always small enough to be sent whole.
+    return ranged.join(F.broadcast(carried), "_range", "left").select(
+        *df.columns, F.greatest(F.max(value_col).over(smaller), "_carried").alias(out_col)
     )
-    # ``carried`` has at most ``chunks`` rows by construction, so it is always shipped whole.
-    joined = local.join(F.broadcast(carried), "_chunk", "left")
-    return joined.withColumn(
-        out_col, F.greatest(F.col("_local_max"), F.col("_before_chunk"))
-    ).drop("_chunk", "_local_max", "_before_chunk")

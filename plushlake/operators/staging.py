@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plushlake.functions import rules
 from plushlake.functions.timestamps import month_start, parse_created_at, strict_parse_created_at
@@ -18,7 +19,9 @@ def _dtype(df: DataFrame, name: str):
 
 
 def _long(df: DataFrame, name: str) -> Column:
-    return F.col(name).try_cast("long")
+    """Safe cast to a whole number; a floating value is rounded, other text becomes NULL."""
+    col = F.col(name)
+    return (F.round(col) if isinstance(_dtype(df, name), (T.DoubleType, T.FloatType)) else col).try_cast("long")
 
 
 def _double(df: DataFrame, name: str) -> Column:
@@ -57,13 +60,13 @@ def stg_order_items(items: DataFrame) -> DataFrame:
     """Items with sale date and month, a cross-sell flag and item profit.
 
     ``created_at`` is parsed safely, but the sale date and month fail the job on a present
-    value that is not a time.
+    value that is not a time, as do prices and costs that are not numbers.
     """
     dtype = _dtype(items, "created_at")
     ts = parse_created_at(F.col("created_at"), dtype)
     strict = strict_parse_created_at(F.col("created_at"), "order_items", dtype)
-    revenue = _double(items, "price_usd")
-    cogs = _double(items, "cogs_usd")
+    revenue = F.col("price_usd").cast("double")
+    cogs = F.col("cogs_usd").cast("double")
     return items.select(
         _long(items, "order_item_id").alias("order_item_id"),
         ts.alias("created_at"),
@@ -80,7 +83,7 @@ def stg_order_items(items: DataFrame) -> DataFrame:
 
 
 def stg_order_item_refunds(refunds: DataFrame) -> DataFrame:
-    """Refunds with refund date and month; a present time that does not parse fails the job."""
+    """Refunds with refund date and month; a present time or amount that does not parse fails the job."""
     ts = strict_parse_created_at(F.col("created_at"), "order_item_refunds", _dtype(refunds, "created_at"))
     return refunds.select(
         _long(refunds, "order_item_refund_id").alias("order_item_refund_id"),
@@ -89,7 +92,7 @@ def stg_order_item_refunds(refunds: DataFrame) -> DataFrame:
         month_start(F.to_date(ts)).alias("refund_month"),
         _long(refunds, "order_item_id").alias("order_item_id"),
         _long(refunds, "order_id").alias("order_id"),
-        _double(refunds, "refund_amount_usd").alias("refund_amount"),
+        F.col("refund_amount_usd").cast("double").alias("refund_amount"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plushlake.functions.rules import safe_ratio
 from plushlake.operators import staging
-from plushlake.operators.joins import broadcast_if_small, null_safe_join
+from plushlake.operators.joins import null_safe_join
 from plushlake.operators.marts import DAILY_ORDERS_KEYS, TRAFFIC_KEYS
 from plushlake.plans.staging import with_staging
 from plushlake.schemas import RAW_SCHEMAS
@@ -26,8 +26,9 @@ from plushlake.session import configure_session, work_root
 from plushlake.sources.tables import RawTables
 from plushlake.streaming.changelog import (
     configure_streaming,
+    count_values,
     current,
-    distinct_counts,
+    distinct_values,
     run_changelog,
     table_stream,
 )
@@ -58,7 +59,7 @@ def _start(
 
 
 def _daily_orders_parts(orders: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    names = broadcast_if_small(products.select("product_id", "product_name", "product_short_name"))
+    names = products.select("product_id", "product_name", "product_short_name")
     staged = staging.stg_orders(orders)
     rows = staged.join(names, staged["primary_product_id"] == names["product_id"], "left")
     keys = list(DAILY_ORDERS_KEYS)
@@ -69,7 +70,7 @@ def _daily_orders_parts(orders: DataFrame, products: DataFrame) -> dict[str, Dat
             F.sum("cogs").alias("cogs"),
             F.sum("gross_profit").alias("gross_profit"),
         ),
-        "counts": distinct_counts(rows, keys, {"total_orders": F.col("order_id"), "unique_buyers": F.col("user_id")}),
+        "counts": distinct_values(rows, keys, {"total_orders": F.col("order_id"), "unique_buyers": F.col("user_id")}),
     }
 
 
@@ -88,7 +89,7 @@ def read_daily_orders(spark: SparkSession, products: DataFrame, work_dir: str) -
     keys = list(DAILY_ORDERS_KEYS)
     joined = null_safe_join(
         current(spark, f"{work_dir}/sums", keys, like["sums"]),
-        current(spark, f"{work_dir}/counts", keys, like["counts"]),
+        count_values(spark, f"{work_dir}/counts", keys, ["total_orders", "unique_buyers"], like["counts"]),
         keys,
     )
     total = F.coalesce(F.col("total_orders"), F.lit(0).cast("long"))
@@ -178,7 +179,7 @@ _FUNNEL_KEYS = ["pageview_date", "funnel_step"]
 def _funnel_parts(pageviews: DataFrame) -> dict[str, DataFrame]:
     rows = staging.stg_pageviews(pageviews).where(F.col("pageview_date").isNotNull())
     return {
-        "counts": distinct_counts(
+        "counts": distinct_values(
             rows, _FUNNEL_KEYS, {"pageviews": F.col("website_pageview_id"), "sessions": F.col("website_session_id")}
         )
     }
@@ -195,7 +196,7 @@ def read_funnel_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current distinct pageviews and sessions per day and funnel step."""
     _prepare(spark)
     like = _funnel_parts(_empty(spark, "website_pageviews"))
-    return current(spark, f"{work_dir}/counts", _FUNNEL_KEYS, like["counts"])
+    return count_values(spark, f"{work_dir}/counts", _FUNNEL_KEYS, ["pageviews", "sessions"], like["counts"])
 
 
 def funnel_counts_stream(spark: SparkSession, pageviews: DataFrame, work_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def _activity_parts(pageviews: DataFrame) -> dict[str, DataFrame]:
         "last": rows.groupBy("website_session_id").agg(
             F.max(F.when(F.col("created_at").isNotNull(), last)).alias("last")
         ),
-        "counts": distinct_counts(rows, ["website_session_id"], {"pageviews": F.col("website_pageview_id")}),
+        "counts": distinct_values(rows, ["website_session_id"], {"pageviews": F.col("website_pageview_id")}),
     }
 
 
@@ -235,7 +236,7 @@ def read_session_activity(spark: SparkSession, work_dir: str) -> DataFrame:
     _prepare(spark)
     like = _activity_parts(_empty(spark, "website_pageviews"))
     keys = ["website_session_id"]
-    joined = current(spark, f"{work_dir}/counts", keys, like["counts"]).join(
+    joined = count_values(spark, f"{work_dir}/counts", keys, ["pageviews"], like["counts"]).join(
         current(spark, f"{work_dir}/last", keys, like["last"]), keys, "left"
     )
     return joined.select(

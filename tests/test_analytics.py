@@ -181,17 +181,21 @@ def test_refund_model_ranks_later_sales_better_than_chance(spark):
     assert auc > 0.6
 
 
-def test_repeat_model_is_calibrated_on_its_training_buyers(spark):
+def test_repeat_model_is_calibrated_on_later_buyers(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    orders = staging.stg_orders(RawTables(spark, root).orders).where(
+    known = staging.stg_orders(RawTables(spark, root).orders).where(
         F.col("user_id").isNotNull() & F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
     )
-    buyers = orders.groupBy("user_id").agg(
-        F.min("order_date").alias("first_on"), (F.count_distinct("order_id") >= 2).cast("double").alias("label")
-    )
-    scored = analytics.repeat_buyer_model(spark, root).join(buyers, "user_id").where(F.col("first_on") < "2014-09-01")
-    mean_score, observed = scored.agg(F.avg("repeat_probability"), F.avg("label")).first()
-    assert abs(mean_score - observed) <= 0.25 * observed
+    orders = known.groupBy("order_id").agg(F.min(F.struct("order_date", "user_id")).alias("o")).select("o.*")
+    buyers = orders.groupBy("user_id").agg(F.sort_array(F.collect_list("order_date")).alias("days"))
+    returned = F.datediff(F.get("days", F.lit(1)), F.get("days", F.lit(0))) <= models.REPEAT_DAYS
+    # Buyers that the model did not learn from, but whose time to return is over.
+    later = buyers.where((F.get("days", F.lit(0)) >= "2014-03-05") & (F.get("days", F.lit(0)) < "2014-09-15"))
+    labelled = later.select("user_id", F.coalesce(returned, F.lit(False)).cast("int").alias("label"))
+    scored = analytics.repeat_buyer_model(spark, root).join(labelled, "user_id")
+    mean_score, observed, returning = scored.agg(F.avg("repeat_probability"), F.avg("label"), F.sum("label")).first()
+    # Few buyers return, so the observed rate itself is known to about two standard errors.
+    assert abs(mean_score - observed) <= 2 * observed / returning**0.5
 
 
 def test_forecast_backtest_on_the_last_four_weeks(spark):

@@ -22,10 +22,10 @@ def _events(spark, seed, n=400):
     return spark.createDataFrame(rows, "g long, t timestamp, id long, v string")
 
 
-def test_with_previous_equals_window_lag_across_chunks(spark):
+def test_with_previous_equals_window_lag_across_ranges(spark):
     for seed in range(3):
         df = _events(spark, seed)
-        got = with_previous(df, ["g"], "t", "id", ["v"], rows_per_chunk=25).select(
+        got = with_previous(df, ["g"], "t", "id", ["v"], ranges=16).select(
             "id", "prev_id", "prev_t", "prev_v"
         )
         w = Window.partitionBy("g").orderBy("t", "id")
@@ -42,7 +42,7 @@ def test_with_previous_splits_a_burst_of_one_key(spark):
     rows = [(0, base + dt.timedelta(milliseconds=rng.randint(0, 120_000)), i, f"v{i % 3}") for i in range(300)]
     rows += [(rng.randint(1, 5), base + dt.timedelta(hours=rng.randint(0, 48)), 1000 + i, "w") for i in range(60)]
     df = spark.createDataFrame(rows, "g long, t timestamp, id long, v string")
-    got = with_previous(df, ["g"], "t", "id", ["v"], rows_per_chunk=10).select("id", "prev_id", "prev_v")
+    got = with_previous(df, ["g"], "t", "id", ["v"], ranges=36).select("id", "prev_id", "prev_v")
     w = Window.partitionBy("g").orderBy("t", "id")
     want = df.select("id", F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
@@ -53,7 +53,7 @@ def test_with_prefix_max_equals_brute_force(spark):
     # Made-up keys and values.
     rows = [(rng.randint(0, 300), rng.randint(0, 10_000)) for _ in range(500)]
     df = spark.createDataFrame(rows, "k long, x long")
-    got = sorted(map(tuple, with_prefix_max(df, "k", "x", "m", chunks=16).select("k", "x", "m").collect()))
+    got = sorted(map(tuple, with_prefix_max(df, "k", "x", "m", ranges=16).select("k", "x", "m").collect()))
     want = sorted((k, x, max((x2 for k2, x2 in rows if k2 < k), default=None)) for k, x in rows)
     assert got == want
 
@@ -117,7 +117,7 @@ def test_with_prefix_max_with_clustered_keys_and_outliers(spark):
     keys = [rng.randint(0, 2000) for _ in range(600)] + [10**15, 10**15, -(10**12)]
     rows = [(k, rng.choice([None, rng.randint(0, 10_000)])) for k in keys]
     df = spark.createDataFrame(rows, "k long, x long")
-    got = sorted(map(tuple, with_prefix_max(df, "k", "x", "m", chunks=32).select("k", "x", "m").collect()), key=repr)
+    got = sorted(map(tuple, with_prefix_max(df, "k", "x", "m", ranges=32).select("k", "x", "m").collect()), key=repr)
     want = sorted(
         ((k, x, max((x2 for k2, x2 in rows if k2 < k and x2 is not None), default=None)) for k, x in rows), key=repr
     )
