@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from plushlake.operators.joins import spread_join
 from plushlake.operators.ordering import earliest, latest, with_previous
+from plushlake.session import checkpoint_dir
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
@@ -37,20 +38,17 @@ def _visits(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return dated.join(ordered_sessions, "website_session_id", "left")
 
 
-def _conversions(visits: DataFrame) -> DataFrame:
-    """Per buyer: time and id of the first session that led to an order."""
-    return visits.where("ordered").groupBy("user_id").agg(
-        earliest([F.col("created_at"), F.col("website_session_id")], []).alias("conv")
-    )
+def channel_paths(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users' sessions up to the first that led to an order, whose time and id are in ``conv``."""
+    visits = _visits(sessions, orders)
+    place = F.struct("created_at", "website_session_id")
+    conversions = visits.where("ordered").groupBy("user_id").agg(F.min(place).alias("conv"))
+    path = spread_join(visits, conversions, "user_id", "website_session_id", "left")
+    return path.where(F.col("conv").isNull() | (place <= F.col("conv")))
 
 
-def channel_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def channel_transitions(path: DataFrame) -> DataFrame:
     """Counts of (from_state, to_state) transitions over all users' paths."""
-    visits = _visits(sessions, orders)
-    path = spread_join(visits, _conversions(visits), "user_id", "website_session_id", "left").where(
-        F.col("conv").isNull()
-        | (F.struct(F.col("created_at").alias("k0"), F.col("website_session_id").alias("k1")) <= F.col("conv"))
-    )
     steps = with_previous(path, ["user_id"], "created_at", "website_session_id", ["channel"])
     inner = steps.where(F.col("prev_website_session_id").isNotNull()).select(
         F.col("prev_channel").alias("from_state"), F.col("channel").alias("to_state")
@@ -111,12 +109,14 @@ def markov_channel_attribution(spark: SparkSession, sessions: DataFrame, orders:
     Conversions are converting paths; revenue is that of the orders placed in the converting
     sessions.
     """
+    checkpoint_dir(spark)
+    path = channel_paths(sessions, orders).checkpoint()
     # The channel rule has a fixed set of labels, so this is one row per pair of them.
-    rows = channel_transitions(sessions, orders).collect()
+    rows = channel_transitions(path).collect()
     counts = {(r["from_state"], r["to_state"]): r["transitions"] for r in rows}
     channels = sorted({s for pair in counts for s in pair} - {START, CONVERSION, NULL})
     conversions = sum(n for (_, b), n in counts.items() if b == CONVERSION)
-    converting = _conversions(_visits(sessions, orders)).select(F.col("conv.k1").alias("website_session_id")).distinct()
+    converting = path.where("website_session_id = conv.website_session_id").select("website_session_id").distinct()
     revenue = orders.join(converting, "website_session_id").agg(F.sum("gross_revenue")).first()[0] or 0.0
     states = [START, *channels, CONVERSION, NULL]
     if conversions == 0:

@@ -9,6 +9,8 @@ ranges of the sorted rows, stitched together by one row per range.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,22 +54,21 @@ def with_previous(
 
     Rows are ordered by ``(time_col, tie_col)`` within ``group``; both must be non-NULL and
     ``(group, time_col, tie_col)`` unique.  The sorted table is cut into ranges, so a large
-    group spans several.  A window inside each (group, range) finds most predecessors; the
-    first row there takes the group's last row of an earlier range.
+    group spans several.  A window inside each (group, range) finds most predecessors; only
+    the first row of a range may need the last row of the range before.
     """
     g = list(group)
-    cols = [time_col, tie_col, *carry]
-    ranged = _in_ranges(df, [*g, time_col, tie_col], ranges)
+    order, cols = [*g, time_col, tie_col], [time_col, tie_col, *carry]
+    ranged = _in_ranges(df, order, ranges)
     here = Window.partitionBy(*g, "_range").orderBy(time_col, tie_col)
-    row = F.struct(*cols)
-    local = ranged.withColumn("_before", F.lag(row).over(here))
-    # One row per (group, range): its last row, then that of the range before.
-    last = ranged.groupBy(*g, "_range").agg(F.max_by(row, F.struct(time_col, tie_col)).alias("_last"))
-    earlier = Window.partitionBy(*g).orderBy("_range")
-    carried = last.select(*g, "_range", F.lag("_last").over(earlier).alias("_carried")).where("_carried is not null")
-    before = F.coalesce("_before", "_carried")
-    return local.join(carried, [*g, "_range"], "left").select(
-        *df.columns, *[before[c].alias(f"prev_{c}") for c in cols]
+    # One row per range, so it is always small enough to be sent whole.
+    last = ranged.groupBy("_range").agg(F.max_by(F.struct(*dict.fromkeys([*g, *cols])), F.struct(*order)).alias("_last"))
+    carried = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carried"))
+    same_group = reduce(and_, [F.col(c).eqNullSafe(F.col("_carried")[c]) for c in g])
+    first_here = F.col("_before").isNull() & same_group
+    return ranged.withColumn("_before", F.lag(F.struct(*cols)).over(here)).join(F.broadcast(carried), "_range", "left").select(
+        *df.columns,
+        *[F.when(first_here, F.col("_carried")[c]).otherwise(F.col("_before")[c]).alias(f"prev_{c}") for c in cols],
     )
 
 

@@ -156,7 +156,7 @@ def test_markov_shared_path_splits_credit_by_removal_effect(spark):
     orders = spark.createDataFrame([(2, 50.0)], "website_session_id long, gross_revenue double")
     trans = {
         (r["from_state"], r["to_state"]): r["transitions"]
-        for r in attribution.channel_transitions(sessions, orders).collect()
+        for r in attribution.channel_transitions(attribution.channel_paths(sessions, orders)).collect()
     }
     assert trans == {("(start)", "a"): 2, ("a", "b"): 1, ("b", "(conversion)"): 1, ("a", "(null)"): 1}
     out = {r["channel"]: r for r in attribution.markov_channel_attribution(spark, sessions, orders).collect()}
