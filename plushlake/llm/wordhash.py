@@ -76,6 +76,8 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
 
     A text with fewer words has one run, its whole word sequence; without words it has none.
     """
+    if not len(words):
+        return words, np.zeros(len(bounds), np.int64)
     count = np.diff(bounds)
     runs = np.where(count >= width, count - width + 1, (count > 0).astype(np.int64))
     out_bounds = np.concatenate([[0], np.cumsum(runs)])
@@ -85,6 +87,6 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     for k in range(width):
         there = length > k
         at = np.where(there, first + k, 0)
-        total = total * FIRST + np.where(there, words[at] if len(words) else 0, 0)
+        total = total * FIRST + np.where(there, words[at], np.uint64(0))
         total ^= total >> np.uint64(29)
     return mix(total), out_bounds
