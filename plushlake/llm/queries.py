@@ -97,7 +97,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def join_similar(spark: SparkSession, root: str) -> DataFrame:
     """Documents linked by 85% equal runs of four words."""
     configure_session(spark)
-    return similar_documents.similar_documents(read_table(spark, root, "documents"), width=4, percent=85)
+    found = similar_documents.similar_documents(read_table(spark, root, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def parse_conversations(spark: SparkSession, root: str) -> DataFrame:

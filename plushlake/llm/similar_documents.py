@@ -109,13 +109,14 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row of ``documents``.
+    """doc_id, n_shingles, component_id and text_hash for every row of ``documents``, and stands (boolean).
 
     documents: doc_id, text.  A text's set holds the distinct runs of ``width`` words, A-Z
     lower-cased; a shorter text is one run, and a text without words (or NULL) has an empty set
     and links with nothing.  Texts link when their sets' intersection is at least ``percent``
     hundredths of their union.  component_id is the smallest doc_id reachable by links, itself
-    included; repeated rows each stay.
+    included; repeated rows each stay.  stands marks the text that stands for its group, and texts
+    that link with nothing; copies of it under the same doc_id are marked too.
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,22 +177,28 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
 
-    joined = kinds.select("set_id", "doc_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", component)
-    joined = saved(joined.select("set_id", "doc_id", "component"), "set-components")
-    smallest = saved(joined.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-documents")
-    by_set = saved(joined.join(smallest, "component").select("set_id", "component_id"), "set-documents")
+    joined = kinds.select("set_id", "doc_id", "text_hash").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", component)
+    joined = saved(joined.select("set_id", "doc_id", "text_hash", "component"), "set-components")
+    smallest = saved(joined.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("least")), "component-documents")
+    by_set = saved(joined.join(smallest, "component").select("set_id", "least"), "set-documents")
     own = F.when(F.col("n") > 0, F.col("set_id"))
-    return profiles.select("doc_id", F.col("n").alias("n_shingles"), own.alias("set_id")).join(by_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    return profiles.withColumn("set_id", own).join(by_set, "set_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("least.doc_id", "doc_id")).alias("component_id"),
+        "text_hash",
+        F.coalesce(F.struct("doc_id", "text_hash") == F.col("least"), F.lit(True)).alias("stands"),
     )
 
 
 def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates: of linked ones, the one with the smallest doc_id stays.
 
-    Of several rows with one doc_id, any one stays; rows without a doc_id all stay.
+    Of several equal texts under one doc_id, one row stays; different texts under one doc_id are
+    documents of their own.  Rows without a doc_id all stay.
     """
     found = similar_documents(documents, width, percent)
-    kept = saved(found.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    stay = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = ["doc_id", "text_hash"]
+    kept = saved(found.where("stands and doc_id is not null").select(key).distinct(), "kept-documents")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    stay = rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
     return stay.union(documents.where("doc_id is null"))
