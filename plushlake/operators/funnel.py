@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plushlake.functions.rules import CART_PAGE, PRODUCT_PAGES, safe_ratio
 from plushlake.operators.ordering import earliest, latest, with_previous
+from plushlake.session import work_root
 
 # Funnel flags per session: output column and the funnel step that sets it.
 STEP_FLAGS = (
@@ -295,8 +296,8 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
 def crawler_sessions(pageviews: DataFrame, threshold: int = 200) -> DataFrame:
     """Sessions with more than ``threshold`` distinct pageviews, with their span and URLs."""
     rows = _sessioned(pageviews)
-    # Each distinct count is its own two-level aggregate (per view or per URL, then per
-    # session), so no row expansion; the per-session results join one row to one row.
+    # Distinct counts are two-level aggregates (per view or per URL, then per session), so no
+    # row expansion.  Crawlers are few and found first; only their URLs are shuffled.
     views = (
         rows.groupBy("website_session_id", "website_pageview_id")
         .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
@@ -308,8 +309,13 @@ def crawler_sessions(pageviews: DataFrame, threshold: int = 200) -> DataFrame:
         )
         .where(F.col("pageviews") > threshold)
     )
+    # Written once, so that the join below is planned by its size.
+    path = f"{work_root(pageviews.sparkSession, 'crawler_sessions')}/sessions.parquet"
+    views.write.parquet(path)
+    views = pageviews.sparkSession.read.schema(views.schema).parquet(path)
     urls = (
         rows.select("website_session_id", "pageview_url")
+        .join(views.select("website_session_id"), "website_session_id", "left_semi")
         .distinct()
         .groupBy("website_session_id")
         .agg(F.count("pageview_url").alias("distinct_urls"))

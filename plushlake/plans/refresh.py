@@ -391,18 +391,16 @@ QUARANTINE_TABLE = "quarantine_created_at"
 
 
 def quarantine_unparseable(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_root: str) -> DataFrame:
-    """Publish rows whose ``created_at`` is present but not a time to their own table, and
-    every other row, unchanged, as the table's cleaned version ``<table>_valid``.
+    """Publish rows whose ``created_at`` is present but not a time to their own table.
+
+    Every other row passes on unchanged through the temporary view ``<table>_valid``, so no
+    table is written again for the sake of a few bad rows.
 
     Returns the published quarantine table (table name, id, raw text).
     """
     warehouse = Warehouse(spark, warehouse_root)
-
-    def clean(name: str) -> None:
-        valid, _ = split_unparseable(raw[name])
-        warehouse.load(f"{name}_valid", valid)
-
-    _in_parallel(clean, list(raw))
+    for name, df in raw.items():
+        split_unparseable(df)[0].createOrReplaceTempView(f"{name}_valid")
     warehouse.load(QUARANTINE_TABLE, unparseable_timestamps(raw))
     return warehouse.table(QUARANTINE_TABLE)
 

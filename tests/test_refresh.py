@@ -145,14 +145,13 @@ def test_seed_fails_on_missing_file_after_earlier_tables(spark, sf001, scratch):
 def test_quarantine_publishes_bad_rows_and_passes_valid_rows_unchanged(spark, odd, scratch):
     raw = RawTables(spark, odd).all()
     quarantined = refresh.quarantine_unparseable(spark, raw, f"{scratch}/w")
-    wh = Warehouse(spark, f"{scratch}/w")
     bad = {r["table_name"]: 0 for r in quarantined.collect()}
     for r in quarantined.collect():
         bad[r["table_name"]] += 1
     assert bad.get("website_sessions", 0) > 0
     for name, df in raw.items():
-        assert wh.table(f"{name}_valid").count() + bad.get(name, 0) == df.count()
-    valid = wh.table("shop_orders_valid")
+        assert spark.table(f"{name}_valid").count() + bad.get(name, 0) == df.count()
+    valid = spark.table("shop_orders_valid")
     assert _rows(valid.exceptAll(raw["shop_orders"])) == []
 
 
