@@ -1,9 +1,9 @@
 """Recovering the roles of a transcript's turns and rendering them in one chat format.
 
 A hidden Markov model has the roles as states.  It sees each turn's speaker marker, which may be
-missing, misspelt or wrong, and features of its lines.  What roles look like and follow each
-other is counted from the turns with known markers; Viterbi then finds the likeliest roles of a
-whole conversation.
+missing or misspelt, and features of its lines.  What roles look like and follow each other is
+counted from the turns with known markers; Viterbi then finds the likeliest roles of the others,
+given the known ones of the whole conversation.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ MARKERS = {
     "assistant": ("assistant", "ai", "bot", "gpt", "model", "agent", "answer", "a"),
 }
 MARKED_LINE = r"^\s*(?:#+\s*|\*\*|<\|)?([A-Za-z]{1,12})(?:\*\*|\|>)?\s*:(?:\*\*)?\s*"
-# How often a marker names the right speaker, at the start of a conversation and later.
-TRUSTED = 0.98
 # Conversations are decoded in stretches of so many turns, seeing some more on both sides.
 STRETCH, MARGIN = 10_000, 100
 
@@ -56,9 +54,8 @@ class RoleModel:
     looks: np.ndarray
 
     def decode(self, marked: list[int], features: list[int], begins: bool) -> np.ndarray:
-        """The likeliest roles of successive turns; ``marked`` is -1 without a marker."""
-        right, wrong = np.log(TRUSTED), np.log((1 - TRUSTED) / (len(ROLES) - 1))
-        signs = np.vstack([np.where(np.eye(len(ROLES), dtype=bool), right, wrong), np.zeros(len(ROLES))])
+        """The likeliest roles of successive turns; ``marked`` is a turn's known role, or -1."""
+        signs = np.vstack([np.where(np.eye(len(ROLES), dtype=bool), 0, -np.inf), np.zeros(len(ROLES))])
         seen = signs[marked] + self.looks[:, features].T
         best, came = seen[0] + (self.first if begins else 0), np.zeros(seen.shape, np.int64)
         for i in range(1, len(seen)):
