@@ -27,6 +27,8 @@ MARKERS = {
     "assistant": ("assistant", "ai", "bot", "gpt", "model", "agent", "answer", "a"),
 }
 MARKED_LINE = r"^\s*(?:#+\s*|\*\*|<\|)?([A-Za-z]{1,12})(?:\*\*|\|>)?\s*:(?:\*\*)?\s*"
+# Where a line begins that names its speaker.
+NEXT_MARKED = r"(?i)\n(?=\s*(?:#+\s*|\*\*|<\|)?(?:" + "|".join(n for names in MARKERS.values() for n in names) + r")(?:\*\*|\|>)?\s*:)"
 # Conversations are decoded in stretches of so many turns, seeing some more on both sides.
 STRETCH, MARGIN = 10_000, 100
 
@@ -37,6 +39,13 @@ def marked_role(marker: Column) -> Column:
     return F.coalesce(*[F.when(name.isin(*names), F.lit(role)) for role, names in MARKERS.items()])
 
 
+def split_turns(text: Column) -> Column:
+    """The turns of a text in which several lines name their speakers; else the text alone."""
+    parts = F.split(text, NEXT_MARKED, -1)
+    marked = F.size(F.filter(parts, lambda part: marked_role(F.regexp_extract(part, MARKED_LINE, 1)).isNotNull()))
+    return F.when(marked > 1, parts).otherwise(F.array(text))
+
+
 def line_features(text: Column) -> Column:
     """One number for the length, the lines and the last character of a turn."""
     length = F.least(F.floor(F.log2(F.length(text) + 1)), F.lit(15))
@@ -86,21 +95,26 @@ def fit_roles(turns: DataFrame) -> RoleModel:
 
 
 def parse_transcripts(turns: DataFrame) -> DataFrame:
-    """conv_id, turn, role and rendered for every row of ``turns``.
+    """conv_id, turn, role and rendered for every turn in ``turns``.
 
-    turns: conv_id, turn, role (the speaker marker as given), text.  A marker can also stand at
-    the start of the text, which then loses it.  rendered is the turn as ``<|role|>``, its text
+    turns: conv_id, turn, role (the speaker marker as given), text.  Where role names no speaker,
+    a marker can stand at the start of the text, which then loses it; a text with several marked
+    lines becomes a turn for each, under the same number.  rendered is the turn as ``<|role|>``, its text
     and ``<|end|>`` on lines of their own.  NULL text counts as empty; rows without a turn number
     come first, repeated numbers stay in the order of their text.  A conversation of more than
     STRETCH turns is decoded in stretches, each seeing MARGIN turns beyond its ends.
     """
     text = F.coalesce("text", F.lit(""))
-    inline = marked_role(F.regexp_extract(text, MARKED_LINE, 1))
-    body = F.when(inline.isNotNull(), F.regexp_replace(text, MARKED_LINE, "")).otherwise(text)
+    given = marked_role(F.col("role"))
     number = F.coalesce("turn", F.lit(-1)).cast("long")
-    seen = turns.select(
-        "conv_id", "turn", number.alias("number"), F.coalesce(marked_role(F.col("role")), inline).alias("marked"),
-        line_features(body).alias("features"), body.alias("body"),
+    parts = turns.select(
+        "conv_id", "turn", number.alias("number"), given.alias("given"), text.alias("text"),
+        F.posexplode(F.when(given.isNull(), split_turns(text)).otherwise(F.array(text))).alias("part", "said"),
+    )
+    inline = F.when(F.col("given").isNull(), marked_role(F.regexp_extract("said", MARKED_LINE, 1)))
+    body = F.when(inline.isNotNull(), F.regexp_replace("said", MARKED_LINE, "")).otherwise(F.col("said"))
+    seen = parts.select(
+        "conv_id", "turn", "number", "text", "part", F.coalesce("given", inline).alias("marked"), line_features(body).alias("features"), body.alias("body"),
     )
     model = fit_roles(seen.select("conv_id", F.col("number").alias("turn"), "marked", "features"))
     own = F.floor(F.col("number") / STRETCH)
@@ -118,7 +132,7 @@ def parse_transcripts(turns: DataFrame) -> DataFrame:
             yield from rows.select(["conv_id", "turn", "role", "body"]).to_batches()
 
     types = {f.name: f.dataType.simpleString() for f in turns.schema}
-    sorted_turns = stretches.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", "number", "body")
+    sorted_turns = stretches.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", "number", "text", "part")
     rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "body", F.lit("\n<|end|>\n"))
     return sorted_turns.mapInArrow(decode, f"conv_id {types['conv_id']}, turn {types['turn']}, role string, body string").select(
         "conv_id", "turn", "role", rendered.alias("rendered")
