@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plushlake.llm.storage import saved
 from plushlake.llm.tiles import groups
 
 ROLES = ("system", "user", "assistant")
@@ -29,7 +30,7 @@ MARKERS = {
 MARKED_LINE = r"^\s*(?:#+\s*|\*\*|<\|)?([A-Za-z]{1,12})(?:\*\*|\|>)?\s*:(?:\*\*)?\s*"
 # Where a line begins that names its speaker.
 NEXT_MARKED = r"(?i)\n(?=\s*(?:#+\s*|\*\*|<\|)?(?:" + "|".join(n for names in MARKERS.values() for n in names) + r")(?:\*\*|\|>)?\s*:)"
-# Conversations are decoded in stretches of so many turns, seeing some more on both sides.
+# Rows of the sorted table are decoded in stretches of so many, seeing some more on both sides.
 STRETCH, MARGIN = 10_000, 100
 
 
@@ -78,15 +79,39 @@ class RoleModel:
         return path
 
 
-def fit_roles(turns: DataFrame) -> RoleModel:
-    """Count from turns (conv_id, turn, marked, features) with known markers; every event once more than seen."""
+def in_stretches(turns: DataFrame) -> DataFrame:
+    """Deal the rows, sorted by conv_id, number, text and part, out to stretches of STRETCH rows.
+
+    Adds place (in the whole order), own (the row's stretch) and stretch: rows within MARGIN of
+    another stretch are there too.  Only row counts decide, so a conversation of any length, also
+    one without turn numbers, becomes many stretches.
+    """
+    order = ["conv_id", "number", "text", "id", "part"]
+    ranges = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The id tells equal rows apart, so that they too can be dealt out.
+    ranged = turns.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    ranged = saved(ranged.drop("id", "text").withColumns({"range": F.spark_partition_id(), "at": F.monotonically_increasing_id()}), "sorted-turns")
+    # One row per range, so it is always small enough to be sent whole.
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.min("at").alias("start"))
+    earlier = F.coalesce(F.sum("rows").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = ranged.join(F.broadcast(sizes.select("range", (earlier - F.col("start")).alias("shift"))), "range")
+    placed = placed.withColumn("place", F.col("at") + F.col("shift")).drop("range", "at", "shift")
+    own, before, after = (F.floor(F.greatest(F.col("place") + shift, F.lit(0)) / STRETCH) for shift in (0, -MARGIN, MARGIN))
+    return placed.withColumns({"own": own, "stretch": F.explode(F.array_distinct(F.array(before, own, after)))})
+
+
+def fit_roles(stretches: DataFrame) -> RoleModel:
+    """Count from the turns with known markers in ``stretches``; every event once more than seen."""
     place = {role: i for i, role in enumerate(ROLES)}
     first, after, looks = np.ones(3), np.ones((3, 3)), np.ones((3, 128))
-    for role, features, n in turns.where("marked is not null").groupBy("marked", "features").count().collect():
+    for role, features, n in stretches.where("marked is not null and own = stretch").groupBy("marked", "features").count().collect():
         looks[place[role], features] += n
-    before = F.lag("marked").over(Window.partitionBy("conv_id", F.floor(F.col("turn") / STRETCH)).orderBy("turn"))
-    steps = turns.select("turn", "marked", before.alias("before")).groupBy("before", "marked", (F.col("turn") == 0).alias("begins")).count()
-    for row in steps.where("marked is not null").collect():
+    before = F.lag(F.struct("conv_id", "marked")).over(Window.partitionBy("stretch").orderBy("place"))
+    follows = F.col("before").isNotNull() & F.col("before.conv_id").eqNullSafe(F.col("conv_id"))
+    steps = stretches.select("conv_id", "number", "marked", "own", "stretch", before.alias("before")).where("marked is not null and own = stretch")
+    begins = ~F.coalesce(follows, F.lit(False)) & (F.col("number") <= 0)
+    steps = steps.groupBy(F.when(follows, F.col("before.marked")).alias("before"), "marked", begins.alias("begins")).count()
+    for row in steps.collect():
         if row["before"] is not None:
             after[place[row["before"]], place[row["marked"]]] += row["count"]
         elif row["begins"]:
@@ -99,41 +124,40 @@ def parse_transcripts(turns: DataFrame) -> DataFrame:
 
     turns: conv_id, turn, role (the speaker marker as given), text.  Where role names no speaker,
     a marker can stand at the start of the text, which then loses it; a text with several marked
-    lines becomes a turn for each, under the same number.  rendered is the turn as ``<|role|>``, its text
-    and ``<|end|>`` on lines of their own.  NULL text counts as empty; rows without a turn number
-    come first, repeated numbers stay in the order of their text.  A conversation of more than
-    STRETCH turns is decoded in stretches, each seeing MARGIN turns beyond its ends.
+    lines becomes a turn for each, under the same number.  rendered is the turn as ``<|role|>``,
+    its text and ``<|end|>`` on lines of their own.  NULL text counts as empty; rows without a
+    turn number come first, repeated numbers stay in the order of their text.  Roles are decoded in
+    stretches of STRETCH rows, each seeing MARGIN rows beyond its ends.
     """
     text = F.coalesce("text", F.lit(""))
     given = marked_role(F.col("role"))
     number = F.coalesce("turn", F.lit(-1)).cast("long")
     parts = turns.select(
-        "conv_id", "turn", number.alias("number"), given.alias("given"), text.alias("text"),
+        "conv_id", "turn", number.alias("number"), given.alias("given"), text.alias("text"), F.monotonically_increasing_id().alias("id"),
         F.posexplode(F.when(given.isNull(), split_turns(text)).otherwise(F.array(text))).alias("part", "said"),
     )
     inline = F.when(F.col("given").isNull(), marked_role(F.regexp_extract("said", MARKED_LINE, 1)))
     body = F.when(inline.isNotNull(), F.regexp_replace("said", MARKED_LINE, "")).otherwise(F.col("said"))
     seen = parts.select(
-        "conv_id", "turn", "number", "text", "part", F.coalesce("given", inline).alias("marked"), line_features(body).alias("features"), body.alias("body"),
+        "conv_id", "turn", "number", "text", "id", "part", F.coalesce("given", inline).alias("marked"), line_features(body).alias("features"), body.alias("body"),
     )
-    model = fit_roles(seen.select("conv_id", F.col("number").alias("turn"), "marked", "features"))
-    own = F.floor(F.col("number") / STRETCH)
-    near = F.array_distinct(F.array(F.floor((F.col("number") - MARGIN) / STRETCH), own, F.floor((F.col("number") + MARGIN) / STRETCH)))
-    stretches = seen.withColumns({"own": own, "stretch": F.explode(near)})
+    stretches = in_stretches(seen)
+    model = fit_roles(stretches)
     place = {role: i for i, role in enumerate(ROLES)}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["conv_id", "stretch"]):
-            marked = [place.get(m, -1) for m in group["marked"].to_pylist()]
-            begins = group["number"][0].as_py() <= 0
-            path = model.decode(marked, group["features"].to_pylist(), begins)
-            role = pa.array([ROLES[i] for i in path])
+        for group in groups(batches, ["stretch"]):
+            marked, features = [place.get(m, -1) for m in group["marked"].to_pylist()], group["features"].to_pylist()
+            number, conversation = group["number"].to_pylist(), group["conv_id"].to_pylist()
+            starts = [i for i in range(len(marked)) if i == 0 or conversation[i] != conversation[i - 1]]
+            paths = [model.decode(marked[i:j], features[i:j], number[i] <= 0) for i, j in zip(starts, [*starts[1:], len(marked)])]
+            role = pa.array([ROLES[i] for i in np.concatenate(paths)])
             rows = group.append_column("role", role).filter(pc.equal(group["own"], group["stretch"]))
             yield from rows.select(["conv_id", "turn", "role", "body"]).to_batches()
 
     types = {f.name: f.dataType.simpleString() for f in turns.schema}
-    sorted_turns = stretches.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", "number", "text", "part")
     rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "body", F.lit("\n<|end|>\n"))
+    sorted_turns = stretches.repartition("stretch").sortWithinPartitions("stretch", "place")
     return sorted_turns.mapInArrow(decode, f"conv_id {types['conv_id']}, turn {types['turn']}, role string, body string").select(
         "conv_id", "turn", "role", rendered.alias("rendered")
     )
