@@ -1,7 +1,9 @@
 """Sampling documents so that their tokens meet target shares, by iterative proportional fitting.
 
 Tokens are summed by cell (source, language, topic).  The cells' weights are raked: scaled to
-the target shares of one dimension after another until all hold together.  A document is then
+the target shares of one dimension after another until all hold together.  No cell can give more
+tokens than it has; others of the same source, language or topic take over what it lacks, and where
+these don't suffice the whole sample gets smaller, so that it keeps its shares.  A document is then
 kept with the probability that turns its cell's tokens into its weight.  Everything runs as
 DataFrame expressions; only cells, never documents, are raked.
 """
@@ -30,27 +32,57 @@ def text_topic(text: Column, patterns: dict[str, str] = TOPIC_PATTERNS) -> Colum
     return F.coalesce(*[F.when(text.rlike(p), F.lit(name)) for name, p in patterns.items()], F.lit("prose"))
 
 
-def rake(cells: DataFrame, rounds: int = 12, tolerance: float = 1e-3) -> DataFrame:
+def rake(cells: DataFrame, rounds: int = 12, tolerance: float = 1e-3) -> tuple[DataFrame, float]:
     """Fit column ``weight`` to the targets in ``target_<dimension>``, starting from ``tokens``.
 
-    Targets are shares of each cell's value in that dimension.  Stops when no value is off its
-    target by more than ``tolerance`` of it, or after ``rounds`` passes over all dimensions,
-    where targets contradict each other.
+    Targets are shares of each cell's value in that dimension; no weight gets above the cell's
+    ``room``.  Stops when no value is off its target by more than ``tolerance`` of it, or after
+    ``rounds`` passes over all dimensions, where targets contradict each other or the room is too
+    small.  Also returns how far the worst value is off.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    fitted, worst = cells.withColumn("free", F.col("tokens").cast("double")), 0.0
     for done in range(1, rounds + 1):
         for d in DIMENSIONS:
-            share = F.sum("weight").over(Window.partitionBy(d))
-            fitted = fitted.withColumn("weight", F.coalesce(F.col("weight") * F.try_divide(F.col(f"target_{d}"), share), F.lit(0.0)))
+            # With the cells in the order in which a growing factor fills them, the factor that meets
+            # the target is the largest of those that result if the first 0, 1, 2... are full.
+            filling = Window.partitionBy(d).orderBy(F.try_divide("room", "free"), *DIMENSIONS)
+            full = F.coalesce(F.sum("room").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+            rest = F.sum("free").over(filling.rowsBetween(0, Window.unboundedFollowing))
+            fitted = fitted.withColumn("factor", F.try_divide(F.col(f"target_{d}") - full, rest))
+            factor = F.max("factor").over(Window.partitionBy(d))
+            fitted = fitted.withColumn("free", F.coalesce(F.col("free") * factor, F.lit(0.0))).drop("factor")
         if done % 4 == 0 or done == rounds:
             fitted = saved(fitted, "raked-cells")
-            off = [
-                fitted.groupBy(d).agg(F.abs(F.try_divide(F.sum("weight"), F.first(f"target_{d}")) - 1).alias("off")) for d in DIMENSIONS[:-1]
-            ]
-            worst = off[0].select("off").union(off[1].select("off")).agg(F.max("off")).first()[0]
-            if worst is None or worst <= tolerance:
+            weighed = fitted.withColumn("weight", F.least("free", "room"))
+            off = [weighed.groupBy(d).agg(F.abs(F.try_divide(F.sum("weight"), F.first(f"target_{d}")) - 1).alias("off")).select("off") for d in DIMENSIONS]
+            worst = off[0].union(off[1]).union(off[2]).agg(F.max("off")).first()[0] or 0.0
+            if worst <= tolerance:
                 break
-    return fitted
+    return fitted.withColumn("weight", F.least("free", "room")).drop("free"), worst
+
+
+def fit_sample(cells: DataFrame, share: float, tolerance: float = 0.01) -> DataFrame:
+    """``cells`` with ``rate``, the part of each that a sample of up to ``share`` of all tokens keeps.
+
+    The sample is as large as the scarcest source, language or topic allows, and gets smaller still
+    while that brings it nearer to its targets.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    scarce = [
+        cells.groupBy(d).agg(F.try_divide(F.sum("tokens"), F.first(f"target_{d}") * total).alias("most")).where("most > 0").agg(F.min("most")).first()[0]
+        for d in DIMENSIONS
+    ]
+    size, best = min([share, *[s for s in scarce if s is not None]]), None
+    for _ in range(6):
+        fitted, off = rake(cells.withColumn("room", F.col("tokens") / F.lit(max(total, 1) * size)))
+        if best is None or off < best[1] / 2:
+            best = fitted.withColumn("rate", F.coalesce(F.least(F.lit(1.0), F.try_divide("weight", "room")), F.lit(1.0))), off
+        else:
+            break
+        if off <= tolerance:
+            break
+        size *= 0.85
+    return best[0]
 
 
 def mix_documents(
@@ -59,8 +91,8 @@ def mix_documents(
     """Every document with tokens, mix_topic, keep_probability and sampled (boolean).
 
     ``exponents`` temper the present token shares of source, language and topic to targets (the share to
-    that power, rescaled: 1 keeps it, 0 makes all values equal).  ``share`` of all tokens is sampled where every cell has
-    enough; a cell that falls short is kept whole.  The draw is a hash of doc_id, text and ``seed``, so reruns
+    that power, rescaled: 1 keeps it, 0 makes all values equal).  ``share`` of all tokens is sampled where every
+    source, language and topic has enough for its target, else as much as meets the targets.  The draw is a hash of doc_id, text and ``seed``, so reruns
     agree and exact repeats share their fate.  NULL is a value of its own in each dimension.
     Texts without words have no tokens and are kept like their cell; a cell without any tokens
     is kept whole.  Columns of
@@ -93,10 +125,8 @@ def _rated(
         sizes = cells.groupBy(d).agg(F.pow(F.sum("tokens").cast("double"), F.lit(exponent)).alias("size"))
         total = sizes.agg(F.sum("size")).first()[0] or 1.0
         cells = cells.join(sizes.select(d, (F.col("size") / total).alias(f"target_{d}")), d)
-    fitted = rake(saved(cells, "mix-targets"))
-    total = fitted.agg(F.sum("tokens")).first()[0] or 0
-    rate = F.least(F.lit(1.0), F.coalesce(F.try_divide("weight", "tokens") * total * share, F.lit(1.0)))
-    rates = saved(fitted.select(*[F.col(d).alias(names[d]) for d in DIMENSIONS], rate.alias("keep_probability")), "mix-rates")
+    fitted = fit_sample(saved(cells, "mix-targets"), share)
+    rates = saved(fitted.select(*[F.col(d).alias(names[d]) for d in DIMENSIONS], F.col("rate").alias("keep_probability")), "mix-rates")
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return (
         documents.select(F.struct("*").alias("row"), draw.alias("draw"), *[c.alias(n) for n, c in marked.items()])

@@ -65,6 +65,16 @@ def test_sample_meets_targets(spark, documents):
     assert kept == pytest.approx(0.1, abs=0.03)
 
 
+def test_scarce_values_keep_the_sample_at_its_targets(spark, documents):
+    mixed = mixing.mix_documents(documents, F.lit("all"), exponents=(0.0, 0.0, 1.0)).cache()
+    for dimension in ("lang", "source"):
+        low, high = sorted(r[1] for r in mixed.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("keep_probability"))).collect())
+        assert high / low == pytest.approx(1, abs=0.01)
+    # A tenth of the tokens is from the small source, which is to be half of the sample.
+    kept = mixed.agg(F.sum(F.col("tokens") * F.col("keep_probability")) / F.sum("tokens")).first()[0]
+    assert 0.12 < kept < 0.21
+
+
 def test_sample_of_odd_rows(spark, documents):
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "", "en", "x", 1), (1, "", "en", "x", 1), (2, " a" * 100_000, None, "x", 2)], documents.schema)
     assert mixing.sample_documents(odd, mixing.text_topic(F.col("text")), share=1.0, exponents=(1, 1, 1)).count() == 4
