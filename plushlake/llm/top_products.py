@@ -52,7 +52,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
 
     vectors: vec_id, embedding.  Components x count as floor(scale * x); the score is their
     inner product, ties go to the smaller vec_id.  Candidates are all vectors but the query's
-    own vec_id, of the same length.  Vectors that are NULL or hold NULL or non-finite
+    own vec_id, of the same length; empty vectors score 0 with each other.  Vectors that are NULL or hold NULL or non-finite
     components, or such too large for 64-bit scores, take no part; exactly repeated rows count
     once.
     """
@@ -82,7 +82,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
         for batch in batches:
             for tile in batch.to_pylist():
                 ids, query_ids = (np.frombuffer(tile[c], "<i8") for c in ("ids", "query_ids"))
-                parts, query_parts = (np.frombuffer(tile[c], "<i8").reshape(-1, tile["length"]) for c in ("parts", "query_parts"))
+                parts, query_parts = (np.frombuffer(tile[c], "<i8").reshape(n, tile["length"]) for c, n in (("parts", len(ids)), ("query_parts", len(query_ids))))
                 order = np.argsort(ids, kind="stable")
                 ids, parts = ids[order], parts[order]
                 scores = _products(query_parts, parts)

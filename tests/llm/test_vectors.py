@@ -64,6 +64,12 @@ def test_top_products_equal_brute_force(spark, rows):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_empty_vectors_as_queries(spark):
+    rows = [(50, [], 1, 0), (100, [], 1, 0), (7, [], 1, 0), (150, [1.0, 2.0], 1, 0), (8, [1.0, 0.0], 1, 0)]
+    found = top_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0, scale=1).collect()
+    assert {tuple(r) for r in found} == {(50, 1, 7, 0), (50, 2, 100, 0), (100, 1, 7, 0), (100, 2, 50, 0), (150, 1, 8, 1)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert link_vectors(none).count() == 0 and top_products(none, F.col("vec_id") % 50 == 0).count() == 0
