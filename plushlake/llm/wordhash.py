@@ -1,6 +1,7 @@
 """Vectorised word and shingle hashes of text columns, on the bytes of an Arrow array.
 
-A word is a run of bytes other than space and tab to carriage return, with A-Z lower-cased.
+A word is a run of bytes other than space and tab to carriage return, with A-Z lower-cased unless
+``CASED_VALUES`` are asked for.
 All words of a batch are hashed together, so there is no Python step per word.
 """
 
@@ -24,14 +25,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(cased: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
-    values[65:91] = values[97:123]
+    if not cased:
+        values[65:91] = values[97:123]
     values[[32, *range(9, 14)]] = 0
     return values
 
 
-BYTE_VALUES = _byte_values()
+BYTE_VALUES, CASED_VALUES = _byte_values(cased=False), _byte_values(cased=True)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,9 +55,9 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, byte_values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and for each text where its words begin (one more at the end)."""
-    values = BYTE_VALUES[raw]
+    values = byte_values[raw]
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
