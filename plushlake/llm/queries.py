@@ -13,6 +13,7 @@ from plushlake.llm import (
     mixing,
     piece_encoder,
     quality,
+    repeated_passages,
     similar_documents,
     token_store,
     top_products,
@@ -123,3 +124,10 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document before and after cutting passages of 20 words that occur earlier."""
+    configure_session(spark)
+    found = repeated_passages.drop_repeated_passages(read_table(spark, root, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
