@@ -3,8 +3,9 @@
 Of every window of so many words, one short phrase is chosen by its hash, so equal windows
 choose the same phrase.  Phrases chosen more than once confirm where passages may recur.  Texts are
 then streamed, a few at a time, through automata compiled from the recurring phrases among them, which
-locate every occurrence.  Only windows around these are compared across the corpus: all but the
-first of equal ones are cut out.
+locate every occurrence.  Only windows around these are compared across the corpus, first in spans of
+those that choose the same phrase, then, where different spans choose one phrase, one by one: all but
+the first of equal ones are cut out.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plushlake.llm.storage import saved
-from plushlake.llm.wordhash import CASED_VALUES, chunks, shingle_hashes, word_hashes
+from plushlake.llm.wordhash import BASE, CASED_VALUES, FIRST, chunks, mix, word_hashes
 
-PHRASE = 8
+PHRASE = 7
 # Text bytes streamed together, and phrases in one automaton; both bound memory.
 TEXT_BYTES = 2 << 20
 SHARD = 30_000
@@ -37,6 +38,18 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:])
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` successive words, put together from runs of 1, 2, 4... words."""
+    run, size, total, covered = words, 1, words[:0], 0
+    while size <= width:
+        if width & size:
+            rest = run[covered:]
+            total = mix(total[: len(rest)] * FIRST + rest[: len(total)]) if covered else run
+            covered += size
+        run, size = mix(run[:-size] * FIRST + run[size:]), 2 * size
+    return total
+
+
 class Windows:
     """Hashes of the windows of several texts, and of the phrase that each window chooses."""
 
@@ -49,7 +62,7 @@ class Windows:
         self.inside = np.arange(len(words)) + window <= bounds[self.text + 1]
         self.phrases = np.zeros(0, np.uint64)
         if self.inside.any():
-            self.phrases = shingle_hashes(words, np.array([0, len(words)]), PHRASE)[0]
+            self.phrases = run_hashes(words, PHRASE)
             self.least = sliding(self.phrases, self.choices, np.minimum)
 
     def chosen(self) -> np.ndarray:
@@ -66,8 +79,16 @@ class Windows:
         there[located] = self.phrases[located]
         return np.flatnonzero((sliding(there, self.choices, np.minimum) == self.least) & self.inside[: len(self.least)])
 
-    def hashes(self, begins: np.ndarray) -> np.ndarray:
-        return shingle_hashes(self.words, np.array([0, len(self.words)]), self.window)[0][begins]
+    def spans(self, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Successive windows that choose the same phrase: first place in ``begins`` and hash of each
+        such span, and the hashes of all windows.
+        """
+        hashes = run_hashes(self.words, self.window)[begins]
+        least, text = self.least[begins], self.text[begins]
+        goes_on = (np.diff(begins) == 1) & (least[1:] == least[:-1]) & (text[1:] == text[:-1])
+        first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+        within = np.arange(len(begins)) - np.repeat(first, np.diff(np.append(first, len(begins))))
+        return first, mix(np.add.reduceat(mix(hashes + within.astype(np.uint64) * BASE), first)), hashes
 
 
 def locate(texts: list[list[bytes]], phrases: list[bytes]) -> np.ndarray:
@@ -107,8 +128,8 @@ def chosen_phrases(documents: DataFrame, window: int) -> DataFrame:
     return documents.select(*_keys(), "text").mapInArrow(rows, "number long, version int, phrase long")
 
 
-def recurring_windows(documents: DataFrame, recurring: DataFrame, window: int) -> DataFrame:
-    """number, version, start and hash of the windows around every recurring phrase.
+def recurring_spans(documents: DataFrame, recurring: DataFrame, window: int) -> DataFrame:
+    """number, version, start, hash, phrase and windows (their hashes) of the spans around recurring phrases.
 
     recurring: number, version and phrases, the hashes of the recurring phrases of that text.
     """
@@ -125,23 +146,39 @@ def recurring_windows(documents: DataFrame, recurring: DataFrame, window: int) -
                 located = locate(texts, list({b" ".join(words[i : i + PHRASE]) for i in begins.tolist()}))
                 starts = windows.around(located) if len(located) else located
                 if len(starts):
-                    text = windows.text[starts]
-                    hashes = windows.hashes(starts).view(np.int64)
-                    columns = [part.column(0).take(pa.array(text)), part.column(1).take(pa.array(text)), pa.array((starts - windows.bounds[text]).astype(np.int32)), pa.array(hashes)]
-                    yield pa.RecordBatch.from_arrays(columns, ["number", "version", "start", "hash"])
+                    spans, span_hashes, hashes = windows.spans(starts)
+                    text = windows.text[starts[spans]]
+                    columns = [
+                        part.column(0).take(pa.array(text)), part.column(1).take(pa.array(text)),
+                        pa.array((starts[spans] - windows.bounds[text]).astype(np.int32)), pa.array(span_hashes.view(np.int64)),
+                        pa.array(windows.least[starts[spans]].view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(spans, len(starts)).astype(np.int32)), pa.array(hashes.view(np.int64))),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["number", "version", "start", "hash", "phrase", "windows"])
 
     texts = documents.where("text is not null").select(*_keys(), "text").join(recurring, ["number", "version"])
-    return texts.select("number", "version", "text", "phrases").mapInArrow(rows, "number long, version int, start int, hash long")
+    schema = "number long, version int, start int, hash long, phrase long, windows array<long>"
+    return texts.select("number", "version", "text", "phrases").mapInArrow(rows, schema)
+
 
+def later_than_first(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows of ``places`` (number, version, start, hash) that come after the first of their hash."""
+    repeated = firsts.where("first < last").select("hash", "first")
+    return places.join(repeated, "hash").where(F.struct("number", "version", "start") > F.col("first")).drop("hash", "first")
 
-def cut(text: str | None, starts: list[int] | None, window: int) -> tuple[int, int, str]:
-    """Number of words, number cut out, and the words kept, joined by one space."""
+
+def cut(text: str | None, spans: list[dict] | None, window: int) -> tuple[int, int, str]:
+    """Number of words, number cut out, and the words kept, joined by one space.
+
+    spans: start of each span of windows to cut out, and n, its number of windows.
+    """
     words = (text or "").encode().split()
-    if not starts:
+    if not spans:
         return len(words), 0, b" ".join(words).decode()
     edges = np.zeros(len(words) + 1, np.int64)
-    edges[starts] += 1
-    np.subtract.at(edges, np.array(starts) + window, 1)
+    starts, sizes = (np.array([s[c] for s in spans]) for c in ("start", "n"))
+    np.add.at(edges, starts, 1)
+    np.subtract.at(edges, starts + sizes - 1 + window, 1)
     keep = np.cumsum(edges[:-1]) == 0
     return len(words), int((~keep).sum()), b" ".join([w for w, k in zip(words, keep) if k]).decode()
 
@@ -159,11 +196,20 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     chosen = saved(chosen_phrases(documents, window), "chosen-phrases")
     repeated = chosen.groupBy("phrase").count().where("count > 1").select("phrase")
     recurring = chosen.join(repeated, "phrase").groupBy("number", "version").agg(F.collect_set("phrase").alias("phrases"))
-    found = saved(recurring_windows(documents, recurring, window), "recurring-windows")
+    spans = saved(recurring_spans(documents, recurring, window), "recurring-spans")
     place = F.struct("number", "version", "start")
-    first = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("hash", "first")
-    later = found.join(first, "hash").where(place > F.col("first"))
-    starts = later.groupBy("number", "version").agg(F.collect_set("start").alias("starts"))
+    bounds = F.min(place).alias("first"), F.max(place).alias("last")
+    kinds = saved(spans.groupBy("hash").agg(*bounds, F.any_value("phrase").alias("phrase"), F.any_value("windows").alias("windows")), "different-spans")
+    later = later_than_first(spans.select("number", "version", "start", "hash", F.size("windows").alias("n")), kinds)
+    # The first of all equal windows lies in a span that is the first of its kind, so these suffice.  Other
+    # windows are equal to one of theirs only if their spans choose the same phrase, or are the same.
+    several = kinds.groupBy("phrase").count().where("count > 1").select("phrase", F.lit(True).alias("several"))
+    periodic = F.size(F.array_distinct("windows")) < F.size("windows")
+    singles = kinds.join(several, "phrase", "left").where(F.col("several") | periodic).select("first.number", "first.version", "first.start", F.posexplode("windows").alias("at", "hash"))
+    singles = singles.select("number", "version", (F.col("start") + F.col("at")).alias("start"), "hash", F.lit(1).alias("n"))
+    singles = saved(singles, "single-windows")
+    later = later.union(later_than_first(singles, singles.groupBy("hash").agg(*bounds)).select(later.columns))
+    cuts = later.groupBy("number", "version").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,5 +217,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
             counted = [pa.array([r[i] for r in results], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.string()])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *counted], ["doc_id", "n_words", "n_removed", "kept"])
 
-    texts = documents.select("doc_id", "text", *_keys()).join(starts, ["number", "version"], "left")
-    return texts.select("doc_id", "text", "starts").mapInArrow(rows, "doc_id long, n_words long, n_removed long, kept string")
+    texts = documents.select("doc_id", "text", *_keys()).join(cuts, ["number", "version"], "left")
+    return texts.select("doc_id", "text", "spans").mapInArrow(rows, "doc_id long, n_words long, n_removed long, kept string")
