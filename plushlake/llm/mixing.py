@@ -2,9 +2,9 @@
 
 Tokens are summed by cell (source, language, topic).  The cells' weights are raked: scaled to
 the target shares of one dimension after another until all hold together.  No cell can give more
-tokens than it has; others of the same source, language or topic take over what it lacks, and where
-these don't suffice the whole sample gets smaller, so that it keeps its shares.  A document is then
-kept with the probability that turns its cell's tokens into its weight.  Everything runs as
+tokens than it has; others of the same source, language or topic take over what it lacks.  A value that
+has too little for its target gives all of it, and the other values share out the rest, so a scarce
+one never makes the sample smaller.  A document is then kept with the probability that turns its cell's tokens into its weight.  Everything runs as
 DataFrame expressions; only cells, never documents, are raked.
 """
 
@@ -61,28 +61,35 @@ def rake(cells: DataFrame, rounds: int = 12, tolerance: float = 1e-3) -> tuple[D
     return fitted.withColumn("weight", F.least("free", "room")).drop("free"), worst
 
 
-def fit_sample(cells: DataFrame, share: float, tolerance: float = 0.01) -> DataFrame:
-    """``cells`` with ``rate``, the part of each that a sample of up to ``share`` of all tokens keeps.
+def filling_factor(parts: DataFrame, wanted: str, room: str) -> float:
+    """The factor by which ``wanted`` must grow to add up to 1, if no part gets above its ``room``."""
+    factor = 1.0
+    while True:
+        full = F.col(wanted) * factor >= F.col(room)
+        taken, rest = parts.agg(F.sum(F.when(full, F.col(room)).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col(wanted)))).first()
+        # Parts that are full stay so while the factor grows.
+        if not rest or (found := (1 - taken) / rest) <= factor * (1 + 1e-9):
+            return factor
+        factor = found
 
-    The sample is as large as the scarcest source, language or topic allows, and gets smaller still
-    while that brings it nearer to its targets.
-    """
+
+def within_supply(cells: DataFrame) -> DataFrame:
+    """``cells`` with targets that each source, language and topic can meet from its ``room``."""
+    for d in DIMENSIONS:
+        values = saved(cells.groupBy(d).agg(F.first(f"target_{d}").alias("wanted"), F.sum("room").alias("most")), "mix-supply")
+        met = values.select(d, F.least(F.col("wanted") * filling_factor(values, "wanted", "most"), "most").alias(f"target_{d}"))
+        cells = cells.drop(f"target_{d}").join(met, d)
+    return saved(cells, "mix-targets")
+
+
+def fit_sample(cells: DataFrame, share: float) -> DataFrame:
+    """``cells`` with ``rate``, the part of each that a sample of ``share`` of all tokens keeps."""
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    scarce = [
-        cells.groupBy(d).agg(F.try_divide(F.sum("tokens"), F.first(f"target_{d}") * total).alias("most")).where("most > 0").agg(F.min("most")).first()[0]
-        for d in DIMENSIONS
-    ]
-    size, best = min([share, *[s for s in scarce if s is not None]]), None
-    for _ in range(6):
-        fitted, off = rake(cells.withColumn("room", F.col("tokens") / F.lit(max(total, 1) * size)))
-        if best is None or off < best[1] / 2:
-            best = fitted.withColumn("rate", F.coalesce(F.least(F.lit(1.0), F.try_divide("weight", "room")), F.lit(1.0))), off
-        else:
-            break
-        if off <= tolerance:
-            break
-        size *= 0.85
-    return best[0]
+    fitted, _ = rake(within_supply(cells.withColumn("room", F.col("tokens") / F.lit(max(total, 1) * share))))
+    # Where the targets of several dimensions contradict each other, tokens may be left over.
+    fitted = saved(fitted, "fitted-cells")
+    weight = F.least(F.col("weight") * filling_factor(fitted, "weight", "room"), F.col("room"))
+    return fitted.withColumn("rate", F.coalesce(F.least(F.lit(1.0), F.try_divide(weight, "room")), F.lit(1.0)))
 
 
 def mix_documents(
@@ -91,9 +98,9 @@ def mix_documents(
     """Every document with tokens, mix_topic, keep_probability and sampled (boolean).
 
     ``exponents`` temper the present token shares of source, language and topic to targets (the share to
-    that power, rescaled: 1 keeps it, 0 makes all values equal).  ``share`` of all tokens is sampled where every
-    source, language and topic has enough for its target, else as much as meets the targets.  The draw is a hash of doc_id, text and ``seed``, so reruns
-    agree and exact repeats share their fate.  NULL is a value of its own in each dimension.
+    that power, rescaled: 1 keeps it, 0 makes all values equal).  ``share`` of all tokens is sampled.  A value
+    too scarce for its target is kept whole, and the others of its dimension take over the rest.
+    The draw is a hash of doc_id, text and ``seed``, so reruns agree and exact repeats share their fate.  NULL is a value of its own in each dimension.
     Texts without words have no tokens and are kept like their cell; a cell without any tokens
     is kept whole.  Columns of
     ``documents`` with these names are replaced.

@@ -65,14 +65,24 @@ def test_sample_meets_targets(spark, documents):
     assert kept == pytest.approx(0.1, abs=0.03)
 
 
-def test_scarce_values_keep_the_sample_at_its_targets(spark, documents):
-    mixed = mixing.mix_documents(documents, F.lit("all"), exponents=(0.0, 0.0, 1.0)).cache()
-    for dimension in ("lang", "source"):
-        low, high = sorted(r[1] for r in mixed.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("keep_probability"))).collect())
-        assert high / low == pytest.approx(1, abs=0.01)
-    # A tenth of the tokens is from the small source, which is to be half of the sample.
-    kept = mixed.agg(F.sum(F.col("tokens") * F.col("keep_probability")) / F.sum("tokens")).first()[0]
-    assert 0.12 < kept < 0.21
+def kept_share(mixed):
+    return mixed.agg(F.sum(F.col("tokens") * F.col("keep_probability")) / F.sum("tokens")).first()[0]
+
+
+def test_scarce_values_are_kept_whole(spark, documents):
+    mixed = mixing.mix_documents(documents, F.lit("all"), exponents=(0.0, 0.0, 1.0), share=0.7).cache()
+    # The small source has a tenth of the tokens, and is to be half of the sample.
+    assert mixed.where("source = 'small'").agg(F.min("keep_probability")).first()[0] == pytest.approx(1, abs=0.01)
+    assert kept_share(mixed) == pytest.approx(0.7, abs=0.01)
+    low, high = sorted(r[1] for r in mixed.groupBy("lang").agg(F.sum(F.col("tokens") * F.col("keep_probability"))).collect())
+    assert low / (low + high) == pytest.approx(1 / 3 / 0.7, abs=0.02)
+
+
+def test_a_stray_document_does_not_shrink_the_sample(spark, documents):
+    stray = spark.createDataFrame([(9999, "six words of a new language", "xx", "big", 0)], documents.schema)
+    before, after = (mixing.mix_documents(d, F.lit("all")) for d in (documents, documents.union(stray)))
+    assert kept_share(after) == pytest.approx(kept_share(before), rel=0.01) and kept_share(before) == pytest.approx(0.7, rel=0.01)
+    assert after.where("lang = 'xx'").first()["sampled"]
 
 
 def test_sample_of_odd_rows(spark, documents):
