@@ -40,6 +40,5 @@ def incremental_refresh(
     built = {name: written(name, update(old_marts[name], new, changed)) for name, update in incremental.REFRESHED.items()}
     marts = {name: mart for name, (_, mart) in built.items()}
     if not quality.failed_checks(quality.check_suite(marts)):
-        for name, (path, _) in built.items():
-            warehouse.publish(name, path)
+        warehouse.publish_together({name: (path, None) for name, (path, _) in built.items()})
     return reduce(DataFrame.union, [incremental.mart_changes(name, old_marts[name], mart) for name, mart in marts.items()])

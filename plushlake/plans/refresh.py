@@ -138,6 +138,8 @@ def _ingest(
     def load(t: str) -> tuple[str, int, str]:
         if f"ingest:{t}" in done:
             key, rows = done[f"ingest:{t}"]
+            # Another run may have published its own version since the stop.
+            warehouse.publish(t, done[f"load:{t}"][0], rows)
             return t, rows, key
         key = write_snapshot(extracted[t], archive_root, t, run_time)
         snapshot = spark.read.parquet(f"{archive_root.rstrip('/')}/{key}")
@@ -212,8 +214,13 @@ def publish_models(
     warehouse: Warehouse,
     journal: Journal | None = None,
     raw_rows: Mapping[str, int] | None = None,
+    all_or_none: bool = True,
 ) -> ModelBuild:
-    """Stage the raw tables, build the marts, check them and publish all of them or none."""
+    """Stage the raw tables, build the marts, check them and publish those that pass.
+
+    With ``all_or_none``, one failed check holds back all marts, so that readers never see marts of
+    different runs side by side.
+    """
     done = journal.done() if journal else {}
     views = stage_views(spark, raw)
     plans = mart_plans(views)
@@ -235,10 +242,9 @@ def publish_models(
     suite = quality.check_suite(built)
     results = suite.collect()  # five rows
     failed_models = {r["model"] for r in results if not r["passed"]}
-    # All marts or none: readers never see marts of different runs side by side.
-    if not failed_models:
-        for name in MART_NAMES:
-            warehouse.publish(name, staged[name], rows[name])
+    passing = [name for name in MART_NAMES if name not in failed_models]
+    if passing and not (all_or_none and failed_models):
+        warehouse.publish_together({name: (staged[name], rows[name]) for name in passing})
     failed = tuple(f"{r['model']}.{r['column_name']}.{r['check_name']}" for r in results if not r["passed"])
     counts = dict(raw_rows) if raw_rows else dict(_in_parallel(lambda t: (t, raw[t].count()), RAW_TABLES))
     staging_rows = {name: counts[table] for name, (table, _) in staging.STAGING_MODELS.items()}
@@ -246,14 +252,14 @@ def publish_models(
 
 
 def build_models(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_root: str) -> DataFrame:
-    """Stage the loaded raw tables, build the marts, check them and publish them if all pass.
+    """Stage the loaded raw tables, build the marts, check them and publish those that pass.
 
-    Returns the check report; if any check fails, no mart is published and all previous
-    versions stay current.  :func:`plushlake.operators.quality.require_passed` turns a
+    Returns the check report; the previous version of a mart with a failed check stays
+    current.  :func:`plushlake.operators.quality.require_passed` turns a
     failed report into an error for callers that must stop.
     """
     configure_session(spark)
-    return publish_models(spark, raw, Warehouse(spark, warehouse_root)).suite
+    return publish_models(spark, raw, Warehouse(spark, warehouse_root), all_or_none=False).suite
 
 
 def full_refresh(

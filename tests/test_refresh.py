@@ -111,6 +111,47 @@ def test_resume_after_a_stop_equals_a_clean_run(spark, sf001, scratch):
         assert os.listdir(f"{scratch}/a/raw/{t}") == ["20150320_0800.parquet"]
 
 
+def valid_tables(spark, root):
+    """Rows of the test folder on which every check passes."""
+    raw = RawTables(spark, root).all()
+    known = F.col("primary_product_id").between(1, 4) & F.to_timestamp("created_at").isNotNull() & (F.col("price_usd") > 0)
+    raw["shop_orders"] = raw["shop_orders"].where(F.col("created_at").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9:]{8}$")).where(known)
+    raw["order_items"] = raw["order_items"].where(F.col("product_id").between(1, 4) & (F.col("price_usd") > 0))
+    raw["website_sessions"] = raw["website_sessions"].where("device_type is not null")
+    return raw
+
+
+def test_resume_after_another_run_replaces_all_it_published(spark, sf001, scratch):
+    valid = valid_tables(spark, sf001)
+    tables = {name: df.limit(100) for name, df in valid.items()} | {"products": valid["products"]}
+    tables = {name: spark.createDataFrame(df.collect(), df.schema) for name, df in tables.items()}
+    doubled = {name: df.union(df) for name, df in tables.items()}
+    archive, warehouse = f"{scratch}/a", f"{scratch}/w"
+    journal = refresh.Journal(spark, warehouse, refresh.minute(RUN))
+    # The first run stops after three tables, and a later one on other input runs to its end.
+    refresh._ingest(spark, tables.get, archive, Warehouse(spark, warehouse), refresh.minute(RUN), RAW_TABLES[:3], journal)
+    refresh.full_refresh(spark, doubled.get, archive, warehouse, RUN + dt.timedelta(hours=1))
+    refresh.resume_full_refresh(spark, tables.get, archive, warehouse, RUN)
+    refresh.full_refresh(spark, tables.get, f"{scratch}/ca", f"{scratch}/cw", RUN)
+    resumed, clean = Warehouse(spark, warehouse), Warehouse(spark, f"{scratch}/cw")
+    assert set(resumed.current()) == set(clean.current()) == {*RAW_TABLES, *refresh.MART_NAMES}
+    for name in clean.current():
+        assert sorted(map(repr, resumed.table(name).collect())) == sorted(map(repr, clean.table(name).collect())), name
+    # Each run adds one record for all its marts.
+    assert len([f for f in os.listdir(f"{warehouse}/_published/{'+'.join(sorted(refresh.MART_NAMES))}")]) == 2
+
+
+def test_build_models_holds_back_only_failing_marts(spark, sf001, scratch):
+    raw = valid_tables(spark, sf001)
+    assert all(r["passed"] for r in refresh.build_models(spark, raw, f"{scratch}/w").collect())
+    before = Warehouse(spark, f"{scratch}/w").current()
+    raw["shop_orders"] = raw["shop_orders"].withColumn("created_at", F.lit(None).cast("string"))
+    report = refresh.build_models(spark, raw, f"{scratch}/w").collect()
+    assert {r["model"] for r in report if not r["passed"]} == {"mart_daily_orders"}
+    after = Warehouse(spark, f"{scratch}/w").current()
+    assert {name for name in refresh.MART_NAMES if before[name] == after[name]} == {"mart_daily_orders"}
+
+
 def test_build_models_returns_suite(spark, sf001, scratch):
     report = refresh.build_models(spark, RawTables(spark, sf001).all(), f"{scratch}/w")
     assert report.columns == ["model", "column_name", "check_name", "failures", "passed"]
