@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plushlake.plans import analytics, checks, marts, refresh, reports, rules, staging, upkeep
 from plushlake.streaming import jobs as streaming
+from plushlake.streaming import visits
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stg_orders": staging.stg_orders,
@@ -37,6 +38,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "repeat_purchase_by_cohort": reports.repeat_purchase_by_cohort,
     "visitor_retention_cohorts": reports.visitor_retention_cohorts,
     "days_between_orders": reports.days_between_orders,
+    "second_order_curve": reports.second_order_curve,
     "repeat_session_gap": reports.repeat_session_gap,
     "first_touch_attribution": reports.first_touch_attribution,
     "sessions_before_first_order": reports.sessions_before_first_order,
@@ -49,6 +51,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_page_clickthrough": reports.product_page_clickthrough,
     "pageviews_per_session": reports.pageviews_per_session,
     "session_duration": reports.session_duration,
+    "peak_open_sessions": reports.peak_open_sessions,
     "page_transitions": reports.page_transitions,
     "exit_pages": reports.exit_pages,
     "crawler_sessions": reports.crawler_sessions,
@@ -72,6 +75,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "unparseable_timestamps": refresh.unparseable_timestamps_job,
     "late_arrivals": reports.late_arrivals,
     "approx_monthly_unique_users": analytics.approx_monthly_unique_users,
+    "rolling_unique_visitors": analytics.rolling_unique_visitors,
     "approx_order_value_quantiles": analytics.approx_order_value_quantiles,
     "approx_session_duration_quantiles": analytics.approx_session_duration_quantiles,
     "conversion_propensity_model": analytics.conversion_propensity_model,
@@ -83,6 +87,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_traffic_summary": streaming.streaming_traffic_summary,
     "streaming_funnel_counts": streaming.streaming_funnel_counts,
     "streaming_session_activity": streaming.streaming_session_activity,
+    "streaming_visits": visits.streaming_visits,
     "ingest_tables": refresh.ingest_tables_job,
     "build_models": refresh.build_models_job,
     "full_refresh": refresh.full_refresh_job,
@@ -105,6 +110,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_raw_tables": upkeep.clean_raw_tables,
     "order_fact_table": upkeep.order_fact_table,
     "order_version_history": upkeep.order_version_history,
+    "refunds_with_order_as_of": upkeep.refunds_with_order_as_of,
     "materialize_view": refresh.materialize_views_job,
     "materialize_table": refresh.materialize_tables_job,
 }

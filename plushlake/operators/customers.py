@@ -188,3 +188,26 @@ def time_to_order(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         "f.website_session_id",
         (F.unix_timestamp("f.ordered_at") - F.unix_timestamp("f.started_at")).cast("long").alias("seconds_to_order"),
     )
+
+
+def second_order_curve(orders: DataFrame) -> DataFrame:
+    """Share of buyers still waiting with their second order, by whole days since the first.
+
+    A buyer without a second order counts as waiting up to the newest order of all, and no longer:
+    later nobody knows (the product-limit estimate of Kaplan and Meier).  One row per number of days
+    after which some buyer's second order came.
+    """
+    # A repeated order counts once, as its earliest row has it.
+    known = _known_orders(orders).groupBy("order_id").agg(F.min(F.struct("created_at", "user_id")).alias("f")).select("order_id", "f.*")
+    place = F.struct("created_at", "order_id")
+    first = known.groupBy("user_id").agg(F.min(place).alias("first"))
+    buyers = spread_join(known, first, "user_id", "order_id").groupBy("user_id").agg(
+        F.min("first.created_at").alias("first_at"), F.min(F.when(place > F.col("first"), F.col("created_at"))).alias("second_at")
+    )
+    end = F.coalesce("second_at", known.agg(F.max("created_at")).scalar())
+    days = F.floor((F.unix_timestamp(end) - F.unix_timestamp("first_at")) / 86400)
+    per_day = buyers.groupBy(days.alias("days")).agg(F.count("*").alias("buyers"), F.count("second_at").alias("second_orders"))
+    # One row per day of the shop's age from here on, however many buyers there are.
+    curve = per_day.withColumn("waiting", F.sum("buyers").over(Window.orderBy(F.desc("days")))).where("second_orders > 0")
+    still = F.product(1 - F.col("second_orders") / F.col("waiting")).over(Window.orderBy("days"))
+    return curve.select("days", "waiting", "second_orders", still.alias("share_waiting"))

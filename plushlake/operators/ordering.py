@@ -87,3 +87,25 @@ def with_prefix_max(df: DataFrame, key_col: str, value_col: str, out_col: str, r
     return ranged.join(F.broadcast(carried), "_range", "left").select(
         *df.columns, F.greatest(F.max(value_col).over(smaller), "_carried").alias(out_col)
     )
+
+
+def with_last_known(df: DataFrame, group: str, order: Sequence[str], value: str, ranges: int | None = None) -> DataFrame:
+    """Fill ``value`` where it is NULL: from the latest earlier row of the group that has one.
+
+    Rows are ordered by ``order`` within the non-NULL ``group``.  The sorted table is cut into ranges, so
+    a large group spans several; a window looks back inside each range, and one row per range carries
+    the last known value of its last group on, across ranges without any.
+    """
+    ranged = _in_ranges(df, [group, *order], ranges)
+    here = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    place = F.struct(group, *order)
+    known = F.max_by(F.struct(group, value), F.when(F.col(value).isNotNull(), place))
+    tails = ranged.groupBy("_range").agg(F.max(group).alias("_last"), known.alias("_known"))
+    so_far = Window.partitionBy("_last").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    own = F.when(F.col("_known")[group] == F.col("_last"), F.col("_known")[value])
+    tails = tails.select("_range", F.struct("_last", F.last(own, ignorenulls=True).over(so_far).alias("_value")).alias("_tail"))
+    # One row per range, so it is always small enough to be sent whole.
+    carried = tails.select("_range", F.lag("_tail").over(Window.orderBy("_range")).alias("_carried"))
+    before = F.when(F.col(group) == F.col("_carried._last"), F.col("_carried._value"))
+    filled = F.coalesce(F.last(value, ignorenulls=True).over(here), before)
+    return ranged.join(F.broadcast(carried), "_range", "left").select(*[filled.alias(c) if c == value else F.col(c) for c in df.columns])

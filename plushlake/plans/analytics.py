@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plushlake.operators import approx, attribution, models, staging
+from plushlake.operators import approx, attribution, models, reach, staging
+from plushlake.session import work_root
 from plushlake.sources.tables import RawTables
 
 
@@ -57,3 +60,28 @@ def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     return attribution.markov_channel_attribution(
         spark, staging.stg_sessions(raw.sessions), staging.stg_orders(raw.orders)
     )
+
+
+def store_daily_visitors(sessions: DataFrame, store: str) -> DataFrame:
+    """Add a summary for each day of the staged sessions that is later than all stored; returns the store.
+
+    Summaries already in the Parquet folder ``store`` stay as they are.
+    """
+    spark = sessions.sparkSession
+    summaries = reach.daily_visitors(sessions)
+    try:
+        newest = spark.read.parquet(store).agg(F.max("day")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    if newest is not None:
+        summaries = summaries.where(F.col("day") > F.lit(newest))
+    summaries.write.mode("append").parquet(store)
+    return spark.read.schema(summaries.schema).parquet(store)
+
+
+def rolling_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and four-weekly distinct visitors per channel, from stored daily summaries."""
+    sessions = staging.stg_sessions(RawTables(spark, root).sessions)
+    return reach.rolling_reach(store_daily_visitors(sessions, f"{work_root(spark, 'daily_visitors')}/summaries"))

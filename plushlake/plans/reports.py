@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushlake.operators import audit, customers, funnel, overview, products, staging, traffic
+from plushlake.operators import audit, customers, funnel, open_sessions, overview, products, staging, traffic
 from plushlake.functions.timestamps import duckdb_parse
 from plushlake.plans.staging import with_staging
 from plushlake.schemas import RAW_SCHEMAS, RAW_TABLES, id_column
@@ -94,6 +94,10 @@ def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
     return customers.days_between_orders(_orders(_raw(spark, root)))
 
 
+def second_order_curve(spark: SparkSession, root: str) -> DataFrame:
+    return customers.second_order_curve(_orders(_raw(spark, root)))
+
+
 def repeat_session_gap(spark: SparkSession, root: str) -> DataFrame:
     return customers.repeat_session_gap(_sessions(_raw(spark, root)))
 
@@ -159,6 +163,10 @@ def session_duration(spark: SparkSession, root: str) -> DataFrame:
     return funnel.session_duration(_pageviews(_raw(spark, root)))
 
 
+def peak_open_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return open_sessions.peak_open_sessions(_pageviews(_raw(spark, root)))
+
+
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     return funnel.page_transitions(_pageviews(_raw(spark, root)))
 

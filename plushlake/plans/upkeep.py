@@ -7,8 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushlake.operators import cleaning
-from plushlake.operators.history import version_history
+from plushlake.operators import cleaning, staging
+from plushlake.operators.history import refunds_with_order_as_of as order_as_of, version_history
 from plushlake.operators.order_facts import order_facts
 from plushlake.plans.refresh import INGEST_SCHEMA, publish_models
 from plushlake.schemas import RAW_TABLES
@@ -55,6 +55,13 @@ def order_version_history(spark: SparkSession, root: str) -> DataFrame:
     return version_history(read_table(spark, root, "shop_orders_loads"))
 
 
+def refunds_with_order_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each refund beside its order as the books showed it when the refund was made."""
+    configure_session(spark)
+    refunds = staging.stg_order_item_refunds(read_table(spark, root, "order_item_refunds"))
+    return order_as_of(refunds, read_table(spark, root, "shop_orders_loads"))
+
+
 def restore_archived_run(spark: SparkSession, archive_root: str, warehouse_root: str, at: dt.datetime) -> DataFrame:
     """Bring the warehouse back to the newest snapshots taken at or before ``at``, marts included.
 
