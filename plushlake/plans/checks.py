@@ -1,12 +1,11 @@
-"""Data-check queries over a folder of raw tables, and their result SQL."""
+"""Data-check queries over a folder of raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plushlake.operators import quality
-from plushlake.plans.marts import _DAILY, _SALES, _REFUNDS, _TRAFFIC, build_marts
-from plushlake.plans.staging import with_staging
+from plushlake.plans.marts import build_marts
 from plushlake.sources.tables import RawTables
 
 
@@ -28,65 +27,6 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_suite(build_marts(RawTables(spark, root)))
 
 
-_MARTS = dict(
-    mart_daily_orders=_DAILY,
-    mart_product_items="""
-SELECT s.*, COALESCE(r.refund_count, 0) AS refund_count, COALESCE(r.refund_amount, 0.0) AS refund_amount
-FROM sales s LEFT JOIN refunds r ON s.product_id = r.product_id AND s.item_month = r.refund_month""",
-    mart_traffic_summary=_TRAFFIC,
-    sales=_SALES,
-    refunds=_REFUNDS,
-)
-# CTE order matters: sales and refunds before the product mart that reads them.
-MART_CTES = {k: _MARTS[k] for k in ("sales", "refunds", "mart_daily_orders", "mart_product_items", "mart_traffic_summary")}
-
-
-def _key(*cols: str) -> str:
-    return " || '|' || ".join(f"COALESCE(CAST({c} AS VARCHAR), '')" for c in cols)
-
-
-_DAILY_KEY = _key("order_date", "order_month", "order_year", "primary_product_id", "product_name", "product_short_name")
-_ITEMS_KEY = _key("item_month", "product_id", "product_name", "product_short_name")
-_TRAFFIC_KEY = _key("session_month", "session_year", "utm_source", "utm_campaign", "channel", "device_type", "visitor_type")
-
-CHECK_NOT_NULL_SQL = with_staging(
-    f"""
-SELECT 'mart_daily_orders' AS model, 'order_date' AS column_name, {_DAILY_KEY} AS row_key
-FROM mart_daily_orders WHERE order_date IS NULL
-UNION ALL
-SELECT 'mart_product_items', 'product_name', {_ITEMS_KEY} FROM mart_product_items WHERE product_name IS NULL
-UNION ALL
-SELECT 'mart_traffic_summary', 'device_type', {_TRAFFIC_KEY} FROM mart_traffic_summary WHERE device_type IS NULL
-""",
-    **MART_CTES,
-)
-
-CHECK_ACCEPTED_RANGE_SQL = with_staging(
-    f"""
-SELECT 'mart_daily_orders' AS model, 'gross_revenue' AS column_name, gross_revenue AS value, {_DAILY_KEY} AS row_key
-FROM mart_daily_orders WHERE gross_revenue < 0
-UNION ALL
-SELECT 'mart_product_items', 'item_gross_revenue', item_gross_revenue, {_ITEMS_KEY}
-FROM mart_product_items WHERE item_gross_revenue < 0
-""",
-    **MART_CTES,
-)
-
-SUITE_SELECT = """
-SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM (
-SELECT 'mart_daily_orders' AS model, 'order_date' AS column_name, 'not_null' AS check_name,
-  CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS failures FROM mart_daily_orders
-UNION ALL SELECT 'mart_daily_orders', 'gross_revenue', 'accepted_range',
-  count(*) FILTER (WHERE gross_revenue < 0) FROM mart_daily_orders
-UNION ALL SELECT 'mart_product_items', 'product_name', 'not_null',
-  count(*) FILTER (WHERE product_name IS NULL) FROM mart_product_items
-UNION ALL SELECT 'mart_product_items', 'item_gross_revenue', 'accepted_range',
-  count(*) FILTER (WHERE item_gross_revenue < 0) FROM mart_product_items
-UNION ALL SELECT 'mart_traffic_summary', 'device_type', 'not_null',
-  count(*) FILTER (WHERE device_type IS NULL) FROM mart_traffic_summary)
-"""
-CHECK_SUITE_SQL = with_staging(SUITE_SELECT, **MART_CTES)
-
 CHECK_NON_EMPTY_SQL = """
 SELECT 'products' AS table_name, count(*) AS row_count FROM products
 UNION ALL SELECT 'website_sessions', count(*) FROM website_sessions

@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 from plushlake.operators import marts as mart_ops
 from plushlake.operators import quality, staging
 from plushlake.operators.audit import split_unparseable, unparseable_timestamps
-from plushlake.plans.checks import MART_CTES, SUITE_SELECT
-from plushlake.plans.staging import with_staging
 from plushlake.schemas import RAW_TABLES, id_column
 from plushlake.session import configure_session, work_root
 from plushlake.sources.csv import read_csv
@@ -445,21 +443,10 @@ def materialize_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(_in_parallel(write, MART_NAMES), OBJECT_COUNT_SCHEMA)
 
 
-def _materialize_sql() -> tuple[str, str]:
-    views = "\nUNION ALL ".join(
-        f"SELECT '{name}' AS name, COUNT(*) AS row_count FROM {table}"
-        for name, (table, _) in staging.STAGING_MODELS.items()
-    )
-    tables = with_staging(
-        "\nUNION ALL ".join(f"SELECT '{m}' AS name, COUNT(*) AS row_count FROM {m}" for m in MART_NAMES),
-        **MART_CTES,
-    )
-    return views, tables
-
-
-# Result SQL of the two materializations: staging views keep every raw row; mart tables
-# hold one row per group.
-MATERIALIZE_VIEWS_SQL, MATERIALIZE_TABLES_SQL = _materialize_sql()
+# Result SQL of the staging views: they keep every raw row.
+MATERIALIZE_VIEWS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS name, COUNT(*) AS row_count FROM {table}" for name, (table, _) in staging.STAGING_MODELS.items()
+)
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -467,20 +454,6 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return full_refresh(spark, parquet_source(spark, root), f"{out}/archive", f"{out}/warehouse")
 
 
-def _full_refresh_sql() -> str:
-    parts = [f"SELECT '{t}' AS item, 'raw' AS kind, COUNT(*) AS row_count, TRUE AS passed FROM {t}" for t in RAW_TABLES]
-    parts += [f"SELECT '{name}', 'staging', COUNT(*), TRUE FROM {table}" for name, (table, _) in staging.STAGING_MODELS.items()]
-    parts += [f"SELECT '{m}', 'mart', COUNT(*), TRUE FROM {m}" for m in MART_NAMES]
-    parts.append(
-        f"SELECT model || '.' || column_name || '.' || check_name, 'check', failures, passed FROM ({SUITE_SELECT})"
-    )
-    return with_staging("\nUNION ALL ".join(parts), **MART_CTES)
-
-
-# Result SQL of the refresh report (and of the resumed refresh, which must equal it).
-FULL_REFRESH_SQL = _full_refresh_sql()
-
-
 def check_report_passed(report: DataFrame) -> bool:
     """Whether every row of a refresh or check report passed."""
     return report.where(~report["passed"]).isEmpty()

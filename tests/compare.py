@@ -77,7 +77,15 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
 
 def assert_same_rows(df, root: str, sql: str, float_cols_rel: float = 1e-9) -> None:
     """Spark rows equal DuckDB rows as multisets, columns by name, floats within tolerance."""
-    cols, expected = duckdb_rows(root, sql)
+    _assert_rows(df, *duckdb_rows(root, sql), float_cols_rel)
+
+
+def assert_same_frames(df, other) -> None:
+    """Two Spark results are equal in the same way."""
+    _assert_rows(df, other.columns, [tuple(r) for r in other.collect()])
+
+
+def _assert_rows(df, cols: list[str], expected: list[tuple], float_cols_rel: float = 1e-9) -> None:
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     actual = [tuple(_norm(v) for v in r) for r in df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]

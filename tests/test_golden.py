@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from plushlake.operators import marts, quality, staging
+from plushlake.operators import marts, products, quality, staging
 from plushlake.schemas import RAW_SCHEMAS
 
 D = dt.date
@@ -149,3 +149,26 @@ def test_unparseable_item_or_refund_time_fails_when_its_date_is_read(spark):
     )
     with pytest.raises(Exception, match="unparseable created_at"):
         refunds.select("refund_date").collect()
+
+
+def test_staged_products_carry_a_fixed_label(spark):
+    rows = _rows(staging.stg_products(_df(spark, "products", [*PRODUCTS, (None, "2014-02-30", " x "), (9, None, None)])))
+    assert [(r[0], r[2], r[3]) for r in rows if r[0] is None or r[0] > 3] == [(5, "Delta", "Mini Bear"), (9, None, "Mini Bear"), (None, " x ", "Mini Bear")]
+    assert {r[0]: r[1] for r in rows}[3] == dt.datetime(2013, 12, 12, 9) and {r[0]: r[1] for r in rows}[None] is None
+
+
+def test_failing_rows_are_named(spark):
+    built = _build(spark, orders=_with(_with(ORDERS, 102, 1, "garbage"), 103, 6, -3.0), items=_with(ITEMS, 1003, 5, -1.0))
+    missing, low = quality.check_not_null(built).collect(), quality.check_accepted_range(built).collect()
+    assert [(r["model"], r["column_name"]) for r in missing] == [("mart_daily_orders", "order_date")]
+    assert {(r["model"], r["column_name"], r["value"]) for r in low} == {("mart_daily_orders", "gross_revenue", -3.0), ("mart_product_items", "item_gross_revenue", -1.0)}
+
+
+def test_top_products_of_a_month(spark):
+    items = [(i, "2014-01-05 09:00:00", 1, p, 1, price, 1.0) for i, (p, price) in enumerate([(1, 50.0), (1, 10.0), (2, 60.0), (3, 40.0), (5, 39.0), (5, None), (None, 99.0)])]
+    items += [(90, "2014-02-01 00:00:00", 1, 9, 1, None, 1.0), (91, None, 1, 1, 1, 500.0, 1.0)]
+    got = _rows(products.top_products_by_month(staging.stg_order_items(_df(spark, "order_items", items))))
+    assert got == sorted([
+        (D(2014, 1, 1), 1, "Mr. Fuzzy", 60.0, 1), (D(2014, 1, 1), 2, "Love Bear", 60.0, 1), (D(2014, 1, 1), 3, "Sugar Panda", 40.0, 3),
+        (D(2014, 2, 1), 9, "Mini Bear", 0.0, 1),
+    ], key=repr)

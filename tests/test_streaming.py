@@ -11,7 +11,7 @@ from plushlake.plans import marts
 from plushlake.sources.tables import RawTables
 from plushlake.streaming import jobs
 from plushlake.streaming.changelog import landing_stream
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_frames, assert_same_rows
 
 
 def _rows(df):
@@ -27,12 +27,12 @@ def _split(spark, df, folder, parts):
 
 def test_streaming_daily_orders_matches_batch_mart(spark, sf001):
     got = jobs.streaming_daily_orders(spark, sf001)
-    assert_same_rows(got, sf001, marts.MART_DAILY_ORDERS_SQL)
+    assert_same_frames(got, marts.mart_daily_orders(spark, sf001))
 
 
 def test_streaming_traffic_summary_matches_batch_mart(spark, sf001):
     got = jobs.streaming_traffic_summary(spark, sf001)
-    assert_same_rows(got, sf001, marts.MART_TRAFFIC_SUMMARY_SQL)
+    assert_same_frames(got, marts.mart_traffic_summary(spark, sf001))
 
 
 def test_streaming_funnel_counts(spark, sf001):
@@ -62,7 +62,7 @@ def test_restart_from_checkpoint_counts_each_row_once(spark, odd, scratch):
         os.rename(f"{scratch}/later/{name}", f"{landing}/{name}")
     # Replaying the last batch too: its changelog folder is overwritten, not added to.
     final = jobs.daily_orders_stream(spark, landing_stream(spark, f"{landing}/*", "shop_orders", 1), products, work)
-    assert_same_rows(final, odd, marts.MART_DAILY_ORDERS_SQL)
+    assert_same_frames(final, marts.mart_daily_orders(spark, odd))
 
 
 def test_streaming_traffic_counts_orders_that_arrive_before_their_sessions(spark, odd, scratch):
@@ -84,7 +84,7 @@ def test_streaming_traffic_counts_orders_that_arrive_before_their_sessions(spark
     run()
     for name in ("part002", "part003"):
         os.rename(f"{scratch}/all_sessions/{name}", f"{scratch}/sessions/{name}")
-    assert_same_rows(run(), odd, marts.MART_TRAFFIC_SUMMARY_SQL)
+    assert_same_frames(run(), marts.mart_traffic_summary(spark, odd))
 
 
 def test_running_streams_on_a_trigger_and_reading_while_they_run(spark, sf001, scratch):
@@ -97,7 +97,7 @@ def test_running_streams_on_a_trigger_and_reading_while_they_run(spark, sf001, s
     try:
         for q in queries:
             q.processAllAvailable()
-        assert_same_rows(jobs.read_daily_orders(spark, products, work), sf001, marts.MART_DAILY_ORDERS_SQL)
+        assert_same_frames(jobs.read_daily_orders(spark, products, work), marts.mart_daily_orders(spark, sf001))
     finally:
         for q in queries:
             q.stop()
