@@ -4,9 +4,9 @@ The probability of a word after another mixes maximum-likelihood estimates of bo
 a uniform one.  The mixture weights depend on how often the context was seen, and are learned
 by expectation-maximisation on the counts of held-out documents.
 
-Frequent words are classes of their own; the others share classes by frequency, so the table of
-class pairs has a fixed size however large the vocabulary grows.  Within a class, a word has its
-share of the class's tokens.  Counts cover every training document and every word.
+Every word and every pair of words of the corpus has its own count.  Texts are packed into
+blocks; a block asks once for each of its distinct words and pairs, however often they occur,
+so a common pair makes one entry per block and no task grows with it.
 """
 
 from __future__ import annotations
@@ -16,150 +16,171 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plushlake.llm.storage import saved
-from plushlake.llm.wordhash import chunks, word_hashes
+from plushlake.llm.tiles import by_group, groups
+from plushlake.llm.wordhash import FIRST, chunks, mix, word_hashes
 
 END = np.uint64(1)  # the token that ends every document, and the context of its first word
-OWN_CLASSES = 1024
-FREQUENCY_CLASSES = 64  # one for each power of two, the last for words outside the table
-CLASSES = OWN_CLASSES + FREQUENCY_CLASSES
-TABLE_WORDS = 1 << 20  # most words whose counts every task holds; others are joined
+PAIR = np.uint64(1 << 63)  # set in the keys of pairs, not in those of words
+LEARNED, HELD_OUT, UNSEEN = range(3)  # what a document is to the model
 SMOOTH = 0.1
-HELD_WORDS = 1 << 22
+BLOCK_BYTES = 2 << 20  # texts packed together
+BUCKET_TOKENS = 2 << 20  # tokens whose words and pairs are counted together
+ORDERS = 64  # frequencies of contexts, by powers of two; the first is for those never seen
 
 
-def token_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def token_hashes(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, tokens, where each text's tokens begin), each text followed by END."""
-    for first, raw, offsets in chunks(texts):
+    for first, raw, offsets in chunks(texts, size):
         words, bounds = word_hashes(raw, offsets)
         ends = bounds[1:] + np.arange(len(bounds) - 1)
         tokens = np.full(len(words) + len(ends), END)
         inner = np.ones(len(tokens), bool)
         inner[ends] = False
-        tokens[inner] = words
+        tokens[inner] = words & ~PAIR
         yield first, tokens, np.append(0, ends + 1)
 
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """word (hash) and count of every distinct token in column ``text``."""
+def pack_texts(texts: DataFrame) -> DataFrame:
+    """Blocks of texts from rows of (doc_id, text, part), each with documents of one part.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed() -> pa.RecordBatch:
-            words, counts = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
+    words holds the block's distinct word hashes, tokens the place of each token among them.
+    """
+    block_bytes = BLOCK_BYTES
 
-        held: list[np.ndarray] = []
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, tokens, _ in token_hashes(batch.column(0)):
-                held.append(tokens)
-                if sum(map(len, held)) > HELD_WORDS:
-                    yield summed()
-        if held:
-            yield summed()
-
-    return texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+            for part in (LEARNED, HELD_OUT, UNSEEN):
+                own = batch.filter(pc.equal(batch.column(2), part))
+                for first, tokens, bounds in token_hashes(own.column(1), block_bytes):
+                    words, place = np.unique(tokens, return_inverse=True)
+                    rows = pa.array([0, len(bounds) - 1], pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([part], pa.int32()), pa.array([len(tokens)], pa.int64()),
+                            pa.ListArray.from_arrays(rows, own.column(0).slice(first, len(bounds) - 1)),
+                            pa.ListArray.from_arrays(rows, pa.array(np.diff(bounds), pa.int64())),
+                            pa.array([words.tobytes()], pa.binary()),
+                            pa.array([place.astype(np.min_scalar_type(len(words))).tobytes()], pa.binary()),
+                        ],
+                        ["part", "size", "doc_ids", "lengths", "words", "tokens"],
+                    )
+
+    schema = "part int, size long, doc_ids array<long>, lengths array<long>, words binary, tokens binary"
+    return texts.select("doc_id", "text", "part").mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
-class WordTable:
-    """Counts and classes of the frequent words, by ascending hash; totals of all words."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-    tokens: int
-    distinct: int
-
-    @property
-    def rare_divisor(self) -> float:
-        """What turns count + SMOOTH of a word outside the table into its share of their class."""
-        return self.tokens - int(self.counts.sum()) + SMOOTH * (self.distinct - len(self.words) + 1)
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in the table and whether it is there, for each token."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return at, self.words[at] == tokens
-
-    def classes_of(self, at: np.ndarray, there: np.ndarray) -> np.ndarray:
-        return np.where(there, self.classes[at] if len(self.words) else 0, CLASSES - 1)
-
-
-def word_table(counts: DataFrame, limit: int = TABLE_WORDS) -> WordTable:
-    """The most frequent words, down to a frequency that at most ``limit`` words reach."""
-    step = F.floor(F.log2("count") * 8).alias("step")
-    steps = sorted(counts.groupBy(step).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect(), reverse=True)
-    reached, lowest = 0, float("inf")
-    for row in steps:
-        reached += row["words"]
-        if reached > limit:
-            break
-        lowest = row["step"]
-    found = counts.where(F.floor(F.log2("count") * 8) >= lowest).toArrow()
-    words, number = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
-    order = np.argsort(words)
-    words, number = words[order], number[order]
-    classes = OWN_CLASSES + np.log2(np.maximum(number, 1)).astype(np.int64)
-    classes[np.lexsort((words, -number))[:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, len(words)))
-    return WordTable(words, number, classes, sum(r["tokens"] for r in steps), sum(r["words"] for r in steps))
-
-
-def count_pairs(texts: DataFrame, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
-    """Class pair counts (context, word) of the texts outside and inside the held-out ``fold``."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * CLASSES**2, np.int64)
-        end = shared.value.classes_of(*shared.value.find(np.array([END])))[0]
-        for batch in batches:
-            fold = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, tokens, bounds in token_hashes(batch.column(0)):
-                classes = shared.value.classes_of(*shared.value.find(tokens))
-                context = np.append(end, classes[:-1])
-                own = np.repeat(fold[first : first + len(bounds) - 1], np.diff(bounds))
-                total += np.bincount((own * CLASSES + context) * CLASSES + classes, minlength=len(total))
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "count"])
-
-    found = texts.select("text", "fold").mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    total = np.zeros(2 * CLASSES**2)
-    total[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return tuple(total.reshape(2, CLASSES, CLASSES))
-
-
-def _estimates(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximum-likelihood estimates after a context and overall, and each context's frequency bucket."""
-    seen = pairs.sum(axis=1)
-    after = pairs / np.maximum(seen, 1)[:, None]
-    overall = pairs.sum(axis=0) / max(1.0, pairs.sum())
-    return after, overall, np.log2(np.maximum(seen, 1)).astype(np.int64)
-
-
-def interpolate(pairs: np.ndarray, held_out: np.ndarray, steps: int = 40) -> np.ndarray:
-    """log10 probability of each class after each context.
-
-    Weights come from how well estimates from ``pairs`` predict ``held_out``; the estimates they
-    finally mix use both.
+class Entries:
+    """The distinct words and pairs of a block, in the order of their buckets."""
+
+    keys: np.ndarray
+    times: np.ndarray
+    bounds: np.ndarray  # where each bucket begins
+    word: np.ndarray  # for each token, the entry of its word, of the word before, and of both
+    context: np.ndarray
+    pair: np.ndarray
+
+
+def entries(block: dict, buckets: int) -> Entries:
+    words = np.frombuffer(block["words"], np.uint64)
+    word = np.frombuffer(block["tokens"], np.min_scalar_type(len(words))).astype(np.int64)
+    context = np.append(np.searchsorted(words, END), word[:-1])
+    pairs, pair, times = np.unique(context * len(words) + word, return_inverse=True, return_counts=True)
+    before, after = np.divmod(pairs, len(words))
+    keys = np.concatenate([words, mix(words[before] * FIRST + words[after]) | PAIR])
+    times = np.concatenate([np.bincount(word, minlength=len(words)), times])
+    bucket = keys % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    return Entries(keys[order], times[order], bounds, place[word], place[context], place[pair + len(words)])
+
+
+def count_entries(blocks: DataFrame, buckets: int) -> DataFrame:
+    """For each block and bucket, how often its words and pairs occur in the whole corpus.
+
+    learned counts the documents of that part, seen those held out too.  distinct is the number of
+    different words seen in the bucket, given once.
     """
-    after, overall, bucket = _estimates(pairs)
-    context, word = np.nonzero(held_out)
-    weight, own = held_out[context, word], bucket[context]
-    parts = np.stack([after[context, word], overall[word], np.full(len(word), 1 / CLASSES)])
-    mixture = np.full((3, FREQUENCY_CLASSES), 1 / 3)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                [block] = batch.slice(i, 1).to_pylist()
+                own = entries(block, buckets)
+                used = np.flatnonzero(np.diff(own.bounds))
+                cuts = [slice(own.bounds[b], own.bounds[b + 1]) for b in used]
+                times = own.times.astype("<u4")
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(used, pa.int64()), pa.array([block["block"]] * len(used), pa.int64()), pa.array([block["part"]] * len(used), pa.int32()),
+                        pa.array([own.keys[c].tobytes() for c in cuts], pa.binary()), pa.array([times[c].tobytes() for c in cuts], pa.binary()),
+                    ],
+                    ["bucket", "block", "part", "keys", "times"],
+                )
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, ["bucket"]):
+            keys, times = ([np.frombuffer(x.as_buffer(), t) for x in group[c]] for c, t in (("keys", np.uint64), ("times", "<u4")))
+            bounds = np.cumsum([0, *map(len, keys)])
+            part = np.repeat(group["part"].to_numpy(), np.diff(bounds))
+            found, place = np.unique(np.concatenate(keys), return_inverse=True)
+            times = np.concatenate(times)
+            learned, held_out = (np.bincount(place, np.where(part == p, times, 0), len(found)).astype(np.int64) for p in (LEARNED, HELD_OUT))
+            seen = learned + held_out
+            distinct = np.zeros(len(keys), np.int64)
+            distinct[0] = np.count_nonzero(seen[found < PAIR])
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                own = group.slice(i, 1).combine_chunks().to_batches()[0]
+                counts = [pa.array([x[place[a:b]].tobytes()], pa.binary()) for x in (learned, seen)]
+                yield pa.RecordBatch.from_arrays(
+                    [own["block"], own["part"], own["bucket"], *counts, pa.array(distinct[i : i + 1])],
+                    ["block", "part", "bucket", "learned", "seen", "distinct"],
+                )
+
+    dealt = blocks.select("block", "part", "words", "tokens").mapInArrow(deal, "bucket long, block long, part int, keys binary, times binary")
+    return by_group(dealt, ["bucket"]).mapInArrow(total, "block long, part int, bucket long, learned binary, seen binary, distinct long")
+
+
+def with_counts(blocks: DataFrame, counts: DataFrame, column: str) -> DataFrame:
+    """Blocks with ``column`` of their entries' counts, in the order of the buckets."""
+    own = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", F.col(column).alias("counts")))).alias("found"))
+    # The counts are far larger than their files, so they must not be broadcast for their size on disk.
+    return blocks.hint("merge").join(own, "block").withColumn("found", F.col("found.counts"))
+
+
+def estimates(own: Entries, found: list[bytes], tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token its count, its chance after its context and overall, and the context's order."""
+    counts = np.frombuffer(b"".join(found), np.int64)
+    word, context = counts[own.word], counts[own.context]
+    return word, counts[own.pair] / np.maximum(context, 1), word / max(tokens, 1), np.frexp(context)[1]
+
+
+def rounded(chance: np.ndarray) -> np.ndarray:
+    """Quarter powers of two, 1 for no chance at all."""
+    return np.where(chance > 0, np.rint(4 * np.log2(np.where(chance > 0, chance, 1))), 1).astype(np.int64)
+
+
+def learn_mixture(order: np.ndarray, after: np.ndarray, overall: np.ndarray, weight: np.ndarray, flat: float, steps: int = 40) -> np.ndarray:
+    """Weights of the three estimates by order of the context, from ``weight`` held-out tokens with
+    the ``rounded`` chances ``after`` their context and ``overall``."""
+    parts = np.stack([*(np.where(x > 0, 0, 2.0 ** (x / 4)) for x in (after, overall)), np.full(len(order), flat)])
+    # One token of each estimate keeps weights positive, but nothing is known after an unseen context.
+    one = np.ones((3, ORDERS))
+    one[0, 0] = 0
+    mixture = one / one.sum(axis=0)
     for _ in range(steps):
-        share = mixture[:, own] * parts
+        share = mixture[:, order] * parts
         share *= weight / share.sum(axis=0)
-        # One token of each estimate keeps all weights positive.
-        total = np.stack([np.bincount(own, s, FREQUENCY_CLASSES) for s in share]) + 1
+        total = np.stack([np.bincount(order, s, ORDERS) for s in share]) + one
         mixture = total / total.sum(axis=0)
-    after, overall, bucket = _estimates(pairs + held_out)
-    high, low, flat = mixture[:, bucket][:, :, None]
-    return np.log10(high * after + low * overall + flat / CLASSES)
+    return mixture
 
 
 def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> DataFrame:
@@ -169,55 +190,47 @@ def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> D
     ``is_fold`` holds too are the held-out part that sets the mixture weights.  Tokens are words
     with A-Z lower-cased and one end per document; NULL counts as an empty text.  score is the
     model's log10 probability of the whole text, base_score that of single words smoothed by
-    adding SMOOTH to every count, and n_known the number of tokens seen in training.
+    adding SMOOTH to every count, and n_known the number of tokens seen in training.  Words and
+    pairs are told apart by 63-bit hashes.
     """
-    rows = documents.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training"), F.coalesce(is_fold, F.lit(False)).alias("fold"))
-    training = rows.where("is_training")
-    counts = saved(count_tokens(training), "word-counts")
-    table = word_table(counts)
-    chances = interpolate(*count_pairs(training, table))
-    divisor = table.tokens + SMOOTH * (table.distinct + 1)
-    shared = documents.sparkSession.sparkContext.broadcast((table, chances))
+    part = F.when(is_training & is_fold, HELD_OUT).when(is_training, LEARNED).otherwise(UNSEEN)
+    blocks = saved(pack_texts(documents.select("doc_id", "text", part.alias("part"))), "text-blocks")
+    sizes = {row["part"]: row["size"] for row in blocks.groupBy("part").agg(F.sum("size").alias("size")).collect()}
+    buckets = max(1, -(-sum(sizes.values()) // BUCKET_TOKENS))
+    counts = saved(count_entries(blocks, buckets), "word-and-pair-counts")
+    distinct = counts.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    learned = sizes.get(LEARNED, 0)
+    tokens = learned + sizes.get(HELD_OUT, 0)
+    flat = 1 / (distinct + 1)
+
+    def held_out_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                [block] = batch.slice(i, 1).to_pylist()
+                _, after, overall, order = estimates(entries(block, buckets), block["found"], learned)
+                cells, times = np.unique(np.stack([order, rounded(after), rounded(overall)]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in cells), pa.array(times)], ["order", "after", "overall", "times"])
+
+    held_out = with_counts(*(df.where(F.col("part") == HELD_OUT) for df in (blocks, counts)), "learned")
+    cells = held_out.select("words", "tokens", "found").mapInArrow(held_out_chances, "order long, after long, overall long, times long")
+    # At most a few rows for each pair of powers of two.
+    cells = cells.groupBy("order", "after", "overall").agg(F.sum("times").alias("times")).toArrow()
+    mixture = learn_mixture(*(cells[c].to_numpy() for c in ("order", "after", "overall", "times")), flat)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, chances = shared.value
-        in_class = np.maximum(np.bincount(table.classes, table.counts, CLASSES), 1)
-        share = np.log10(table.counts / in_class[table.classes])
-        alone = np.log10((table.counts + SMOOTH) / divisor)
-        end = table.classes_of(*table.find(np.array([END])))[0]
         for batch in batches:
-            for first, tokens, bounds in token_hashes(batch.column(2)):
-                at, there = table.find(tokens)
-                classes = table.classes_of(at, there)
-                context = np.append(end, classes[:-1])
-                known = np.where(there, at, 0)
-                each = chances[context, classes] + (np.where(there, share[known], 0) if len(share) else 0)
-                base = np.where(there, alone[known], 0) if len(alone) else np.zeros(len(tokens))
-                total = [np.add.reduceat(x, bounds[:-1]) for x in (there.astype(np.int64), base, each)]
-                missing = np.flatnonzero(~there)
-                offsets = np.searchsorted(missing, bounds).astype(np.int32)
-                rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[missing].view(np.int64)))
-                own = batch.slice(first, len(bounds) - 1)
+            for i in range(batch.num_rows):
+                [block] = batch.slice(i, 1).to_pylist()
+                word, after, overall, order = estimates(entries(block, buckets), block["found"], tokens)
+                high, low, rest = mixture[:, order]
+                base = np.log10((word + SMOOTH) / (tokens + SMOOTH * (distinct + 1)))
+                starts = np.cumsum([0, *block["lengths"][:-1]])
+                totals = [np.add.reduceat(x, starts) for x in ((word > 0).astype(np.int64), base, np.log10(high * after + low * overall + rest * flat))]
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), own.column(3), pa.array(np.diff(bounds)), *map(pa.array, total), rare],
-                    ["row", "doc_id", "is_training", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    [pa.array(block["doc_ids"], pa.int64()), pa.array([block["part"] != UNSEEN] * len(starts)), pa.array(block["lengths"], pa.int64()), *map(pa.array, totals)],
+                    ["doc_id", "is_training", "n_tokens", "n_known", "base_score", "score"],
                 )
 
-    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "is_training")
-    schema = "row long, doc_id long, is_training boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = saved(numbered.mapInArrow(score, schema), "scored-texts")
-    # Words outside the table: their exact counts come by a join.
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    count = F.coalesce("count", F.lit(0))
-    found = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum("times").alias("times"), F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.log10(count + SMOOTH) * F.col("times")).alias("logs"),
-    )
-    def more(divisor: float) -> Column:
-        return F.coalesce(F.col("logs") - F.col("times") * float(np.log10(divisor)), F.lit(0.0))
-
-    return scored.drop("rare").join(found, "row", "left").select(
-        "doc_id", "is_training", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(table.tokens).cast("long").alias("train_tokens"), (F.col("base_score") + more(divisor)).alias("base_score"),
-        (F.col("score") + more(table.rare_divisor)).alias("score"),
-    )
+    counted = with_counts(blocks, counts, "seen").select("part", "doc_ids", "lengths", "words", "tokens", "found")
+    scored = counted.mapInArrow(score, "doc_id long, is_training boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "is_training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
