@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plushlake.llm.storage import saved
-from plushlake.llm.tiles import by_group, groups
+from plushlake.llm.tiles import groups
 from plushlake.llm.wordhash import FIRST, chunks, mix, word_hashes
 
 END = np.uint64(1)  # the token that ends every document, and the context of its first word
@@ -29,7 +29,7 @@ PAIR = np.uint64(1 << 63)  # set in the keys of pairs, not in those of words
 LEARNED, HELD_OUT, UNSEEN = range(3)  # what a document is to the model
 SMOOTH = 0.1
 BLOCK_BYTES = 2 << 20  # texts packed together
-BUCKET_TOKENS = 2 << 20  # tokens whose words and pairs are counted together
+BUCKET_TOKENS = 1 << 20  # tokens whose words and pairs are counted together, and that one task scores
 ORDERS = 64  # frequencies of contexts, by powers of two; the first is for those never seen
 
 
@@ -105,8 +105,8 @@ def entries(block: dict, buckets: int) -> Entries:
 def count_entries(blocks: DataFrame, buckets: int) -> DataFrame:
     """For each block and bucket, how often its words and pairs occur in the whole corpus.
 
-    learned counts the documents of that part, seen those held out too.  distinct is the number of
-    different words seen in the bucket, given once.
+    seen counts all training documents; learned leaves out those held out, and is there for their
+    blocks only.  distinct is the number of different words seen in the bucket, given once.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,18 +138,20 @@ def count_entries(blocks: DataFrame, buckets: int) -> DataFrame:
             distinct[0] = np.count_nonzero(seen[found < PAIR])
             for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 own = group.slice(i, 1).combine_chunks().to_batches()[0]
-                counts = [pa.array([x[place[a:b]].tobytes()], pa.binary()) for x in (learned, seen)]
+                held = own["part"][0].as_py() == HELD_OUT
+                counts = [pa.array([x[place[a:b]].tobytes() if there else None], pa.binary()) for x, there in ((learned, held), (seen, True))]
                 yield pa.RecordBatch.from_arrays(
                     [own["block"], own["part"], own["bucket"], *counts, pa.array(distinct[i : i + 1])],
                     ["block", "part", "bucket", "learned", "seen", "distinct"],
                 )
 
     dealt = blocks.select("block", "part", "words", "tokens").mapInArrow(deal, "bucket long, block long, part int, keys binary, times binary")
-    return by_group(dealt, ["bucket"]).mapInArrow(total, "block long, part int, bucket long, learned binary, seen binary, distinct long")
+    return dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(total, "block long, part int, bucket long, learned binary, seen binary, distinct long")
 
 
-def with_counts(blocks: DataFrame, counts: DataFrame, column: str) -> DataFrame:
+def with_counts(blocks: DataFrame, counts: DataFrame, column: str, tasks: int) -> DataFrame:
     """Blocks with ``column`` of their entries' counts, in the order of the buckets."""
+    blocks, counts = (df.repartition(tasks, "block") for df in (blocks, counts.select("block", "bucket", column)))
     own = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", F.col(column).alias("counts")))).alias("found"))
     # The counts are far larger than their files, so they must not be broadcast for their size on disk.
     return blocks.hint("merge").join(own, "block").withColumn("found", F.col("found.counts"))
@@ -211,7 +213,7 @@ def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> D
                 cells, times = np.unique(np.stack([order, rounded(after), rounded(overall)]), axis=1, return_counts=True)
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in cells), pa.array(times)], ["order", "after", "overall", "times"])
 
-    held_out = with_counts(*(df.where(F.col("part") == HELD_OUT) for df in (blocks, counts)), "learned")
+    held_out = with_counts(*(df.where(F.col("part") == HELD_OUT) for df in (blocks, counts)), "learned", buckets)
     cells = held_out.select("words", "tokens", "found").mapInArrow(held_out_chances, "order long, after long, overall long, times long")
     # At most a few rows for each pair of powers of two.
     cells = cells.groupBy("order", "after", "overall").agg(F.sum("times").alias("times")).toArrow()
@@ -231,6 +233,6 @@ def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> D
                     ["doc_id", "is_training", "n_tokens", "n_known", "base_score", "score"],
                 )
 
-    counted = with_counts(blocks, counts, "seen").select("part", "doc_ids", "lengths", "words", "tokens", "found")
+    counted = with_counts(blocks, counts, "seen", buckets).select("part", "doc_ids", "lengths", "words", "tokens", "found")
     scored = counted.mapInArrow(score, "doc_id long, is_training boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "is_training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plushlake.session import work_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     The written table outlives lost executors, is computed once for all its readers, and
-    has known sizes, so later joins can be planned and split by them.
+    has known sizes, so later joins can be planned and split by them.  Shuffle files that only
+    served to write it are deleted right after.
     """
     spark: SparkSession = df.sparkSession
     path = f"{work_root(spark, name)}/table.parquet"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
