@@ -2,14 +2,16 @@
 
 The symbols of many words lie in one flat array.  In each round, every word's adjacent pair of
 best rank is found by a segmented minimum and merged, leftmost first, in all words at once;
-the array is compacted and words without a mergeable pair leave it.
+the array is compacted and words without a mergeable pair leave it.  Very long words need too
+many rounds; their pairs wait in a queue by rank instead.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +22,7 @@ from plushlake.llm.segments import SegmentCache, text_groups
 
 SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
+LONG_WORD = 2000  # characters from which the time of rounds, which grows with the square, exceeds a queue's
 SHIFT = 21  # bits of a symbol: a piece's id, or the number of pieces plus a code point
 
 
@@ -80,8 +83,48 @@ class PieceModel:
     def _slot(pair: np.ndarray) -> np.ndarray:
         return (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
+    @cached_property
+    def merge_of(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged piece of every pair."""
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+
+    def _merge_by_queue(self, word: str) -> np.ndarray:
+        """Symbols of one word after all merges, best rank first and leftmost among equals."""
+        start = self.symbol[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
+        merge = self._merges(start, np.zeros(len(start), np.int64), np.arange(len(start) - 1))
+        at = np.flatnonzero(merge >= 0)
+        pair = start[at] << SHIFT | start[at + 1]
+        queue = list(zip(self.ranks[merge[at]].tolist(), at.tolist(), pair.tolist()))
+        heapify(queue)
+        # Each place holds a symbol, or -1 once merged into the one before, and knows its neighbours.
+        symbols, merge_of = [*start.tolist(), -1], self.merge_of
+        before, after = list(range(-1, len(start))), list(range(1, len(start) + 2))
+        while queue:
+            _, i, pair = heappop(queue)
+            j = after[i]
+            if symbols[i] < 0 or symbols[j] < 0 or symbols[i] << SHIFT | symbols[j] != pair:
+                continue  # one of the two has merged with another since
+            symbols[i], symbols[j] = merge_of[pair][1], -1
+            after[i] = after[j]
+            before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and symbols[right] >= 0:
+                    pair = symbols[left] << SHIFT | symbols[right]
+                    if pair in merge_of:
+                        heappush(queue, (merge_of[pair][0], left, pair))
+        merged = np.array(symbols[:-1])
+        return merged[merged >= 0]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as 32-bit integers, all encoded together; a leading space is the word mark."""
+        """Ids of each word as 32-bit integers; a leading space is the word mark."""
+        found = self._encode_together([w if len(w) < LONG_WORD else "" for w in words])
+        for i, word in enumerate(words):
+            if len(word) >= LONG_WORD:
+                symbols = self._merge_by_queue(word)
+                found[i] = self._with_bytes(symbols, symbols)[0].astype("<i4").tobytes()
+        return found
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
         length = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         owner = np.repeat(np.arange(len(words)), length)

@@ -16,7 +16,8 @@ def odd_texts() -> list[str | None]:
     """Made-up texts that mix words, white space, marks and rare characters at random."""
     choose = random.Random(4)
     texts = ["".join(choose.choices(PARTS, k=choose.randint(0, 25))) for _ in range(3000)]
-    return [None, "", " ", "a" * 30_000, "ab cd. " * 40_000, *texts]
+    unspaced = ["".join(choose.choices(letters, k=n)) for letters in ("ACGT", "theandig", "aB3+/é漢😀") for n in (1990, 2010, 50_000)]
+    return [None, "", " ", "a" * 30_000, "ab cd. " * 40_000, "x " + unspaced[0] + "  " + unspaced[1] + "\n", *unspaced, *texts]
 
 
 @pytest.fixture(scope="module")
