@@ -64,6 +64,19 @@ def test_top_products_equal_brute_force(spark, rows):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_large_vectors_take_part(spark):
+    random = np.random.default_rng(5)
+    vectors = {i: (random.integers(-9, 9, 3) * 2.0 ** random.choice([0, 12, 21, 22])).tolist() for i in range(1, 300)}
+    vectors |= {400: [1.0, 1.0, 0.0], 401: [-1e30, 0.0, 0.0], 450: [2.0**21 + 0.5, 3.0, -1.0]}
+    expected = set()
+    for q, v in vectors.items():
+        if q in (400, 450):
+            best = sorted((-sum(int(256 * a) * int(256 * b) for a, b in zip(v, w)), i) for i, w in vectors.items() if i != q)[:5]
+            expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>").repartition(3)
+    assert {tuple(r) for r in top_products(rows, F.col("vec_id").isin(400, 450)).collect()} == expected
+
+
 def test_empty_vectors_as_queries(spark):
     rows = [(50, [], 1, 0), (100, [], 1, 0), (7, [], 1, 0), (150, [1.0, 2.0], 1, 0), (8, [1.0, 0.0], 1, 0)]
     found = top_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0, scale=1).collect()
