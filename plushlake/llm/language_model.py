@@ -29,10 +29,20 @@ PAIR = np.uint64(1 << 63)  # set in the keys of pairs, not in those of words
 LEARNED, HELD_OUT, UNSEEN = range(3)  # what a document is to the model
 SMOOTH = 0.1
 BLOCK_BYTES = 2 << 20  # texts packed together
-BUCKET_TOKENS = 1 << 20  # tokens whose words and pairs are counted together, and that one task scores
+BUCKET_TOKENS = 1 << 18  # tokens whose words and pairs are counted together, and that one task scores
 ORDERS = 64  # frequencies of contexts, by powers of two; the first is for those never seen
 
 
+def by_bytes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then the next ones and so on, so that small numbers compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: str) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(parts.T).view(kind).ravel()
+
+
 def token_hashes(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, tokens, where each text's tokens begin), each text followed by END."""
     for first, raw, offsets in chunks(texts, size):
@@ -57,7 +67,10 @@ def pack_texts(texts: DataFrame) -> DataFrame:
             for part in (LEARNED, HELD_OUT, UNSEEN):
                 own = batch.filter(pc.equal(batch.column(2), part))
                 for first, tokens, bounds in token_hashes(own.column(1), block_bytes):
-                    words, place = np.unique(tokens, return_inverse=True)
+                    words, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
+                    # Frequent words come first, so that most places are small numbers.
+                    order = np.argsort(-times, kind="stable")
+                    words, place = words[order], np.argsort(order)[place]
                     rows = pa.array([0, len(bounds) - 1], pa.int32())
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -65,7 +78,7 @@ def pack_texts(texts: DataFrame) -> DataFrame:
                             pa.ListArray.from_arrays(rows, own.column(0).slice(first, len(bounds) - 1)),
                             pa.ListArray.from_arrays(rows, pa.array(np.diff(bounds), pa.int64())),
                             pa.array([words.tobytes()], pa.binary()),
-                            pa.array([place.astype(np.min_scalar_type(len(words))).tobytes()], pa.binary()),
+                            pa.array([by_bytes(place.astype("<u4"))], pa.binary()),
                         ],
                         ["part", "size", "doc_ids", "lengths", "words", "tokens"],
                     )
@@ -88,8 +101,8 @@ class Entries:
 
 def entries(block: dict, buckets: int) -> Entries:
     words = np.frombuffer(block["words"], np.uint64)
-    word = np.frombuffer(block["tokens"], np.min_scalar_type(len(words))).astype(np.int64)
-    context = np.append(np.searchsorted(words, END), word[:-1])
+    word = from_bytes(block["tokens"], "<u4").astype(np.int64)
+    context = np.append(np.flatnonzero(words == END), word[:-1])
     pairs, pair, times = np.unique(context * len(words) + word, return_inverse=True, return_counts=True)
     before, after = np.divmod(pairs, len(words))
     keys = np.concatenate([words, mix(words[before] * FIRST + words[after]) | PAIR])
@@ -120,18 +133,18 @@ def count_entries(blocks: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(used, pa.int64()), pa.array([block["block"]] * len(used), pa.int64()), pa.array([block["part"]] * len(used), pa.int32()),
-                        pa.array([own.keys[c].tobytes() for c in cuts], pa.binary()), pa.array([times[c].tobytes() for c in cuts], pa.binary()),
+                        pa.array([own.keys[c].tobytes() for c in cuts], pa.binary()), pa.array([by_bytes(times[c]) for c in cuts], pa.binary()),
                     ],
                     ["bucket", "block", "part", "keys", "times"],
                 )
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["bucket"]):
-            keys, times = ([np.frombuffer(x.as_buffer(), t) for x in group[c]] for c, t in (("keys", np.uint64), ("times", "<u4")))
+            keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]
             bounds = np.cumsum([0, *map(len, keys)])
             part = np.repeat(group["part"].to_numpy(), np.diff(bounds))
             found, place = np.unique(np.concatenate(keys), return_inverse=True)
-            times = np.concatenate(times)
+            times = np.concatenate([from_bytes(x.as_buffer(), "<u4") for x in group["times"]])
             learned, held_out = (np.bincount(place, np.where(part == p, times, 0), len(found)).astype(np.int64) for p in (LEARNED, HELD_OUT))
             seen = learned + held_out
             distinct = np.zeros(len(keys), np.int64)
@@ -139,7 +152,7 @@ def count_entries(blocks: DataFrame, buckets: int) -> DataFrame:
             for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 own = group.slice(i, 1).combine_chunks().to_batches()[0]
                 held = own["part"][0].as_py() == HELD_OUT
-                counts = [pa.array([x[place[a:b]].tobytes() if there else None], pa.binary()) for x, there in ((learned, held), (seen, True))]
+                counts = [pa.array([by_bytes(x[place[a:b]]) if there else None], pa.binary()) for x, there in ((learned, held), (seen, True))]
                 yield pa.RecordBatch.from_arrays(
                     [own["block"], own["part"], own["bucket"], *counts, pa.array(distinct[i : i + 1])],
                     ["block", "part", "bucket", "learned", "seen", "distinct"],
@@ -159,7 +172,7 @@ def with_counts(blocks: DataFrame, counts: DataFrame, column: str, tasks: int) -
 
 def estimates(own: Entries, found: list[bytes], tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token its count, its chance after its context and overall, and the context's order."""
-    counts = np.frombuffer(b"".join(found), np.int64)
+    counts = np.concatenate([from_bytes(x, "<i8") for x in found])
     word, context = counts[own.word], counts[own.context]
     return word, counts[own.pair] / np.maximum(context, 1), word / max(tokens, 1), np.frexp(context)[1]
 
