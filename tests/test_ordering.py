@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plushlake.operators.joins import spread_join
 from plushlake.operators.ordering import earliest, latest, with_prefix_max, with_previous
 
 
@@ -122,3 +123,13 @@ def test_with_prefix_max_with_clustered_keys_and_outliers(spark):
         ((k, x, max((x2 for k2, x2 in rows if k2 < k and x2 is not None), default=None)) for k, x in rows), key=repr
     )
     assert got == want
+
+
+def test_spread_join_never_sends_the_repeated_side_whole(spark, scratch):
+    # Made-up rows, stored so that Spark knows how small they are.
+    spark.range(40).select(F.lit(1).alias("user_id"), F.col("id").alias("row")).write.parquet(f"{scratch}/many")
+    spark.range(3).select(F.col("id").cast("int").alias("user_id"), (F.col("id") * 2).alias("v")).write.parquet(f"{scratch}/one")
+    many, one = (spark.read.parquet(f"{scratch}/{name}") for name in ("many", "one"))
+    joined = spread_join(many, one, "user_id", "row")
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, i, 2) for i in range(40)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
