@@ -108,6 +108,29 @@ def test_quality_of_odd_rows(spark, texts):
     assert quality.score_documents(documents.limit(0), quality.fit_quality(documents, labels.limit(0))).count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts: all pairs of 30,000 labelled documents, most of them copies, against a plain fit.
+    import numpy as np
+    import pyarrow as pa
+
+    choose = random.Random(3)
+    kinds = [(" ".join(choose.choices(["word", "Other", "x1", "y!", "no.", "7"], k=choose.randrange(3, 30))), choose.random() < 0.5) for _ in range(60)]
+    times = [choose.randrange(1, 1000) for _ in kinds]
+    rows = [(text, int(good)) for (text, good), n in zip(kinds, times) for _ in range(n)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, quality int").repartition(5)
+    model = quality.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+
+    features, n, good = quality.text_features(pa.array([text for text, _ in kinds])), np.array(times), np.array([good for _, good in kinds])
+    mean = np.average(features, axis=0, weights=n)
+    assert np.allclose(model.mean, mean)
+    x, pairs = (features - model.mean) / model.spread, np.outer(n[good], n[~good])
+    apart = (x[good][:, None] - x[~good][None]).reshape(-1, x.shape[1])
+    wrong = pairs.ravel() / pairs.sum() / (1 + np.exp(apart @ model.weights))
+    assert np.abs(wrong @ apart - 1e-3 * model.weights).max() < 2e-3  # the loss over all pairs is least here
+    ranks = np.sort(np.repeat(x @ model.weights, n))
+    assert math.isclose(model.threshold, ranks[n[~good].sum() - 1 : n[~good].sum() + 1].mean(), abs_tol=1e-9)
+
+
 def bigram_scores(tokens, is_training, is_fold):
     """Each text's log10 probability by counts of all words and pairs, one token at a time."""
 
