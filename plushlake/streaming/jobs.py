@@ -1,7 +1,7 @@
 """Streaming jobs: daily orders, traffic summary, funnel counts and session activity.
 
-Each job folds its streams into checkpointed streaming state and writes the groups every
-micro-batch changes to a changelog under ``work_dir``.  ``start_*`` runs the streams: to the
+Each job folds its streams into checkpointed streaming state, or distinct values to count, and
+writes what every micro-batch changes to a changelog under ``work_dir``.  ``start_*`` runs the streams: to the
 end of the available input (the default, for scheduled runs) or, given ``interval``, on a
 processing-time trigger until stopped.  ``read_*`` computes the current result from the
 changelogs at any time.  Restarting with the same ``work_dir`` resumes from the checkpoint
@@ -50,7 +50,9 @@ def _start(
     # Active streaming queries need unique names; runs over different folders may overlap.
     run = hashlib.sha1(work_dir.encode()).hexdigest()[:10]
     return [
-        run_changelog(df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}_{run}", interval)
+        run_changelog(
+            df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}_{run}", interval, distinct=name == "counts"
+        )
         for name, df in parts.items()
     ]
 
@@ -77,7 +79,7 @@ def _daily_orders_parts(orders: DataFrame, products: DataFrame) -> dict[str, Dat
 def start_daily_orders(
     spark: SparkSession, orders: DataFrame, products: DataFrame, work_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Fold an order stream into daily sums and deduplicated (day group, order/buyer) state."""
+    """Fold an order stream into daily sums and the distinct orders and buyers of each day group."""
     _prepare(spark)
     return _start(_daily_orders_parts(orders, products), work_dir, "daily_orders", interval)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plushlake.operators import staging
 from plushlake.plans import marts
+from plushlake.schemas import RAW_SCHEMAS
 from plushlake.sources.tables import RawTables
 from plushlake.streaming import jobs
 from plushlake.streaming.changelog import landing_stream
@@ -112,3 +113,14 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
             for root in (sf001, scratch)
         )
         assert whole and whole == parts
+
+
+def test_distinct_counts_keep_no_streaming_state(spark, scratch):
+    # Made-up pageviews: two of three rows are equal.
+    rows = [(1, "2014-01-01 08:00:00", 7, "/home"), (1, "2014-01-01 08:00:00", 7, "/home"), (2, "2014-01-01 09:00:00", 7, "/home")]
+    for part in "ab":
+        spark.createDataFrame(rows, RAW_SCHEMAS["website_pageviews"]).coalesce(1).write.parquet(f"{scratch}/in/{part}")
+    found = jobs.funnel_counts_stream(spark, landing_stream(spark, f"{scratch}/in/*", "website_pageviews", 1), f"{scratch}/work")
+    assert [(r["pageviews"], r["sessions"]) for r in found.collect()] == [(2, 1)]
+    assert os.path.exists(f"{scratch}/work/checkpoints/counts/commits")
+    assert not os.path.exists(f"{scratch}/work/checkpoints/counts/state")
