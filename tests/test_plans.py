@@ -8,6 +8,7 @@ import pytest
 from plushlake.operators import marts, staging
 from plushlake.plans import marts as mart_plans
 from plushlake.plans import reports
+from plushlake.session import configure_session
 from plushlake.sources.tables import RawTables
 
 
@@ -78,3 +79,15 @@ def test_staging_keeps_every_row(spark):
     raw = RawTables(spark, root)
     for name, (table, model) in staging.STAGING_MODELS.items():
         assert model(raw.table(table)).count() == raw.table(table).count(), name
+
+
+def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.unset(name)
+        assert configure_session(spark).conf.get(name) == "16m"
+        spark.conf.set(name, "32m")
+        assert configure_session(spark).conf.get(name) == "32m"
+    finally:
+        spark.conf.set(name, before)
