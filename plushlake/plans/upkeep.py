@@ -12,7 +12,7 @@ from plushlake.operators.history import refunds_with_order_as_of as order_as_of,
 from plushlake.operators.order_facts import order_facts
 from plushlake.plans.refresh import INGEST_SCHEMA, publish_models
 from plushlake.schemas import RAW_TABLES
-from plushlake.session import checkpoint_dir, configure_session, work_root
+from plushlake.session import configure_session, work_root
 from plushlake.sources.tables import RawTables, read_table
 from plushlake.sources.warehouse import Warehouse, newest_snapshot
 
@@ -23,12 +23,14 @@ def clean_tables(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_ro
     A quarantined row carries its outcome and how many copies of it there were.  Returns the
     rows per table and outcome.
     """
-    checkpoint_dir(spark)
-    warehouse = Warehouse(spark, warehouse_root)
+    warehouse, work = Warehouse(spark, warehouse_root), work_root(spark, "judged_rows")
     judged, accepted = {}, {}
     # Parents come before the tables that refer to them.
     for table in RAW_TABLES:
-        judged[table] = cleaning.judge_rows(raw[table], table, accepted).checkpoint()
+        # Written once for its three readers; Parquet takes a fraction of a checkpoint's space.
+        rows = cleaning.judge_rows(raw[table], table, accepted)
+        rows.write.parquet(f"{work}/{table}.parquet")
+        judged[table] = spark.read.schema(rows.schema).parquet(f"{work}/{table}.parquet")
         good = judged[table]["outcome"] == cleaning.ACCEPTED
         warehouse.load(f"{table}_clean", judged[table].where(good).select(*raw[table].columns))
         warehouse.load(f"{table}_quarantine", judged[table].where(~good))
