@@ -1,6 +1,7 @@
 """Clean tables, order tables and restored runs on small made-up rows and the test folders."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -91,3 +92,11 @@ def test_restore_brings_back_an_earlier_run(spark, sf001, scratch):
     assert _rows(restored) == sorted(want)
     for t, n, _ in want:
         assert Warehouse(spark, warehouse).table(t).count() == n
+
+
+def test_cleaning_keeps_no_checkpoints(spark, scratch):
+    # Made-up empty tables: what is kept of them would grow with their rows.
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = glob.glob(f"{kept}/rdd-*")
+    upkeep.clean_tables(spark, {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in RAW_TABLES}, scratch)
+    assert glob.glob(f"{kept}/rdd-*") == before
