@@ -33,6 +33,8 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 CUT = re.compile(r"(?= [!-~])")
 # Stops after a letter are tokens of their own.
 STOPPED = re.compile("(.*[A-Za-zÀ-ÖØ-öø-ɏ])([.,]+)", re.DOTALL)
+# Segments without white space inside: only their first token begins with a space or line feed.
+PLAIN = re.compile(r"\n?\S+")
 
 
 def text_segments(text: str) -> list[str | tuple[str]]:
@@ -55,16 +57,28 @@ def _encoder(tokenizer_json: str) -> SegmentCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    vocabulary = tokenizer.get_vocab()
+    begins = np.zeros(max(vocabulary.values()) + 1, bool)
+    # The vocabulary writes a space as Ġ and a line feed as Ċ.
+    begins[[i for token, i in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
 
     def full(segment: str | tuple[str]) -> str:
         return segment[0] if isinstance(segment, tuple) else segment if segment[:1] == "\n" else " " + segment
 
     def ids_of(segments: Collection[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
-        encodings = tokenizer.encode_batch_fast([full(s) for s in segments], add_special_tokens=False)
-        return {s: np.array(e.ids, "<u4").tobytes() for s, e in zip(segments, encodings, strict=True)}
+        # Plain segments are encoded as one text, which takes much less time than one by one.
+        plain = [s for s in segments if isinstance(s, str) and PLAIN.fullmatch(s)]
+        others = list(set(segments).difference(plain))
+        joined = "".join(map(full, plain))
+        together, *single = tokenizer.encode_batch_fast([joined, *map(full, others)], add_special_tokens=False)
+        ids = np.array(together.ids, "<u4")
+        bounds = (4 * np.append(np.flatnonzero(begins[ids]), len(ids))).tolist()
+        data = ids.tobytes()
+        found = {s: data[a:b] for s, a, b in zip(plain, bounds[:-1], bounds[1:], strict=True)}
+        return found | {s: np.array(e.ids, "<u4").tobytes() for s, e in zip(others, single, strict=True)}
 
     def encode(new: Collection[str | tuple[str]], known: dict) -> dict[str | tuple[str], bytes]:
-        stopped = {s: m.groups() for s in new if isinstance(s, str) and (m := STOPPED.fullmatch(s))}
+        stopped = {s: m.groups() for s in new if s[-1:] in (".", ",") and (m := STOPPED.fullmatch(s))}
         found = ids_of({stopped[s][0] if s in stopped else s for s in new}.difference(known))
         stops = ids_of({(stop,) for _, stop in stopped.values()})
         return found | {s: (found.get(word) or known[word]) + stops[stop,] for s, (word, stop) in stopped.items()}

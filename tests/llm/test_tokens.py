@@ -67,3 +67,25 @@ def test_empty_table(spark, documents, tokenizers_dir, scratch):
     assert piece_encoder.encode_documents(none, os.path.join(tokenizers_dir, "piece_bpe_32k.model")).count() == 0
     token_store.write_tokens(none, f"{scratch}/none", os.path.join(tokenizers_dir, "byte_bpe_50k.json"), end_id=2)
     assert token_store.token_index(spark.read.parquet(f"{scratch}/none")).count() == 0
+
+
+def test_new_words_are_encoded_together(tokenizers_dir, monkeypatch):
+    import tokenizers
+
+    with open(os.path.join(tokenizers_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    library, calls = tokenizers.Tokenizer.from_str(tokenizer_json), []
+
+    class Counting:
+        from_str = staticmethod(lambda _: Counting())
+        get_vocab = staticmethod(library.get_vocab)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    text = "\n".join(f"word{i} next{i}, <|endoftext|>{i}." for i in range(500))
+    [ids] = token_store._encoder.__wrapped__(tokenizer_json).ids([token_store.text_segments(text)])
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(calls) < 10
