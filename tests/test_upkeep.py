@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 
 from plushlake.operators import cleaning
@@ -11,7 +12,7 @@ from plushlake.operators.order_facts import order_facts
 from plushlake.plans import refresh, upkeep
 from plushlake.schemas import RAW_SCHEMAS, RAW_TABLES
 from plushlake.sources.tables import RawTables
-from plushlake.sources.warehouse import Warehouse
+from plushlake.sources.warehouse import Warehouse, write_snapshot
 
 T = "2014-01-05 09:00:00"
 
@@ -100,3 +101,11 @@ def test_cleaning_keeps_no_checkpoints(spark, scratch):
     before = glob.glob(f"{kept}/rdd-*")
     upkeep.clean_tables(spark, {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in RAW_TABLES}, scratch)
     assert glob.glob(f"{kept}/rdd-*") == before
+
+
+def test_snapshots_and_warehouse_tables_are_packed_tightly(spark, scratch):
+    write_snapshot(spark.range(10), scratch, "numbers", dt.datetime(2015, 3, 18, 8, 0))
+    Warehouse(spark, f"{scratch}/warehouse").load("numbers", spark.range(10))
+    for folder in (f"{scratch}/raw/numbers", f"{scratch}/warehouse/numbers"):
+        files = glob.glob(f"{folder}/*/*.parquet")
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
