@@ -1,7 +1,7 @@
 """Streaming jobs: daily orders, traffic summary, funnel counts and session activity.
 
-Each job folds its streams into checkpointed streaming state, or distinct values to count, and
-writes what every micro-batch changes to a changelog under ``work_dir``.  ``start_*`` runs the streams: to the
+Each job folds its streams into checkpointed streaming state, or every micro-batch into values that
+readers put together, and writes them to a changelog under ``work_dir``.  ``start_*`` runs the streams: to the
 end of the available input (the default, for scheduled runs) or, given ``interval``, on a
 processing-time trigger until stopped.  ``read_*`` computes the current result from the
 changelogs at any time.  Restarting with the same ``work_dir`` resumes from the checkpoint
@@ -11,6 +11,7 @@ and processes only new input.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from plushlake.streaming.changelog import (
     count_values,
     current,
     distinct_values,
+    folded,
     run_changelog,
     table_stream,
 )
@@ -44,6 +46,14 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], RAW_SCHEMAS[table])
 
 
+# How the rows of a batch, and then those of all batches, are put together; other parts keep streaming state.
+FOLDS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "counts": DataFrame.distinct,
+    "session_rows": lambda rows: rows.groupBy(*_SESSION_KEYS).agg(F.sum("session_rows").alias("session_rows")),
+    "order_revenue": lambda rows: rows.groupBy(*_ORDER_KEYS).agg(F.sum("gross_revenue").alias("gross_revenue")),
+}
+
+
 def _start(
     parts: dict[str, DataFrame], work_dir: str, prefix: str, interval: str | None
 ) -> list[StreamingQuery]:
@@ -51,7 +61,7 @@ def _start(
     run = hashlib.sha1(work_dir.encode()).hexdigest()[:10]
     return [
         run_changelog(
-            df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}_{run}", interval, distinct=name == "counts"
+            df, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{prefix}_{name}_{run}", interval, fold=FOLDS.get(name)
         )
         for name, df in parts.items()
     ]
@@ -126,34 +136,30 @@ _ORDER_KEYS = ["website_session_id", "order_id"]
 
 def _traffic_parts(sessions: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     return {
-        "sessions": staging.stg_sessions(sessions)
-        .groupBy(*_SESSION_KEYS)
-        .agg(F.count(F.lit(1)).alias("session_rows")),
-        "orders": staging.stg_orders(orders)
+        "session_rows": staging.stg_sessions(sessions).select(*_SESSION_KEYS, F.lit(1).cast("long").alias("session_rows")),
+        "order_revenue": staging.stg_orders(orders)
         .where(F.col("website_session_id").isNotNull())
-        .groupBy(*_ORDER_KEYS)
-        .agg(F.sum("gross_revenue").alias("gross_revenue")),
+        .select(*_ORDER_KEYS, "gross_revenue"),
     }
 
 
 def start_traffic_summary(
     spark: SparkSession, sessions: DataFrame, orders: DataFrame, work_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Fold session rows per (session, attributes, user) and order revenue per (session,
-    order) into keyed state."""
+    """Count session rows per (session, attributes, user) and add up revenue per (session,
+    order), batch by batch."""
     _prepare(spark)
     return _start(_traffic_parts(sessions, orders), work_dir, "traffic", interval)
 
 
 def read_traffic_summary(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Current monthly traffic and conversion: the two current states joined on the session.
+    """Current monthly traffic and conversion: the values of all batches joined on the session.
 
     An order that arrived before its session counts once the session has arrived.
     """
     _prepare(spark)
     like = _traffic_parts(_empty(spark, "website_sessions"), _empty(spark, "shop_orders"))
-    s = current(spark, f"{work_dir}/sessions", _SESSION_KEYS, like["sessions"])
-    o = current(spark, f"{work_dir}/orders", _ORDER_KEYS, like["orders"])
+    s, o = (folded(spark, f"{work_dir}/{name}", FOLDS[name], like[name]) for name in ("session_rows", "order_revenue"))
     keys = list(TRAFFIC_KEYS)
     agg = s.join(o, "website_session_id", "left").groupBy(*keys).agg(
         F.count_distinct("website_session_id").alias("sessions"),

@@ -124,3 +124,23 @@ def test_distinct_counts_keep_no_streaming_state(spark, scratch):
     assert [(r["pageviews"], r["sessions"]) for r in found.collect()] == [(2, 1)]
     assert os.path.exists(f"{scratch}/work/checkpoints/counts/commits")
     assert not os.path.exists(f"{scratch}/work/checkpoints/counts/state")
+
+
+def test_sessions_and_orders_keep_no_streaming_state(spark, scratch):
+    # Made-up rows: a session and its order arrive twice, in different files.
+    session = (7, "2014-01-01 08:00:00", 3)
+    columns = {"website_sessions": ("website_session_id", "created_at", "user_id"), "website_pageviews": ("website_session_id", "created_at", "website_pageview_id")}
+    for table, names in columns.items():
+        known = dict(zip(names, session, strict=True))
+        for part in "ab":
+            rows = [tuple(known.get(c) for c in RAW_SCHEMAS[table].names)]
+            spark.createDataFrame(rows, RAW_SCHEMAS[table]).coalesce(1).write.parquet(f"{scratch}/{table}/{part}")
+    order = {"website_session_id": 7, "created_at": "2014-01-01 09:00:00", "order_id": 1, "price_usd": 5.0}
+    orders = [tuple(order.get(c) for c in RAW_SCHEMAS["shop_orders"].names)]
+    spark.createDataFrame(orders, RAW_SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{scratch}/shop_orders/a")
+    sessions, placed, views = (landing_stream(spark, f"{scratch}/{t}/*", t, 1) for t in ("website_sessions", "shop_orders", "website_pageviews"))
+    [month] = jobs.traffic_summary_stream(spark, sessions, placed, f"{scratch}/work").collect()
+    assert (month["sessions"], month["orders"], month["gross_revenue"]) == (1, 1, 10.0)  # once for each session row
+    for name in ("session_rows", "order_revenue"):
+        assert os.path.exists(f"{scratch}/work/checkpoints/{name}/commits")
+        assert not os.path.exists(f"{scratch}/work/checkpoints/{name}/state")
