@@ -51,6 +51,7 @@ FOLDS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "counts": DataFrame.distinct,
     "session_rows": lambda rows: rows.groupBy(*_SESSION_KEYS).agg(F.sum("session_rows").alias("session_rows")),
     "order_revenue": lambda rows: rows.groupBy(*_ORDER_KEYS).agg(F.sum("gross_revenue").alias("gross_revenue")),
+    "last_seen": lambda rows: rows.groupBy("website_session_id").agg(F.max("last").alias("last")),
 }
 
 
@@ -225,9 +226,7 @@ def _activity_parts(pageviews: DataFrame) -> dict[str, DataFrame]:
         F.col("pageview_url").alias("url"),
     )
     return {
-        "last": rows.groupBy("website_session_id").agg(
-            F.max(F.when(F.col("created_at").isNotNull(), last)).alias("last")
-        ),
+        "last_seen": rows.select("website_session_id", F.when(F.col("created_at").isNotNull(), last).alias("last")),
         "counts": distinct_values(rows, ["website_session_id"], {"pageviews": F.col("website_pageview_id")}),
     }
 
@@ -245,7 +244,7 @@ def read_session_activity(spark: SparkSession, work_dir: str) -> DataFrame:
     like = _activity_parts(_empty(spark, "website_pageviews"))
     keys = ["website_session_id"]
     joined = count_values(spark, f"{work_dir}/counts", keys, ["pageviews"], like["counts"]).join(
-        current(spark, f"{work_dir}/last", keys, like["last"]), keys, "left"
+        folded(spark, f"{work_dir}/last_seen", FOLDS["last_seen"], like["last_seen"]), keys, "left"
     )
     return joined.select(
         "website_session_id", "pageviews", F.col("last.t").alias("last_seen"), F.col("last.url").alias("last_url")

@@ -141,6 +141,8 @@ def test_sessions_and_orders_keep_no_streaming_state(spark, scratch):
     sessions, placed, views = (landing_stream(spark, f"{scratch}/{t}/*", t, 1) for t in ("website_sessions", "shop_orders", "website_pageviews"))
     [month] = jobs.traffic_summary_stream(spark, sessions, placed, f"{scratch}/work").collect()
     assert (month["sessions"], month["orders"], month["gross_revenue"]) == (1, 1, 10.0)  # once for each session row
-    for name in ("session_rows", "order_revenue"):
+    [seen] = jobs.session_activity_stream(spark, views, f"{scratch}/work").collect()
+    assert (seen["pageviews"], str(seen["last_seen"])) == (1, "2014-01-01 08:00:00")
+    for name in ("session_rows", "order_revenue", "last_seen"):
         assert os.path.exists(f"{scratch}/work/checkpoints/{name}/commits")
         assert not os.path.exists(f"{scratch}/work/checkpoints/{name}/state")
