@@ -29,6 +29,7 @@ PAIR = np.uint64(1 << 63)  # set in the keys of pairs, not in those of words
 LEARNED, HELD_OUT, UNSEEN = range(3)  # what a document is to the model
 SMOOTH = 0.1
 BLOCK_BYTES = 2 << 20  # texts packed together
+HASHED_BYTES = 1 << 18  # texts hashed at once, which takes some thirty times their memory
 BUCKET_TOKENS = 1 << 18  # tokens whose words and pairs are counted together, and that one task scores
 ORDERS = 64  # frequencies of contexts, by powers of two; the first is for those never seen
 
@@ -46,7 +47,10 @@ def from_bytes(data: bytes, kind: str) -> np.ndarray:
 def token_hashes(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, tokens, where each text's tokens begin), each text followed by END."""
     for first, raw, offsets in chunks(texts, size):
-        words, bounds = word_hashes(raw, offsets)
+        cuts = np.unique([*np.searchsorted(offsets, np.arange(0, len(raw), HASHED_BYTES)), 0, len(offsets) - 1])
+        parts = [word_hashes(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in zip(cuts, cuts[1:])]
+        words = np.concatenate([w for w, _ in parts])
+        bounds = np.append(0, np.cumsum(np.concatenate([np.diff(b) for _, b in parts])))
         ends = bounds[1:] + np.arange(len(bounds) - 1)
         tokens = np.full(len(words) + len(ends), END)
         inner = np.ones(len(tokens), bool)
@@ -212,7 +216,7 @@ def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> D
     blocks = saved(pack_texts(documents.select("doc_id", "text", part.alias("part"))), "text-blocks")
     sizes = {row["part"]: row["size"] for row in blocks.groupBy("part").agg(F.sum("size").alias("size")).collect()}
     buckets = max(1, -(-sum(sizes.values()) // BUCKET_TOKENS))
-    counts = saved(count_entries(blocks, buckets), "word-and-pair-counts")
+    counts = saved(count_entries(blocks, buckets), "word-and-pair-counts", batch_bytes=2 * BLOCK_BYTES)
     distinct = counts.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     learned = sizes.get(LEARNED, 0)
     tokens = learned + sizes.get(HELD_OUT, 0)

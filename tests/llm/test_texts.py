@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plushlake.llm import language_model, quality, similar_documents, transcripts
+from plushlake.llm.storage import BATCH_BYTES, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -264,3 +266,24 @@ def test_tables_of_texts_without_words(spark):
     assert quality.score_documents(documents, model).where("score between 0 and 1").count() == 4
     scored = language_model.score_texts(documents, F.col("doc_id") != 2, F.col("doc_id") == 3).collect()
     assert {r["n_tokens"] for r in scored} == {1}
+
+
+def test_saved_tables_can_be_made_from_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    before = spark.conf.get(BATCH_BYTES)
+    rows = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("ab"), 1000).alias("text"))
+    found = [r["size"] for r in saved(rows.mapInArrow(sizes, "size long"), "sizes", batch_bytes=1 << 20).collect()]
+    assert len(found) > 2 and max(found) < 2 << 20
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
+def test_tokens_do_not_depend_on_how_many_texts_are_hashed_at_once(monkeypatch):
+    texts = pa.array(["", "one two  three", None, "a" * 50 + " b", " ", "last one", ""])
+    [(_, whole, bounds)] = language_model.token_hashes(texts, 1 << 20)
+    for size in (1, 7, 20):
+        monkeypatch.setattr(language_model, "HASHED_BYTES", size)
+        [(_, tokens, found)] = language_model.token_hashes(texts, 1 << 20)
+        assert tokens.tolist() == whole.tolist() and found.tolist() == bounds.tolist()
