@@ -29,6 +29,7 @@ PAIR = np.uint64(1 << 63)  # set in the keys of pairs, not in those of words
 LEARNED, HELD_OUT, UNSEEN = range(3)  # what a document is to the model
 SMOOTH = 0.1
 BLOCK_BYTES = 2 << 20  # texts packed together
+TEXT_BYTES = BLOCK_BYTES // 8  # texts that a task is given at once to pack
 HASHED_BYTES = 1 << 18  # texts hashed at once, which takes some thirty times their memory
 BUCKET_TOKENS = 1 << 18  # tokens whose words and pairs are counted together, and that one task scores
 ORDERS = 64  # frequencies of contexts, by powers of two; the first is for those never seen
@@ -59,6 +60,21 @@ def token_hashes(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield first, tokens, np.append(0, ends + 1)
 
 
+def by_part(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """(part, rows of that part), as many as come with up to ``size`` bytes together."""
+    held: dict[int, list[pa.RecordBatch]] = {part: [] for part in (LEARNED, HELD_OUT, UNSEEN)}
+    for batch in batches:
+        for part, rows in held.items():
+            own = batch.filter(pc.equal(batch.column(2), part))
+            if not own.num_rows:
+                continue
+            if rows and sum(r.column(1).nbytes for r in [*rows, own]) > size:
+                yield part, pa.concat_batches(rows)
+                rows.clear()
+            rows.append(own)
+    yield from ((part, pa.concat_batches(rows)) for part, rows in held.items() if rows)
+
+
 def pack_texts(texts: DataFrame) -> DataFrame:
     """Blocks of texts from rows of (doc_id, text, part), each with documents of one part.
 
@@ -67,25 +83,23 @@ def pack_texts(texts: DataFrame) -> DataFrame:
     block_bytes = BLOCK_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (LEARNED, HELD_OUT, UNSEEN):
-                own = batch.filter(pc.equal(batch.column(2), part))
-                for first, tokens, bounds in token_hashes(own.column(1), block_bytes):
-                    words, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
-                    # Frequent words come first, so that most places are small numbers.
-                    order = np.argsort(-times, kind="stable")
-                    words, place = words[order], np.argsort(order)[place]
-                    rows = pa.array([0, len(bounds) - 1], pa.int32())
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([part], pa.int32()), pa.array([len(tokens)], pa.int64()),
-                            pa.ListArray.from_arrays(rows, own.column(0).slice(first, len(bounds) - 1)),
-                            pa.ListArray.from_arrays(rows, pa.array(np.diff(bounds), pa.int64())),
-                            pa.array([words.tobytes()], pa.binary()),
-                            pa.array([by_bytes(place.astype("<u4"))], pa.binary()),
-                        ],
-                        ["part", "size", "doc_ids", "lengths", "words", "tokens"],
-                    )
+        for part, own in by_part(batches, block_bytes):
+            for first, tokens, bounds in token_hashes(own.column(1), block_bytes):
+                words, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
+                # Frequent words come first, so that most places are small numbers.
+                order = np.argsort(-times, kind="stable")
+                words, place = words[order], np.argsort(order)[place]
+                rows = pa.array([0, len(bounds) - 1], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([part], pa.int32()), pa.array([len(tokens)], pa.int64()),
+                        pa.ListArray.from_arrays(rows, own.column(0).slice(first, len(bounds) - 1)),
+                        pa.ListArray.from_arrays(rows, pa.array(np.diff(bounds), pa.int64())),
+                        pa.array([words.tobytes()], pa.binary()),
+                        pa.array([by_bytes(place.astype("<u4"))], pa.binary()),
+                    ],
+                    ["part", "size", "doc_ids", "lengths", "words", "tokens"],
+                )
 
     schema = "part int, size long, doc_ids array<long>, lengths array<long>, words binary, tokens binary"
     return texts.select("doc_id", "text", "part").mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
@@ -213,7 +227,7 @@ def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> D
     pairs are told apart by 63-bit hashes.
     """
     part = F.when(is_training & is_fold, HELD_OUT).when(is_training, LEARNED).otherwise(UNSEEN)
-    blocks = saved(pack_texts(documents.select("doc_id", "text", part.alias("part"))), "text-blocks")
+    blocks = saved(pack_texts(documents.select("doc_id", "text", part.alias("part"))), "text-blocks", batch_bytes=TEXT_BYTES)
     sizes = {row["part"]: row["size"] for row in blocks.groupBy("part").agg(F.sum("size").alias("size")).collect()}
     buckets = max(1, -(-sum(sizes.values()) // BUCKET_TOKENS))
     counts = saved(count_entries(blocks, buckets), "word-and-pair-counts", batch_bytes=2 * BLOCK_BYTES)
@@ -252,4 +266,5 @@ def score_texts(documents: DataFrame, is_training: Column, is_fold: Column) -> D
 
     counted = with_counts(blocks, counts, "seen", buckets).select("part", "doc_ids", "lengths", "words", "tokens", "found")
     scored = counted.mapInArrow(score, "doc_id long, is_training boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select("doc_id", "is_training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = saved(scored, "text-scores", batch_bytes=2 * BLOCK_BYTES)
+    return scores.select("doc_id", "is_training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

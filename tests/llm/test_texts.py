@@ -287,3 +287,26 @@ def test_tokens_do_not_depend_on_how_many_texts_are_hashed_at_once(monkeypatch):
         monkeypatch.setattr(language_model, "HASHED_BYTES", size)
         [(_, tokens, found)] = language_model.token_hashes(texts, 1 << 20)
         assert tokens.tolist() == whole.tolist() and found.tolist() == bounds.tolist()
+
+
+def test_blocks_of_texts_are_full_though_texts_come_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100_000)
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 100).alias("text"), (F.col("id") % 3).cast("int").alias("part"))
+    blocks = saved(language_model.pack_texts(texts), "blocks", batch_bytes=10_000).collect()
+    assert sorted(i for b in blocks for i in b["doc_ids"]) == list(range(3000))
+    assert all(i % 3 == b["part"] for b in blocks for i in b["doc_ids"])
+    assert len(blocks) <= 12
+
+
+def test_language_model_gives_python_small_batches_only(spark, texts, monkeypatch):
+    asked = {}
+
+    def noted(df, name, batch_bytes=None):
+        asked[name] = batch_bytes
+        return saved(df, name, batch_bytes)
+
+    monkeypatch.setattr(language_model, "saved", noted)
+    documents = spark.createDataFrame(list(enumerate(texts[:50])), "doc_id long, text string")
+    scores = language_model.score_texts(documents, F.col("doc_id") % 5 != 0, F.col("doc_id") % 5 == 1)
+    assert scores.count() == 50 and "MapInArrow" not in scores._jdf.queryExecution().toString()
+    assert len(asked) == 3 and all(size and size <= 4 << 20 for size in asked.values())
