@@ -9,6 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+
 # Characters handled at once, and segments remembered by one Python worker.
 TEXT_CHARS = 1 << 21
 REMEMBERED = 800_000
@@ -39,12 +42,28 @@ class SegmentCache:
         self.encode, self.limit = encode, limit
         self.known: dict[Hashable, bytes] = {}
 
-    def ids(self, texts: list[list[Hashable]]) -> list[bytes]:
-        """The ids of each text, given as its segments."""
+    def learn(self, segments: Collection[Hashable]) -> Callable[[Hashable], bytes]:
+        """Encode those of the distinct ``segments`` that are new; what is returned gives the ids of each."""
         if len(self.known) > self.limit:
             self.known = dict(islice(self.known.items(), self.limit // 2))
-        new = set().union(*texts).difference(self.known)
+        new = [s for s in segments if s not in self.known]
         if new:
             self.known.update(self.encode(new, self.known))
-        get = self.known.__getitem__
+        return self.known.__getitem__
+
+    def ids(self, texts: list[list[Hashable]]) -> list[bytes]:
+        """The ids of each text, given as its segments."""
+        get = self.learn(set().union(*texts))
         return [b"".join(map(get, segments)) for segments in texts]
+
+
+class ColumnCache(SegmentCache):
+    """A cache for texts whose segments are Arrow strings: Python only sees each distinct one once."""
+
+    def ids(self, texts: list[pa.Array]) -> list[bytes]:
+        segments = pa.concat_arrays(texts).dictionary_encode()
+        names = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = pa.array(list(map(self.learn(names), names)), pa.large_binary()).take(segments.indices)
+        _, offsets, data = found.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, texts)])].tolist() if len(found) else [0] * (len(texts) + 1)
+        return [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(bounds, bounds[1:])]

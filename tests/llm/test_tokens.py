@@ -89,3 +89,52 @@ def test_new_words_are_encoded_together(tokenizers_dir, monkeypatch):
     [ids] = token_store._encoder.__wrapped__(tokenizer_json).ids([token_store.text_segments(text)])
     assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert sum(calls) < 10
+
+
+def test_words_are_encoded_once_whatever_marks_follow(tokenizers_dir, monkeypatch):
+    import tokenizers
+
+    with open(os.path.join(tokenizers_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    library, chars = tokenizers.Tokenizer.from_str(tokenizer_json), []
+
+    class Counting:
+        from_str = staticmethod(lambda _: Counting())
+        get_vocab = staticmethod(library.get_vocab)
+
+        def encode_batch_fast(self, texts, **options):
+            chars.extend(map(len, texts))
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    names = ["".join(random.Random(i).choices("abcdefgh", k=8)) for i in range(500)]
+    text = "".join(f" {name}{mark}" for mark in ("", "!", "?!", "%%%", ":", "***", ")", ";") for name in names)
+    [ids] = token_store._encoder.__wrapped__(tokenizer_json).ids([token_store.text_segments(text)])
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(chars) < 2 * len("".join(names))
+
+
+def test_special_tokens_after_white_space(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as opened:
+        encoder = token_store._encoder(opened.read())
+    texts = [f"a{space}<|endoftext|>{after}b" for space in ("", " ", "  ", "\n", "\n\n", " \n", "\n ", "   ") for after in ("", " ", "  ", ".", "\n")]
+    for text, ids in zip(texts, encoder.ids([token_store.text_segments(t) for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_ids_do_not_depend_on_how_many_words_are_encoded_at_once(tokenizers_dir, monkeypatch):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as opened:
+        tokenizer_json = opened.read()
+    text = "\n".join(f"word{i} next{i}, last." for i in range(100))
+    expected = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+    for size in (1, 7, 1000):
+        monkeypatch.setattr(token_store, "TOGETHER", size)
+        [ids] = token_store._encoder.__wrapped__(tokenizer_json).ids([token_store.text_segments(text)])
+        assert np.frombuffer(ids, "<u4").tolist() == expected
